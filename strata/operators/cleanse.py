@@ -37,11 +37,17 @@ def unify(target: str, primary: str, fallback: str) -> Rule:
     return Rule(target, lambda cur: F.coalesce(cur[primary], cur[fallback]), f"unify {primary}/{fallback}")
 
 
-def apply_rules(df: DataFrame, rules: Sequence[Rule], drop: Sequence[str] = ()) -> DataFrame:
-    """Apply ``rules`` in order as one projection, keep column positions and drop ``drop``."""
-    current = {c: F.col(c) for c in df.columns}
+def fold_rules(columns: Sequence[str], rules: Sequence[Rule]) -> dict[str, Column]:
+    """One expression per column after all ``rules`` have been applied in order."""
+    current = {c: F.col(c) for c in columns}
     for rule in rules:
         current[rule.target] = rule.build(current)
+    return current
+
+
+def apply_rules(df: DataFrame, rules: Sequence[Rule], drop: Sequence[str] = ()) -> DataFrame:
+    """Apply ``rules`` in order as one projection, keep column positions and drop ``drop``."""
+    current = fold_rules(df.columns, rules)
     return df.select(*[current[c].alias(c) for c in df.columns if c not in drop])
 
 
@@ -83,6 +89,14 @@ SILVER_RULES: list[Rule] = [
 ]
 
 
+def cleaned_expressions(df: DataFrame) -> dict[str, Column]:
+    """The silver value of every column as an expression over the raw columns.
+
+    Lets a report select raw inputs and cleaned values side by side in one projection.
+    """
+    return fold_rules(df.columns, SILVER_RULES)
+
+
 def silver_clean(raw: DataFrame) -> DataFrame:
     """Clean raw records for silver: all rules in order, then drop the merged-away columns.
 
@@ -107,11 +121,11 @@ def cleaned_for_silver(raw: DataFrame) -> DataFrame:
     return clean.select(*rest, *PARTITION_COLUMNS)
 
 
-def state_input(df: DataFrame) -> Column:
+def state_input() -> Column:
     """The value the cleaned state is derived from: raw state, or state_province when null."""
     return F.coalesce(F.col("state"), F.col("state_province"))
 
 
-def address_1_input(df: DataFrame) -> Column:
+def address_1_input() -> Column:
     """The value the cleaned address_1 is derived from: street, or address_1 when null."""
     return F.coalesce(F.col("street"), F.col("address_1"))

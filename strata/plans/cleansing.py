@@ -90,21 +90,23 @@ def _addr_sql(c: str) -> str:
     return rf"trim(regexp_replace(regexp_replace({c}, '{_ADDR}', '', 'g'), '\p{{Z}}+', ' ', 'g'), ' ')"
 
 
-SILVER_CLEAN_SQL = rf"""
-SELECT id, name, lower(brewery_type) AS brewery_type,
-  {_addr_sql('coalesce(street, address_1)')} AS address_1,
-  {_addr_sql('address_2')} AS address_2,
-  {_addr_sql('address_3')} AS address_3,
-  trim(regexp_replace(city, '{_PLACE}', '', 'g'), ' ') AS city,
-  postal_code,
-  trim(regexp_replace(lower(country), '{_COUNTRY}', '', 'g'), ' ') AS country,
-  longitude, latitude,
-  regexp_replace(phone, '[^\p{{N}}]', '', 'g') AS phone,
-  website_url,
-  trim(regexp_replace(coalesce(lower(state), state_province), '{_PLACE}', '', 'g'), ' ') AS state,
-  snapshot_date, source_file, ingested_at
-FROM brewery_records
-"""
+# Each silver column as a DuckDB expression over the raw columns.
+SILVER_SQL_EXPRS = {
+    "brewery_type": "lower(brewery_type)",
+    "address_1": _addr_sql("coalesce(street, address_1)"),
+    "address_2": _addr_sql("address_2"),
+    "address_3": _addr_sql("address_3"),
+    "city": f"trim(regexp_replace(city, '{_PLACE}', '', 'g'), ' ')",
+    "country": f"trim(regexp_replace(lower(country), '{_COUNTRY}', '', 'g'), ' ')",
+    "phone": r"regexp_replace(phone, '[^\p{N}]', '', 'g')",
+    "state": f"trim(regexp_replace(coalesce(lower(state), state_province), '{_PLACE}', '', 'g'), ' ')",
+}
+_SILVER_ORDER = ["id", "name", "brewery_type", "address_1", "address_2", "address_3", "city", "postal_code",
+                 "country", "longitude", "latitude", "phone", "website_url", "state", "snapshot_date",
+                 "source_file", "ingested_at"]
+
+SILVER_CLEAN_SQL = ("SELECT " + ",\n  ".join(f"{SILVER_SQL_EXPRS.get(c, c)} AS {c}" for c in _SILVER_ORDER)
+                    + "\nFROM brewery_records")
 
 NORMALIZE_CASE_SQL = r"""
 SELECT id, lower(replace(brewery_type, 'İ', 'i' || chr(775))) AS brewery_type,
