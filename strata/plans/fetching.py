@@ -53,7 +53,7 @@ def api_records_all_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 # DuckDB statements over views named fetch_runs and api_pages. A body is a JSON array when DuckDB
 # parses it as one; json_array_length counts null elements too.
-_WALK_SQL = """
+WALK_SQL = """
 WITH resp AS (SELECT DISTINCT ON (fetch_id) * FROM api_pages),
 latest AS (SELECT * FROM resp QUALIFY row_number() OVER (PARTITION BY run_id, page
            ORDER BY fetched_at DESC, fetch_id DESC) = 1),
@@ -78,13 +78,13 @@ outcome AS (
   FROM fetch_runs r LEFT JOIN per_run p USING (run_id))
 """
 
-PAGED_SOURCE_SQL = _WALK_SQL + """
+PAGED_SOURCE_SQL = WALK_SQL + """
 SELECT w.run_id, w.page, CAST(w.n AS INTEGER) AS n_elements, w.body
 FROM walked w JOIN outcome o USING (run_id)
 WHERE o.fail_page IS NULL AND (o.end_page IS NULL OR w.page < o.end_page)
 """
 
-FETCH_RUN_SUMMARY_SQL = _WALK_SQL + """
+FETCH_RUN_SUMMARY_SQL = WALK_SQL + """
 SELECT o.run_id, o.source_id,
   CASE WHEN o.fail_page IS NOT NULL THEN 'failed'
        WHEN o.last_page < o.first_page OR o.end_page = o.first_page THEN 'empty' ELSE 'ok' END AS outcome,
@@ -99,7 +99,7 @@ FROM outcome o LEFT JOIN walked w USING (run_id)
 GROUP BY o.run_id, o.source_id, o.fail_page, o.end_page, o.first_page, o.last_page
 """
 
-FETCH_RESUME_PLAN_SQL = _WALK_SQL + """
+FETCH_RESUME_PLAN_SQL = WALK_SQL + """
 SELECT run_id, source_id, per_page, CAST(fail_page AS INTEGER) AS resume_page, last_page
 FROM outcome WHERE fail_page IS NOT NULL
 """
