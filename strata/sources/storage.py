@@ -21,6 +21,7 @@ from strata.schema import PARTITION_COLUMNS
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("note", T.StringType()),
 ])
 
 # Bytes of Parquet per byte of raw text value, used to size output files. It deliberately
@@ -34,10 +35,13 @@ def version_path(root: str, version: str) -> str:
     return f"{root}/_versions/{version}"
 
 
-def commit(spark: SparkSession, root: str, version: str) -> None:
-    """Make ``version`` the current one (a single small write through Spark's commit protocol)."""
+def commit(spark: SparkSession, root: str, version: str, note: str | None = None) -> None:
+    """Make ``version`` the current one (a single small write through Spark's commit protocol).
+
+    ``note`` is kept with the commit record (for example, what the version contains).
+    """
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(version, now)], COMMIT_SCHEMA)
+    (spark.createDataFrame([(version, now, note)], COMMIT_SCHEMA)
      .coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}"))
 
 
@@ -51,11 +55,17 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version name, or None."""
+def current_commit(spark: SparkSession, root: str):
+    """The newest commit record (version, committed_at, note), or None."""
     row = (committed_versions(spark, root)
            .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
-    return row[0]["version"] if row else None
+    return row[0] if row else None
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The newest committed version name, or None."""
+    row = current_commit(spark, root)
+    return row["version"] if row else None
 
 
 def is_committed(spark: SparkSession, root: str, version: str) -> bool:
@@ -67,11 +77,12 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, v) if v else None
 
 
-def publish(spark: SparkSession, root: str, version: str, write: Callable[[str], None]) -> str:
+def publish(spark: SparkSession, root: str, version: str, write: Callable[[str], None],
+            note: str | None = None) -> str:
     """Write one version with ``write(folder)`` and commit it; returns the version folder."""
     folder = version_path(root, version)
     write(folder)
-    commit(spark, root, version)
+    commit(spark, root, version, note)
     return folder
 
 
