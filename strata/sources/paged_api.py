@@ -105,8 +105,9 @@ def fetch_runs(spark: SparkSession, runs: DataFrame, fetcher: Fetcher = http_get
         got.select(*API_PAGES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
         got = spark.read.schema(API_PAGES_SCHEMA).parquet(path)
         responses = got if responses is None else responses.unionByName(got)
-        _, outcomes = walk.fetch(runs, responses)
-        done = outcomes.filter(F.col("end_page").isNotNull() | F.col("fail_page").isNotNull()).select("run_id")
+        # Every asked page has a response row, so a run is done once one of them ends or breaks it.
+        kind = walk.response_kind(F.col("status"), F.col("body"))
+        done = responses.filter(kind != "ok").select("run_id").distinct()
         offset += wave
         n_wave += 1
         active = (runs.filter(F.col("first_page") + offset <= F.col("last_page"))
