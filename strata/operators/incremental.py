@@ -45,13 +45,14 @@ def plan_page_load(outcomes: DataFrame, kept: DataFrame, index: DataFrame | None
     applied = judged.filter(F.col("per_page") == F.col("fixed_per_page")).select("run_id")
     candidates = (kept.join(applied, "run_id")
                   .select("source_id", "page", "run_id", "started_at", "per_page",
-                          F.col("n_elements").alias("n_records"), F.lit(True).alias("_new")))
+                          F.col("n_elements").alias("n_records"), F.lit(False).alias("_stored")))
     if index is not None:
-        candidates = candidates.unionByName(index.select(*INDEX_COLUMNS, F.lit(False).alias("_new")))
-    pick = F.max(F.struct("started_at", "run_id", "_new", "per_page", "n_records")).alias("_w")
+        candidates = candidates.unionByName(index.select(*INDEX_COLUMNS, F.lit(True).alias("_stored")))
+    # On a tie (the same run offered again) the stored page wins, so nothing is rewritten.
+    pick = F.max(F.struct("started_at", "run_id", "_stored", "per_page", "n_records")).alias("_w")
     owners = candidates.groupBy("source_id", "page").agg(pick).select(
         "source_id", "page", *[F.col(f"_w.{c}").alias(c) for c in ("run_id", "started_at", "per_page", "n_records",
-                                                                     "_new")])
+                                                                     "_stored")])
     new_index = owners.select(*INDEX_COLUMNS)
-    to_write = owners.filter("_new").select("source_id", "page", "run_id")
+    to_write = owners.filter(~F.col("_stored")).select("source_id", "page", "run_id")
     return new_index, to_write, rejected

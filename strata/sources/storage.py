@@ -24,10 +24,13 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
-# Bytes of Parquet per byte of raw text value, used to size output files. It deliberately
-# underestimates real Parquet (which stores extra metadata), so files come out at or below the
-# target count: fewer, larger files rather than many small ones.
-PARQUET_RATIO = 0.1
+# Bytes of Parquet per byte of raw value, used to size output files. Measured on the directory
+# feed, whose daily snapshots repeat most values (stored once by dictionary encoding): its large
+# partitions compress to about 0.04, small ones to more. The default sits below that, so the
+# estimate stays at or under the real size and a partition never gets more files than its real
+# size calls for; data that compresses less gets fewer, larger files. Pass a measured ratio for
+# other data.
+PARQUET_RATIO = 0.03
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
@@ -119,9 +122,10 @@ def _value_bytes(df: DataFrame, skip: Sequence[str]) -> F.Column:
     return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
 
-def plan_files(df: DataFrame, partition_cols: Sequence[str], target_bytes: int) -> DataFrame:
+def plan_files(df: DataFrame, partition_cols: Sequence[str], target_bytes: int,
+               ratio: float = PARQUET_RATIO) -> DataFrame:
     """Per output partition: row count, estimated Parquet bytes and number of files to write."""
-    est = _value_bytes(df, partition_cols) * F.lit(PARQUET_RATIO)
+    est = _value_bytes(df, partition_cols) * F.lit(ratio)
     return (df.groupBy(*partition_cols)
             .agg(F.count(F.lit(1)).alias("_rows"), F.sum(est).alias("_est_bytes"))
             .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_est_bytes") / F.lit(target_bytes)))
@@ -129,7 +133,8 @@ def plan_files(df: DataFrame, partition_cols: Sequence[str], target_bytes: int)
 
 
 def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                            target_bytes: int = DEFAULT_TARGET_BYTES, mode: str = "overwrite") -> None:
+                            target_bytes: int = DEFAULT_TARGET_BYTES, mode: str = "overwrite",
+                            ratio: float = PARQUET_RATIO) -> None:
     """Write Parquet partitioned by ``partition_cols`` with files sized toward ``target_bytes``.
 
     One aggregation estimates each partition's size and its file count; each row then gets a
@@ -137,7 +142,7 @@ def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[s
     written by exactly one task, so a partition larger than the target is split over several
     writers and files, small partitions get one file each, and no single task writes the table.
     """
-    plan = plan_files(df, partition_cols, target_bytes)
+    plan = plan_files(df, partition_cols, target_bytes, ratio)
     total_files = int(plan.agg(F.sum("_files")).collect()[0][0] or 1)
     renamed = plan.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], "_files")
     slotted = (df.join(renamed, [df[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols], "left")
