@@ -60,14 +60,18 @@ latest AS (SELECT * FROM resp QUALIFY row_number() OVER (PARTITION BY run_id, pa
 asked AS (SELECT r.run_id, r.source_id, r.first_page, r.last_page, r.per_page, r.started_at, p.page
           FROM fetch_runs r, LATERAL (SELECT unnest(range(r.first_page, r.last_page + 1)) AS page) p
           WHERE r.last_page >= r.first_page),
-walked AS (
+walked0 AS (
   SELECT a.*, l.fetch_id, l.status, l.body,
-    CASE WHEN json_valid(l.body) AND json_type(l.body) = 'ARRAY' THEN json_array_length(l.body) END AS n,
-    CASE WHEN l.fetch_id IS NULL THEN 'missing' WHEN l.status IS NULL THEN 'timeout'
-         WHEN l.status < 200 OR l.status > 299 THEN 'http_status'
-         WHEN NOT (json_valid(l.body) AND json_type(l.body) = 'ARRAY') OR l.body IS NULL THEN 'not_array'
-         WHEN l.status = 200 AND json_array_length(l.body) = 0 THEN 'end' ELSE 'ok' END AS kind
+    CASE WHEN json_valid(l.body) THEN CASE WHEN json_type(l.body) = 'ARRAY' THEN json_array_length(l.body) END END
+      AS n
   FROM asked a LEFT JOIN latest l USING (run_id, page)),
+walked AS (
+  SELECT *,
+    CASE WHEN fetch_id IS NULL THEN 'missing' WHEN status IS NULL THEN 'timeout'
+         WHEN status < 200 OR status > 299 THEN 'http_status'
+         WHEN n IS NULL THEN 'not_array'
+         WHEN status = 200 AND n = 0 THEN 'end' ELSE 'ok' END AS kind
+  FROM walked0),
 per_run AS (
   SELECT run_id, min(page) FILTER (WHERE kind = 'end') AS end_page,
     min(page) FILTER (WHERE kind IN ('missing', 'timeout', 'http_status', 'not_array')) AS bad_page
@@ -106,7 +110,8 @@ FROM outcome WHERE fail_page IS NOT NULL
 
 PAGE_VALIDATION_SQL = """
 WITH resp AS (SELECT DISTINCT ON (fetch_id) p.*, r.first_page, r.last_page,
-    CASE WHEN json_valid(p.body) AND json_type(p.body) = 'ARRAY' THEN json_array_length(p.body) END AS n
+    CASE WHEN json_valid(p.body) THEN CASE WHEN json_type(p.body) = 'ARRAY' THEN json_array_length(p.body) END END
+      AS n
   FROM api_pages p LEFT JOIN fetch_runs r USING (run_id)),
 ends AS (SELECT run_id, min(page) AS end_page FROM resp
   WHERE page BETWEEN first_page AND last_page AND status = 200 AND n = 0 GROUP BY run_id)
@@ -131,7 +136,8 @@ FROM (SELECT DISTINCT ON (fetch_id) * FROM api_pages) p JOIN fetch_runs r USING
 SCHEMA_DRIFT_REPORT_SQL = """
 WITH resp AS (SELECT DISTINCT ON (fetch_id) * FROM api_pages),
 ok AS (SELECT p.fetch_id, r.source_id, p.body FROM resp p JOIN fetch_runs r USING (run_id)
-       WHERE p.status BETWEEN 200 AND 299 AND json_valid(p.body) AND json_type(p.body) = 'ARRAY'),
+       WHERE p.status BETWEEN 200 AND 299
+         AND CASE WHEN json_valid(p.body) THEN json_type(p.body) = 'ARRAY' ELSE false END),
 el AS (SELECT fetch_id, source_id, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos, body FROM ok),
 rec AS (SELECT fetch_id, source_id, pos, json_extract(body, '$[' || pos || ']') AS e FROM el),
 obj AS (SELECT * FROM rec WHERE json_type(e) = 'OBJECT'),
