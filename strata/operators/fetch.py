@@ -26,17 +26,30 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
-    """Per (run_id, page): the response that arrived last (ties: larger fetch_id)."""
+    """Per (run_id, page): the response that arrived last (ties: larger fetch_id).
+
+    Only small columns take part (the body's array length is computed per response first), so
+    page bodies are not moved by this aggregation.
+    """
     order = ["fetched_at", "fetch_id"]
-    payload = ["status", "body", "elapsed_ms"]
+    payload = ["status", "n_elements", "elapsed_ms"]
+    sized = responses.withColumn("n_elements", fj.array_size(F.col("body")))
     pick = F.max(F.struct(*[F.col(c) for c in [*order, *payload]])).alias("_r")
-    return (responses.groupBy("run_id", "page").agg(pick)
+    return (sized.groupBy("run_id", "page").agg(pick)
             .select("run_id", "page", *[F.col(f"_r.{c}").alias(c) for c in [*order, *payload]]))
 
 
-def response_kind(status: F.Column, body: F.Column) -> F.Column:
-    """'timeout', 'http_status', 'not_array', 'end' (200 with an empty array) or 'ok'."""
-    n = fj.array_size(body)
+def response_bodies(responses: DataFrame) -> DataFrame:
+    """Body per fetch_id (copies logged twice share a fetch_id and a body)."""
+    return distinct_responses(responses.select("fetch_id", "body"))
+
+
+def response_kind(status: F.Column, body: F.Column | None = None, n: F.Column | None = None) -> F.Column:
+    """'timeout', 'http_status', 'not_array', 'end' (200 with an empty array) or 'ok'.
+
+    ``n`` is the body's array length when already known.
+    """
+    n = fj.array_size(body) if n is None else n
     return (F.when(status.isNull(), "timeout")
             .when((status < 200) | (status > 299), "http_status")
             .when(n.isNull(), "not_array")
@@ -54,8 +67,9 @@ def walk_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every asked page with its latest response and kind ('missing' when there is none)."""
     latest = latest_responses(responses)
     pages = requested_pages(runs).join(latest, ["run_id", "page"], "left")
-    kind = F.when(F.col("fetch_id").isNull(), "missing").otherwise(response_kind(F.col("status"), F.col("body")))
-    return pages.withColumn("kind", kind).withColumn("n_elements", fj.array_size(F.col("body")))
+    kind = F.when(F.col("fetch_id").isNull(), "missing").otherwise(
+        response_kind(F.col("status"), n=F.col("n_elements")))
+    return pages.withColumn("kind", kind)
 
 
 def run_outcomes(runs: DataFrame, walked: DataFrame) -> DataFrame:
@@ -94,12 +108,15 @@ def run_outcomes(runs: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(walked: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Pages kept by runs that did not fail: every page before the end page, bodies as received."""
+def kept_pages(walked: DataFrame, outcomes: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Pages kept by runs that did not fail: every page before the end page, bodies as received.
+
+    ``bodies`` maps fetch_id to body; they are joined on only for the kept pages.
+    """
     ok_runs = outcomes.filter(F.col("outcome") != "failed").select("run_id", "source_id", "per_page", "end_page",
                                                                    "started_at")
-    kept = walked.join(ok_runs, "run_id")
-    return (kept.filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
+    kept = walked.join(ok_runs, "run_id").filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
+    return (kept.join(bodies, "fetch_id")
             .select("run_id", "source_id", "per_page", "started_at", "page",
                     F.col("n_elements").cast("int").alias("n_elements"), "body"))
 
@@ -108,7 +125,7 @@ def fetch(runs: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept pages of successful runs, per-run outcomes) for the runs and their responses."""
     walked = walk_pages(runs, responses)
     outcomes = run_outcomes(runs, walked)
-    return kept_pages(walked, outcomes), outcomes
+    return kept_pages(walked, outcomes, response_bodies(responses)), outcomes
 
 
 def failed_runs(outcomes: DataFrame) -> DataFrame:

@@ -51,22 +51,34 @@ def _unpivot(wide: DataFrame, names: Sequence[str], fields: Sequence[str], key:
     return wide.select(F.stack(F.lit(len(names)), *args).alias(key, *fields))
 
 
+def _as_text(field: T.StructField) -> Column:
+    """A column's values as text, equal exactly when the values are equal (-0.0 counts as 0.0)."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, empty strings, distinct non-null values and longest text."""
-    aggs = []
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        is_text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count(F.lit(1)).cast("long").alias(f"{f.name}__row_count"),
-            F.count(F.when(c.isNull(), 1)).cast("long").alias(f"{f.name}__nulls"),
-            (F.count(F.when(c == "", 1)) if is_text else F.lit(0)).cast("long").alias(f"{f.name}__empties"),
-            F.count_distinct(c).cast("long").alias(f"{f.name}__distinct_values"),
-            (F.max(F.char_length(c)) if is_text else F.lit(None)).cast("int").alias(f"{f.name}__max_length"),
-        ]
-    wide = df.agg(*aggs)
-    return _unpivot(wide, df.columns, ["row_count", "nulls", "empties", "distinct_values", "max_length"],
-                    "column_name")
+    """Per column: rows, nulls, empty strings, distinct non-null values and longest text.
+
+    Every cell becomes a narrow (column, value) row and one ``groupBy`` counts each distinct
+    value map-side first, so a value repeated across a third of the rows is combined before the
+    shuffle; the per-column figures are then summed from the distinct values.
+    """
+    cells = [F.struct(F.lit(f.name).alias("column_name"), _as_text(f).alias("value"),
+                      F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"))
+             for f in df.schema.fields]
+    long = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    per_value = long.groupBy("column_name", "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+    v, text = F.col("value"), F.col("is_text")
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").cast("long").alias("row_count"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+        F.coalesce(F.sum(F.when(text & (v == ""), F.col("n"))), F.lit(0)).cast("long").alias("empties"),
+        F.count(v).cast("long").alias("distinct_values"),
+        F.max(F.when(text, F.char_length(v))).cast("int").alias("max_length"),
+    )
 
 
 # Cleaned columns measured by the impact report, each with the raw value it is derived from.

@@ -132,24 +132,49 @@ def plan_files(df: DataFrame, partition_cols: Sequence[str], target_bytes: int,
                         .cast("int")))
 
 
+# Above this many rows, partition sizes are estimated from a sample of about SAMPLE_ROWS rows.
+SAMPLE_ABOVE_ROWS = 20_000_000
+SAMPLE_ROWS = 5_000_000
+BROADCAST_PLAN_ROWS = 100_000
+
+
 def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
                             target_bytes: int = DEFAULT_TARGET_BYTES, mode: str = "overwrite",
                             ratio: float = PARQUET_RATIO) -> None:
     """Write Parquet partitioned by ``partition_cols`` with files sized toward ``target_bytes``.
 
-    One aggregation estimates each partition's size and its file count; each row then gets a
-    file slot by hashing the row, and the data is shuffled on (partition, slot). Every slot is
-    written by exactly one task, so a partition larger than the target is split over several
-    writers and files, small partitions get one file each, and no single task writes the table.
+    One aggregation estimates each partition's size and its file count (from a sample when the
+    input is large; partitions missing from the sample are small and get one file). Each row
+    then gets a file slot from a hash of the row, and the data is shuffled on (partition, slot):
+    every slot is written whole by one task, so a partition larger than the target is split
+    over several writers and files, small partitions share tasks with one file each, and no
+    single task writes the whole table.
     """
-    plan = plan_files(df, partition_cols, target_bytes, ratio)
-    total_files = int(plan.agg(F.sum("_files")).collect()[0][0] or 1)
-    renamed = plan.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], "_files")
+    spark = df.sparkSession
+    rows = df.count()
+    fraction = min(1.0, SAMPLE_ROWS / rows) if rows > SAMPLE_ABOVE_ROWS else 1.0
+    source = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
+    plan = plan_files(source, partition_cols, int(target_bytes * fraction), ratio)
+    # One plan row per output folder. Up to BROADCAST_PLAN_ROWS it is gathered once and
+    # broadcast to the join; beyond that the join shuffles both sides.
+    head = plan.limit(BROADCAST_PLAN_ROWS + 1).collect()
+    if len(head) <= BROADCAST_PLAN_ROWS:
+        total_files = sum(r["_files"] for r in head) or 1
+        est_bytes = sum(r["_est_bytes"] or 0.0 for r in head) / fraction
+        side = F.broadcast(spark.createDataFrame(head, plan.schema))
+    else:
+        totals = plan.agg(F.sum("_files").alias("files"), F.sum("_est_bytes").alias("bytes")).collect()[0]
+        total_files = int(totals["files"] or 1)
+        est_bytes = float(totals["bytes"] or 0.0) / fraction
+        side = plan
+    tasks = int(min(total_files, max(spark.sparkContext.defaultParallelism,
+                                     2 * math.ceil(est_bytes / target_bytes))))
+    renamed = side.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], "_files")
     slotted = (df.join(renamed, [df[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols], "left")
                .drop(*[f"_p_{c}" for c in partition_cols]))
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    slotted = slotted.withColumn("_slot", F.pmod(row_hash, F.col("_files").cast("long")))
-    out = (slotted.repartition(total_files, *[F.col(c) for c in partition_cols], F.col("_slot"))
+    slotted = slotted.withColumn("_slot", F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)).cast("long")))
+    out = (slotted.repartition(max(tasks, 1), *[F.col(c) for c in partition_cols], F.col("_slot"))
            .drop("_files", "_slot"))
     (out.write.mode(mode)
      .option("partitionOverwriteMode", "static")

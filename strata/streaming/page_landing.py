@@ -48,10 +48,11 @@ def _decided(walked: DataFrame, final: bool) -> DataFrame:
 def _land_decided(spark: SparkSession, runs: DataFrame, log: DataFrame, touched: DataFrame, root: str,
                   version: str, final: bool) -> None:
     runs_t = runs.join(touched, "run_id")
-    walked = fetch.walk_pages(runs_t, log.join(touched, "run_id"))
+    responses = log.join(touched, "run_id")
+    walked = fetch.walk_pages(runs_t, responses)
     decided = _decided(walked, final)
     outcomes = fetch.run_outcomes(runs_t.join(decided, "run_id"), walked.join(decided, "run_id"))
-    kept = fetch.kept_pages(walked.join(decided, "run_id"), outcomes)
+    kept = fetch.kept_pages(walked.join(decided, "run_id"), outcomes, fetch.response_bodies(responses))
     newest = fetch.snapshot_runs(outcomes).join(
         outcomes.select("run_id", "started_at"), "run_id")
     manifest = storage.read_current(spark, f"{root}/manifest", MANIFEST_SCHEMA)
