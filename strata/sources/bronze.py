@@ -8,40 +8,59 @@ job leaves the previous snapshot in place. ``maxRecordsPerFile=1`` with one row
 file per page while the pages of a large source are still written by many tasks.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import json as fj
 from strata.schema import RAW_SCHEMA
+from strata.session import ensure_checkpoint_dir
 
 
 class NotAnArrayError(ValueError):
     """A page body that is not one JSON array was offered for landing."""
 
 
+_NOT_ARRAY = "strata: page body is not a JSON array"
+
+
 def land_pages(pages: DataFrame, bronze_root: str) -> DataFrame:
     """Land ``pages`` (source_id, run_id, page, per_page, body); return one row per landed file.
 
     The result has source_id, run_id, page, per_page, n_records and location (the file path).
-    Bodies are checked first: a body that is not a JSON array fails the landing before any file
-    is replaced.
+    A body that is not a JSON array fails the write job before it commits, so no source's
+    snapshot is replaced. The page lines are kept (memory, then disk) only while landing, so
+    the pages are computed once; the small result is checkpointed before they are released.
     """
     spark = pages.sparkSession
-    if pages.filter(fj.array_size(F.col("body")).isNull()).limit(1).count() > 0:
-        raise NotAnArrayError("a page body is not a JSON array; nothing was landed")
-    lines = pages.select("source_id", "run_id", "page", "per_page",
-                         fj.single_line(F.col("body")).alias("value"))
-    (lines.select("source_id", "value")
-     .repartition(F.col("source_id"), F.xxhash64("value"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", 1)
-     .partitionBy("source_id")
-     .text(bronze_root))
-    files = read_page_files(spark, bronze_root).join(
-        lines.select("source_id").distinct(), "source_id")
-    return match_files(lines, files)
+    ensure_checkpoint_dir(spark)
+    value = F.when(fj.array_size(F.col("body")).isNull(), F.raise_error(F.lit(_NOT_ARRAY))) \
+        .otherwise(fj.single_line(F.col("body")))
+    lines = pages.select("source_id", "run_id", "page", "per_page", value.alias("value")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        try:
+            (lines.select("source_id", "value")
+             .repartition(F.col("source_id"), F.xxhash64("value"))
+             .write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .option("maxRecordsPerFile", 1)
+             .partitionBy("source_id")
+             .text(bronze_root))
+        except Exception as err:
+            if _NOT_ARRAY in str(err):
+                raise NotAnArrayError("a page body is not a JSON array; nothing was landed") from None
+            raise
+        keys = lines.select("source_id", "run_id", "page", "per_page", F.xxhash64("value").alias("_h"),
+                            F.length("value").alias("_len"))
+        files = (read_page_files(spark, bronze_root)
+                 .join(lines.select("source_id").distinct(), "source_id")
+                 .select("source_id", "location", fj.array_size(F.col("value")).cast("int").alias("n_records"),
+                         F.xxhash64("value").alias("_h"), F.length("value").alias("_len")))
+        return match_files(keys, files).checkpoint()
+    finally:
+        lines.unpersist()
 
 
 def read_page_files(spark: SparkSession, bronze_root: str) -> DataFrame:
@@ -52,16 +71,15 @@ def read_page_files(spark: SparkSession, bronze_root: str) -> DataFrame:
                         F.col("_metadata.file_path").alias("location"))
 
 
-def match_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Pair landed pages with the files holding them (identical bodies pair up in page order)."""
-    key = ["source_id", "_h", "value"]
-    left = lines.withColumn("_h", F.xxhash64("value"))
-    right = files.withColumn("_h", F.xxhash64("value"))
-    left = left.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("page")))
-    right = right.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("location")))
-    both = left.join(right, [*key, "_k"])
-    return both.select("source_id", "run_id", "page", "per_page",
-                       fj.array_size(F.col("value")).cast("int").alias("n_records"), "location")
+def match_files(keys: DataFrame, files: DataFrame) -> DataFrame:
+    """Pair landed pages with the files holding them by content hash and length.
+
+    Pages with identical bodies pair up with their files in page order.
+    """
+    key = ["source_id", "_h", "_len"]
+    left = keys.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("page")))
+    right = files.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("location")))
+    return left.join(right, [*key, "_k"]).select("source_id", "run_id", "page", "per_page", "n_records", "location")
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
