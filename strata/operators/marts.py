@@ -58,17 +58,25 @@ def marts_from_finest(finest: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# grouping_id() of each grain over the keys (brewery_type, country, state): a set bit marks a
+# key rolled up, with brewery_type as the highest bit.
+GRAIN_IDS = {"type": 3, "location": 4, "type_location": 0}
+
+
 def gold_marts(silver: DataFrame) -> DataFrame:
     """All three marts as one result with a ``grain`` column; columns outside a grain are null.
 
-    The finest aggregation appears three times in the plan but is one exchange that Spark reuses,
-    so silver is read once.
+    One grouping-sets aggregate: each row is counted into the three grains in the partial
+    (map-side) aggregate, so silver is scanned and shuffled once. Grains are told apart by
+    ``grouping_id()``, never by null keys, because a null key is a real group.
     """
-    finest = count_by_type_location(silver)
-    marts = marts_from_finest(finest)
-    return (tag_grain(marts["type"], "type")
-            .unionByName(tag_grain(marts["location"], "location"))
-            .unionByName(tag_grain(marts["type_location"], "type_location")))
+    sets = [MART_GRAINS["type"], MART_GRAINS["location"], MART_GRAINS["type_location"]]
+    agg = silver.groupingSets(sets, *FINEST).agg(F.count(F.lit(1)).alias("count"),
+                                                 F.grouping_id().alias("_gid"))
+    grain = F.lit(None).cast("string")
+    for name, gid in GRAIN_IDS.items():
+        grain = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(grain)
+    return agg.select(grain.alias("grain"), *FINEST, F.col("count").cast("long").alias("count"))
 
 
 def split_grains(combined: DataFrame) -> dict[str, DataFrame]:
