@@ -55,6 +55,17 @@ def test_incremental_page_load(spark):
     assert to_write2.count() == 0
 
 
+def test_run_load_decisions(spark, scratch):
+    from strata.plans import audits
+    body = '[{"id":"a"},{"id":"b"}]'
+    spark.createDataFrame([_run(1, 9, 1, 2, 2, 1), _run(2, 9, 1, 1, 5, 2), _run(3, 9, 1, 1, 2, 3),
+                           _run(4, 9, 3, 2, 2, 4)], FETCH_RUNS_SCHEMA).write.parquet(f"{scratch}/fetch_runs.parquet")
+    spark.createDataFrame(_pages([(1, 1, 200, body), (1, 2, 200, "[]"), (2, 1, 200, body), (3, 1, 503, None)]),
+                          API_PAGES_SCHEMA).write.parquet(f"{scratch}/api_pages.parquet")
+    got = {r["run_id"]: (r["decision"], r["pages_written"]) for r in audits.run_load_decisions(spark, scratch).collect()}
+    assert got == {1: ("applied", 1), 2: ("page_size_changed", 0), 3: ("failed", 0), 4: ("no_pages", 0)}
+
+
 def test_running_marts_skip_a_repeated_delivery(spark, data_dir, scratch):
     records = brewery_records(spark, f"{data_dir}/sf0.001")
     dates = sorted(r[0] for r in records.select("snapshot_date").distinct().collect())[:3]
