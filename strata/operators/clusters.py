@@ -25,19 +25,28 @@ def link_keys(current: DataFrame) -> DataFrame:
     return keys.filter(F.col("key").isNotNull()).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, label) for every id of ``edges``, label being the smallest id in its component."""
+def components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """(id, label) for every id of ``edges``, label being the smallest id in its component.
+
+    Each round propagates labels through the keys and then lets every id take its label's own
+    label (pointer jumping), which shortens long chains quickly. The loop ends when no label
+    changes; ``max_rounds`` only guards against a runaway job and raises rather than return
+    partial components.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
         key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("klabel"))
         proposed = edges.join(key_label, "key").groupBy("id").agg(F.min("klabel").alias("new"))
-        updated = (labels.join(proposed, "id", "left")
-                   .select("id", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.col("new") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.filter(F.col("_changed")).limit(1).count()
+        stepped = (labels.join(proposed, "id", "left")
+                   .select("id", F.least("label", F.coalesce("new", "label")).alias("label")))
+        jumped = stepped.alias("s").join(
+            stepped.select(F.col("id").alias("_lid"), F.col("label").alias("_ll")),
+            F.col("s.label") == F.col("_lid"), "left")
+        updated = jumped.select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")).checkpoint()
+        old = labels.withColumnRenamed("label", "_old")
+        changed = (updated.join(old, "id").filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = updated.select("id", "label")
         if changed == 0:
             return labels
