@@ -9,7 +9,7 @@ from strata.functions import text
 from strata.operators import cleanse
 from tests.helpers import raw_frame
 
-# (input record, expected values after the whole cleansing projection)
+# Made-up records: (input record, expected values after the whole cleansing projection).
 GOLDEN = [
     ({"brewery_type": "MICRO "}, {"brewery_type": "micro "}),
     ({"phone": "+1 (555) 010-0199 x2"}, {"phone": "155501001992"}),

@@ -23,6 +23,7 @@ def test_sized_write_laws(spark, data_dir, scratch):
     assert any(r["files"] > 1 for r in stats)  # the hot partition is split over several files
 
 
+# Made-up fetch runs and responses for the incremental load cases.
 def _run(i, source, first, last, per_page, hour):
     return (i, source, "http://api.example", first, last, per_page, "sequential", "manual", datetime(2026, 10, 1, hour))
 
