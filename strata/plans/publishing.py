@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import cleanse
+from strata.operators import cleanse, marts
 from strata.plans import layers
 from strata.plans.cleansing import SILVER_CLEAN_SQL
 from strata.plans.fetching import WALK_SQL
 from strata.plans.inputs import api_pages, brewery_records, fetch_runs
-from strata.schema import PARTITION_COLUMNS, RECORDS_SCHEMA, SILVER_SCHEMA
+from strata.schema import MART_TABLES, PARTITION_COLUMNS, RECORDS_SCHEMA, SILVER_SCHEMA
 from strata.session import work_dir
 from strata.sources import storage
 
@@ -32,6 +32,23 @@ def gold_marts(spark: SparkSession, folder: str) -> DataFrame:
     return layers.combined_gold(spark, gold_root)
 
 
+def mart_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three marts as plain Parquet tables under one root and read them back combined.
+
+    Each table is replaced on its own (no version switch); ``layers.publish_gold`` is the variant
+    that switches all three together.
+    """
+    root = work_dir(spark, "marts")
+    silver = cleanse.cleaned_for_silver(brewery_records(spark, folder))
+    built = marts.marts_from_finest(marts.count_by_type_location(silver))
+    out = None
+    for grain, df in built.items():
+        path = storage.write_mart(df, root, MART_TABLES[grain])
+        back = marts.tag_grain(storage.read_table(spark, path, layers.MART_SCHEMAS[grain]), grain)
+        out = back if out is None else out.unionByName(back)
+    return out
+
+
 def sized_write(spark: SparkSession, folder: str, target_bytes: int = storage.DEFAULT_TARGET_BYTES) -> DataFrame:
     """Write cleaned records with files sized toward ``target_bytes``; report rows, files, bytes per partition."""
     path = work_dir(spark, "sized")

@@ -189,6 +189,13 @@ def partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] =
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_mart(df: DataFrame, root: str, name: str) -> str:
+    """Replace one unpartitioned mart table ``root/name``; returns its path."""
+    path = f"{root.rstrip('/')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
 def partition_file_stats(spark: SparkSession, path: str, schema: T.StructType,
                          partition_cols: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
     """Per leaf partition of a written table: rows, data files and their total bytes."""

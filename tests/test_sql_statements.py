@@ -41,6 +41,7 @@ CASES = {
     "schema_drift_report": (fetching.schema_drift_report, fetching.SCHEMA_DRIFT_REPORT_SQL),
     "stale_bronze_files": (bronze_jobs.stale_bronze_files, bronze_jobs.STALE_BRONZE_FILES_SQL),
     "gold_marts": (publishing.gold_marts, gold.GOLD_MARTS_SQL),
+    "mart_write": (publishing.mart_write, gold.GOLD_MARTS_SQL),
     "silver_refresh": (publishing.silver_refresh, publishing.SILVER_REFRESH_SQL),
     "partitioned_write": (publishing.partitioned_write, publishing.PARTITIONED_WRITE_SQL),
     "partitioned_scan": (publishing.partitioned_scan, publishing.PARTITIONED_SCAN_SQL),
