@@ -125,9 +125,8 @@ def test_gold_reads_silver_once(spark, data_dir):
     from strata.operators import cleanse, marts
     from strata.plans.inputs import brewery_records
     silver = cleanse.cleaned_for_silver(brewery_records(spark, f"{data_dir}/sf0.001"))
-    plan = marts.gold_marts(silver)._jdf.queryExecution().executedPlan().toString()
     combined = marts.gold_marts(silver)
     combined.collect()
-    final = combined._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") + plan.count("Scan parquet") >= 1
-    assert "ReusedExchange" in final or final.count("Scan parquet") == 1
+    final = combined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1
+    assert final.count("Exchange hashpartitioning") == 1
