@@ -127,16 +127,16 @@ def refresh(spark: SparkSession, runs: DataFrame, responses: DataFrame, paths: L
         _mark_done(spark, paths, run_key, "bronze")
     if after_stage:
         after_stage("bronze")
-    if not _stage_done(spark, paths, run_key, "silver"):
+    # A published layer's own commit record marks its stage done, so a restart never rewrites a
+    # version that readers already see.
+    if not storage.is_committed(spark, paths.silver, run_key):
         raw = bronze.read_bronze(spark, paths.bronze)
         publish_silver(raw, paths.silver, run_key, target_bytes)
-        _mark_done(spark, paths, run_key, "silver")
     if after_stage:
         after_stage("silver")
-    if not _stage_done(spark, paths, run_key, "gold"):
+    if not storage.is_committed(spark, paths.gold, run_key):
         silver = read_silver(spark, paths.silver, silver_schema(extra_fields=[]))
         publish_gold(silver, paths.gold, run_key)
-        _mark_done(spark, paths, run_key, "gold")
     if after_stage:
         after_stage("gold")
     return read_gold(spark, paths.gold)["type_location"]
