@@ -82,3 +82,49 @@ def test_stale_files_and_current_records(spark):
     assert stale == {"/lake/s1/b/raw_page=1_items=50.json": (50, 200), "/lake/s1/b/raw_page=2_items=50.json": (50, 200)}
     ids = sorted(r["id"] for r in bronze_files.current_records(files).collect())
     assert ids == ["new", "other", "s2"]
+
+
+def _python_reader(path, content):
+    """The permissive line reader in plain Python: records per non-blank line, typed per the raw schema."""
+    import json
+    import re
+
+    from tests.helpers import RAW_COLUMNS
+
+    def typed(obj):
+        out = []
+        for c in RAW_COLUMNS:
+            v = obj.get(c)
+            if c in ("longitude", "latitude"):
+                out.append(float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None)
+            elif v is None or isinstance(v, str):
+                out.append(v)
+            else:
+                out.append(json.dumps(v, separators=(",", ":")) if isinstance(v, (dict, list)) else
+                           ("true" if v is True else "false" if v is False else str(v)))
+        return tuple(out) + (path,)
+
+    rows = []
+    for line in re.split(r"\r\n|\r|\n", content):
+        if not line.strip(" \t"):
+            continue
+        try:
+            doc = json.loads(line)
+        except ValueError:
+            doc = None
+        if isinstance(doc, dict):
+            rows.append(typed(doc))
+        elif isinstance(doc, list) and all(isinstance(e, dict) for e in doc):
+            rows.extend(typed(e) for e in doc)
+        else:
+            rows.append(tuple([None] * 16) + (path,))
+    return rows
+
+
+def test_reader_matches_python_on_landed_files(spark, data_dir):
+    from strata.plans import bronze_jobs
+    from tests.helpers import bag
+    folder = f"{data_dir}/sf0.01"
+    files = spark.read.parquet(f"{folder}/landed_files.parquet").select("path", "content").collect()
+    expected = [r for f in files for r in _python_reader(f["path"], f["content"])]
+    assert bag(bronze_jobs.json_scan(spark, folder).collect()) == bag(expected)
