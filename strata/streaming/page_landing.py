@@ -1,23 +1,28 @@
 """Land API pages as responses arrive, switching a source to a new snapshot when a run completes.
 
-Each micro-batch of responses is appended to a response log (one folder per batch id, so a
-re-run batch overwrites its own folder). The runs the batch touched are then walked over the
-log. A run is decided once every page before its first end or error page has arrived, or every
-page through ``last_page`` has; until then its pages are held in the log. A decided run that did
-not fail and kept a page replaces its source's bronze snapshot, unless the source already holds
-a run that started later. Landing replaces a source's whole folder at job commit, so a snapshot
-never mixes pages of two runs, and landing the same run again changes nothing.
-
-When a bounded stream ends, :func:`flush` decides the runs still waiting, treating pages that
-never arrived as missing.
+Responses are grouped by run in Spark's state store (``applyInPandasWithState``): each run's
+state holds its latest response per page until the run is decided, that is until every page
+before its first end or error page has arrived, or every page through ``last_page`` has. A
+decided run emits its kept pages (none if it failed) and keeps only a small "decided" marker, so
+state stays bounded by the runs still in flight and no batch re-reads earlier input.
+
+Each micro-batch of decided pages then replaces a source's bronze snapshot with its newest
+decided run, unless the source already holds a run that started later. Landing replaces a
+source's whole folder at job commit, so a snapshot never mixes pages of two runs, and landing
+the same run again (a batch re-run after a restart) changes nothing. A run still waiting on a
+page that never arrives would fail on that page anyway, so it never lands.
 """
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from strata.operators import fetch
 from strata.plans.inputs import fetch_runs
 from strata.schema import API_PAGES_SCHEMA
 from strata.session import work_dir
@@ -30,73 +35,124 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
 ])
 
+DECIDED_SCHEMA = T.StructType([
+    T.StructField("source_id", T.LongType()), T.StructField("run_id", T.LongType()),
+    T.StructField("started_at", T.TimestampType()), T.StructField("page", T.IntegerType()),
+    T.StructField("per_page", T.IntegerType()), T.StructField("body", T.StringType()),
+])
+STATE_SCHEMA = T.StructType([T.StructField("pages", T.StringType()), T.StructField("decided", T.BooleanType())])
+
+_DECODER = json.JSONDecoder()
+
 
-def _decided(walked: DataFrame, final: bool) -> DataFrame:
-    """Runs whose outcome can no longer change (all pages before their stop have arrived)."""
-    known_bad = F.col("kind").isin("timeout", "http_status", "not_array")
-    per_run = walked.groupBy("run_id").agg(
-        F.min(F.when(F.col("kind") == "end", F.col("page"))).alias("e"),
-        F.min(F.when(known_bad, F.col("page"))).alias("b"),
-        F.min(F.when(F.col("kind") == "missing", F.col("page"))).alias("m"))
-    if final:
-        return per_run.select("run_id")
-    stop = F.least("e", "b")
-    ready = (stop.isNotNull() & (F.col("m").isNull() | (F.col("m") > stop))) | (stop.isNull() & F.col("m").isNull())
-    return per_run.filter(ready).select("run_id")
-
-
-def _land_decided(spark: SparkSession, runs: DataFrame, log: DataFrame, touched: DataFrame, root: str,
-                  version: str, final: bool) -> None:
-    runs_t = runs.join(touched, "run_id")
-    responses = log.join(touched, "run_id")
-    walked = fetch.walk_pages(runs_t, responses)
-    decided = _decided(walked, final)
-    outcomes = fetch.run_outcomes(runs_t.join(decided, "run_id"), walked.join(decided, "run_id"))
-    kept = fetch.kept_pages(walked.join(decided, "run_id"), outcomes, fetch.response_bodies(responses))
-    newest = fetch.snapshot_runs(outcomes).join(
-        outcomes.select("run_id", "started_at"), "run_id")
+def _array_length(body: str | None) -> int | None:
+    """Elements of a JSON array body (text after the array is ignored, as Spark's reader does)."""
+    if body is None:
+        return None
+    try:
+        value, _ = _DECODER.raw_decode(body.lstrip(" \t\r\n"))
+    except ValueError:
+        return None
+    return len(value) if isinstance(value, list) else None
+
+
+def decide_run(first: int, last: int, pages: dict) -> tuple[bool, list[int]]:
+    """(decided, kept pages) for one run from its latest response per page.
+
+    ``pages`` maps page number to [fetched_at, fetch_id, status, body]. Kept pages are empty
+    when the run failed.
+    """
+    kept = []
+    for page in range(first, last + 1):
+        resp = pages.get(str(page))
+        if resp is None:
+            return False, []
+        status, body = resp[2], resp[3]
+        n = _array_length(body)
+        if status is None or not 200 <= status <= 299 or n is None:
+            return True, []
+        if status == 200 and n == 0:
+            return True, kept
+        kept.append(page)
+    return True, kept
+
+
+def _hold_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        pages_json, decided = state.get
+    else:
+        pages_json, decided = "{}", False
+    rows = pd.concat(list(batches), ignore_index=True)
+    if decided:
+        return
+    pages = json.loads(pages_json)
+    for r in rows.itertuples(index=False):
+        resp = [int(pd.Timestamp(r.fetched_at).value), int(r.fetch_id),
+                None if pd.isna(r.status) else int(r.status), None if r.body is None else str(r.body)]
+        held = pages.get(str(int(r.page)))
+        if held is None or resp[:2] > held[:2]:
+            pages[str(int(r.page))] = resp
+    run = rows.iloc[0]
+    done, kept = decide_run(int(run.first_page), int(run.last_page), pages)
+    if not done:
+        state.update((json.dumps(pages), False))
+        return
+    state.update(("{}", True))
+    if kept:
+        yield pd.DataFrame({
+            "source_id": [int(run.source_id)] * len(kept), "run_id": [int(key[0])] * len(kept),
+            "started_at": [run.started_at] * len(kept), "page": kept,
+            "per_page": [int(run.per_page)] * len(kept), "body": [pages[str(p)][3] for p in kept],
+        })
+
+
+def decided_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Streaming kept pages of each run, emitted once the run is decided."""
+    with_run = responses.join(
+        runs.select("run_id", "source_id", "first_page", "last_page", F.col("per_page").alias("run_per_page"),
+                    "started_at"), "run_id")
+    return (with_run.select("run_id", "source_id", "first_page", "last_page", "started_at", "page", "fetch_id",
+                            "fetched_at", "status", "body", F.col("run_per_page").alias("per_page"))
+            .filter(F.col("page").between(F.col("first_page"), F.col("last_page")))
+            .groupBy("run_id")
+            .applyInPandasWithState(_hold_pages, DECIDED_SCHEMA, STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def _land_batch(pages: DataFrame, root: str, version: str) -> None:
+    """Land each source's newest decided run of this batch if it is newer than the landed one."""
+    spark = pages.sparkSession
+    runs = pages.groupBy("source_id").agg(F.max(F.struct("started_at", "run_id")).alias("_n")).select(
+        "source_id", F.col("_n.started_at").alias("started_at"), F.col("_n.run_id").alias("run_id"))
     manifest = storage.read_current(spark, f"{root}/manifest", MANIFEST_SCHEMA)
     held = manifest.groupBy("source_id").agg(F.max(F.struct("started_at", "run_id")).alias("_h"))
-    wins = (newest.join(held, "source_id", "left")
+    wins = (runs.join(held, "source_id", "left")
             .filter(F.col("_h").isNull() | (F.struct("started_at", "run_id") > F.col("_h")))
             .select("source_id", "run_id"))
-    pages = kept.join(wins, ["source_id", "run_id"]).cache()
-    try:
-        if pages.limit(1).count() == 0:
-            return
-        landed = bronze.land_pages(pages, f"{root}/bronze").join(
-            pages.select("run_id", "started_at").distinct(), "run_id")
-        replaced = landed.select("source_id").distinct()
-        new_manifest = (manifest.join(replaced, "source_id", "left_anti")
-                        .unionByName(landed.select(*MANIFEST_SCHEMA.fieldNames())))
-        storage.publish(spark, f"{root}/manifest", version,
-                        lambda out: new_manifest.write.mode("overwrite").parquet(out))
-    finally:
-        pages.unpersist()
+    chosen = pages.join(wins, ["source_id", "run_id"])
+    if chosen.limit(1).count() == 0:
+        return
+    landed = bronze.land_pages(chosen, f"{root}/bronze").join(
+        chosen.select("run_id", "started_at").distinct(), "run_id")
+    replaced = landed.select("source_id").distinct()
+    new_manifest = (manifest.join(replaced, "source_id", "left_anti")
+                    .unionByName(landed.select(*MANIFEST_SCHEMA.fieldNames())))
+    storage.publish(spark, f"{root}/manifest", version,
+                    lambda out: new_manifest.write.mode("overwrite").parquet(out))
 
 
 def start_page_landing(responses: DataFrame, runs: DataFrame, root: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start landing a stream of API responses (``runs`` is the static table of fetch runs)."""
-    def land_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{root}/log/batch={batch_id}")
-        log = spark.read.schema(API_PAGES_SCHEMA).parquet(f"{root}/log")
-        touched = spark.read.schema(API_PAGES_SCHEMA).parquet(f"{root}/log/batch={batch_id}") \
-            .select("run_id").distinct()
-        _land_decided(spark, runs, log, touched, root, f"{batch_id:012d}", final=False)
-
-    writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land_batch)
+    def land(batch: DataFrame, batch_id: int) -> None:
+        _land_batch(batch, root, f"{batch_id:012d}")
+
+    writer = (decided_pages(responses, runs).writeStream
+              .option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(land))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def flush(spark: SparkSession, runs: DataFrame, root: str) -> None:
-    """Decide every run still waiting when a bounded stream has ended."""
-    log = spark.read.schema(API_PAGES_SCHEMA).parquet(f"{root}/log")
-    _land_decided(spark, runs, log, log.select("run_id").distinct(), root, "final", final=True)
-
-
 def landed_manifest(spark: SparkSession, root: str) -> DataFrame:
     return storage.read_current(spark, f"{root}/manifest", MANIFEST_SCHEMA)
 
@@ -109,6 +165,5 @@ def streaming_page_landing(spark: SparkSession, folder: str) -> DataFrame:
               .option("pathGlobFilter", "api_pages.parquet").option("maxFilesPerTrigger", 1)
               .parquet(folder))
     start_page_landing(stream, runs, root, f"{root}/checkpoint").awaitTermination()
-    flush(spark, runs, root)
     return landed_manifest(spark, root).select("source_id", "run_id", "page", "per_page", "n_records", "location")
 

@@ -73,8 +73,19 @@ def test_page_landing_stream_equals_batch_landing(spark, data_dir, scratch):
     ordered.filter(F.col("_t") > cut).drop("_t").write.parquet(os.path.join(log, "b"))
     stream = spark.readStream.schema(API_PAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(log + "/*")
     page_landing.start_page_landing(stream, runs, root, ckpt).awaitTermination()
-    page_landing.flush(spark, runs, root)
     got = {(r["source_id"], r["run_id"], r["page"], r["n_records"])
            for r in page_landing.landed_manifest(spark, root).collect()}
     batch = bronze_jobs.land_snapshots(runs, responses, os.path.join(scratch, "batch"))
     assert got == {(r["source_id"], r["run_id"], r["page"], r["n_records"]) for r in batch.collect()}
+
+
+def test_run_decision_rule():
+    def ok(n):
+        return [0, 1, 200, "[" + ",".join(["{}"] * n) + "]"]
+
+    assert page_landing.decide_run(1, 5, {"1": ok(2), "2": ok(1), "3": ok(0)}) == (True, [1, 2])
+    assert page_landing.decide_run(1, 5, {"1": ok(2), "3": ok(0)}) == (False, [])  # page 2 not here yet
+    assert page_landing.decide_run(1, 2, {"1": ok(2), "2": ok(2)}) == (True, [1, 2])  # reached last_page
+    assert page_landing.decide_run(1, 5, {"1": ok(2), "2": [0, 1, 503, None]}) == (True, [])
+    assert page_landing.decide_run(1, 5, {"1": ok(2), "2": [0, 1, 200, '{"m": 1}']}) == (True, [])
+    assert page_landing.decide_run(3, 2, {}) == (True, [])
