@@ -122,50 +122,56 @@ def _value_bytes(df: DataFrame, skip: Sequence[str]) -> F.Column:
     return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
 
+# Rows read from the head of the data to measure the average row size.
+HEAD_ROWS = 100_000
+# Above this many plan rows (output folders) the plan is joined by shuffle instead of broadcast.
+BROADCAST_PLAN_ROWS = 100_000
+
+
+def average_row_bytes(df: DataFrame, skip: Sequence[str]) -> float:
+    """Average raw size of a row, from the first HEAD_ROWS rows (a limit reads only a few files)."""
+    row = df.limit(HEAD_ROWS).agg(F.avg(_value_bytes(df, skip)).alias("b")).collect()[0]
+    return float(row["b"] or 0.0)
+
+
 def plan_files(df: DataFrame, partition_cols: Sequence[str], target_bytes: int,
                ratio: float = PARQUET_RATIO) -> DataFrame:
-    """Per output partition: row count, estimated Parquet bytes and number of files to write."""
-    est = _value_bytes(df, partition_cols) * F.lit(ratio)
-    return (df.groupBy(*partition_cols)
-            .agg(F.count(F.lit(1)).alias("_rows"), F.sum(est).alias("_est_bytes"))
+    """Per output partition: row count, estimated Parquet bytes and number of files to write.
+
+    Only the partition columns are computed for the counts, so the pass reads just the columns
+    they derive from; the bytes per row come from :func:`average_row_bytes`.
+    """
+    per_row = average_row_bytes(df, partition_cols) * ratio
+    return (df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_est_bytes", F.col("_rows") * F.lit(per_row))
             .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_est_bytes") / F.lit(target_bytes)))
                         .cast("int")))
 
 
-# Above this many rows, partition sizes are estimated from a sample of about SAMPLE_ROWS rows.
-SAMPLE_ABOVE_ROWS = 20_000_000
-SAMPLE_ROWS = 5_000_000
-BROADCAST_PLAN_ROWS = 100_000
-
-
 def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
                             target_bytes: int = DEFAULT_TARGET_BYTES, mode: str = "overwrite",
                             ratio: float = PARQUET_RATIO) -> None:
     """Write Parquet partitioned by ``partition_cols`` with files sized toward ``target_bytes``.
 
-    One aggregation estimates each partition's size and its file count (from a sample when the
-    input is large; partitions missing from the sample are small and get one file). Each row
-    then gets a file slot from a hash of the row, and the data is shuffled on (partition, slot):
+    A narrow pass counts each partition's rows and sizes it from the average row; each row then
+    gets a file slot from a hash of the row, and the data is shuffled on (partition, slot):
     every slot is written whole by one task, so a partition larger than the target is split
     over several writers and files, small partitions share tasks with one file each, and no
     single task writes the whole table.
     """
     spark = df.sparkSession
-    rows = df.count()
-    fraction = min(1.0, SAMPLE_ROWS / rows) if rows > SAMPLE_ABOVE_ROWS else 1.0
-    source = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=17)
-    plan = plan_files(source, partition_cols, int(target_bytes * fraction), ratio)
+    plan = plan_files(df, partition_cols, target_bytes, ratio)
     # One plan row per output folder. Up to BROADCAST_PLAN_ROWS it is gathered once and
     # broadcast to the join; beyond that the join shuffles both sides.
     head = plan.limit(BROADCAST_PLAN_ROWS + 1).collect()
     if len(head) <= BROADCAST_PLAN_ROWS:
         total_files = sum(r["_files"] for r in head) or 1
-        est_bytes = sum(r["_est_bytes"] or 0.0 for r in head) / fraction
+        est_bytes = sum(r["_est_bytes"] or 0.0 for r in head)
         side = F.broadcast(spark.createDataFrame(head, plan.schema))
     else:
         totals = plan.agg(F.sum("_files").alias("files"), F.sum("_est_bytes").alias("bytes")).collect()[0]
         total_files = int(totals["files"] or 1)
-        est_bytes = float(totals["bytes"] or 0.0) / fraction
+        est_bytes = float(totals["bytes"] or 0.0)
         side = plan
     tasks = int(min(total_files, max(spark.sparkContext.defaultParallelism,
                                      2 * math.ceil(est_bytes / target_bytes))))
@@ -182,13 +188,6 @@ def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[s
      .parquet(path))
 
 
-def partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS) -> None:
-    """Replace the table at ``path`` with ``df``, one folder per partition value, rebalanced."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols).parquet(path))
-
-
 def write_mart(df: DataFrame, root: str, name: str) -> str:
     """Replace one unpartitioned mart table ``root/name``; returns its path."""
     path = f"{root.rstrip('/')}/{name}"
