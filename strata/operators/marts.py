@@ -79,11 +79,6 @@ def gold_marts(silver: DataFrame) -> DataFrame:
     return agg.select(grain.alias("grain"), *FINEST, F.col("count").cast("long").alias("count"))
 
 
-def split_grains(combined: DataFrame) -> dict[str, DataFrame]:
-    """The combined layout back into one DataFrame per mart."""
-    return {g: combined.filter(F.col("grain") == g).select(*keys, "count") for g, keys in MART_GRAINS.items()}
-
-
 def type_share_by_country(silver: DataFrame) -> DataFrame:
     """Each brewery type's share of the rows of its country."""
     per = count_by(silver, "country", "brewery_type").withColumnRenamed("count", "row_count")

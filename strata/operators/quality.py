@@ -13,10 +13,6 @@ from pyspark.sql import types as T
 from strata.operators import cleanse
 from strata.schema import RAW_FIELDS
 
-# Reasons a raw record is quarantined, in the order they are tested.
-QUARANTINE_REASONS = ["empty_record", "null_id", "bad_coordinates"]
-
-
 def quarantine_reason(df: DataFrame) -> Column:
     """The first reason that applies to a row, or null for a valid row."""
     empty = F.lit(True)

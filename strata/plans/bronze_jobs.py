@@ -1,7 +1,6 @@
 """Bronze jobs: landing snapshots, reading landed files and checking older bronze folders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import bronze_files, fetch
 from strata.plans.inputs import api_pages, fetch_runs, landed_files

@@ -1,7 +1,6 @@
 """Fetch-run jobs: the paged source replayed from the response log, and reports on runs and pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import fetch, page_records
 from strata.plans.inputs import api_pages, fetch_runs

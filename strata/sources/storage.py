@@ -205,7 +205,3 @@ def partition_file_stats(spark: SparkSession, path: str, schema: T.StructType,
     return (per_file.groupBy(*partition_cols)
             .agg(F.sum("rows").alias("row_count"), F.count(F.lit(1)).cast("int").alias("files"),
                  F.sum("size").alias("bytes")))
-
-
-def files_needed(nbytes: int, target: int) -> int:
-    return max(1, math.ceil(nbytes / target))

@@ -120,3 +120,17 @@ def test_latest_response_counts_and_copies_once(spark):
     kept, outcomes = fetch.fetch(runs, spark.createDataFrame(rows, API_PAGES_SCHEMA))
     assert sorted((r["page"], r["n_elements"]) for r in kept.collect()) == [(1, 1), (2, 2)]
     assert outcomes.first()["outcome"] == "ok"
+
+
+def test_refresh_from_the_live_api_path(spark, scratch):
+    from strata.plans import layers
+    api = FakeApi({"http://api.example/a": [ok(2, "a"), ok(2, "b"), ok(1, "c")],
+                   "http://api.example/h": [ok(2, "h", pretty=True)]})
+    paths = layers.lake_paths(scratch)
+    mart = layers.refresh_from_api(spark, {1: "http://api.example/a", 2: "http://api.example/h"}, paths,
+                                   first_page=1, last_page=50, per_page=2, fetcher=api, concurrency=2)
+    assert sum(r["count"] for r in mart.collect()) == 7
+    # Started again with the same arguments: the stored responses are reused, the layers unchanged.
+    again = layers.refresh_from_api(spark, {1: "http://api.example/a", 2: "http://api.example/h"}, paths,
+                                    first_page=1, last_page=50, per_page=2, fetcher=api, concurrency=2)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mart.collect()))

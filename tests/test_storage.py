@@ -79,3 +79,12 @@ def test_running_marts_skip_a_repeated_delivery(spark, data_dir, scratch):
     total = reopened.marts().filter("grain = 'type'").agg(F.sum("count")).first()[0]
     assert total == records.filter(F.col("snapshot_date").isin(dates)).count()
 
+
+
+def test_sized_write_rows_per_partition_match_statement(spark, data_dir):
+    from strata.plans import publishing
+    from tests.helpers import bag, duck
+    folder = f"{data_dir}/sf0.01"
+    got = publishing.sized_write(spark, folder).select("country", "state", "row_count")
+    _, expected = duck(folder, publishing.SIZED_WRITE_ROWS_SQL)
+    assert bag(got.collect()) == bag(expected)
