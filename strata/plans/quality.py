@@ -3,13 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import cleanse, quality
+from strata.plans import layers
 from strata.plans.cleansing import SILVER_CLEAN_SQL, SILVER_SQL_EXPRS
 from strata.plans.inputs import brewery_records
+from strata.session import work_dir
+from strata.sources import storage
+
+
+QUARANTINE_COLUMNS = ["id", "snapshot_date", "source_file", "ingested_at", "reason"]
+
+
+def publish_with_quarantine(raw: DataFrame, silver_root: str, quarantine_root: str, version: str) -> DataFrame:
+    """Publish valid rows as silver and broken rows, with their reason, as a separate table.
+
+    Both come from one tagging projection; the quarantine table is published under the same
+    version name as silver. Returns the quarantine table as stored.
+    """
+    valid, bad = quality.split_valid(raw)
+    layers.publish_silver(valid, silver_root, version)
+    storage.publish(raw.sparkSession, quarantine_root, version,
+                    lambda out: bad.write.mode("overwrite").parquet(out))
+    stored = storage.read_current(raw.sparkSession, quarantine_root, bad.schema)
+    return stored
 
 
 def quarantine_invalid_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Broken raw rows with the first reason that applies."""
-    return quality.quarantine(brewery_records(spark, folder))
+    """Split the feed: valid rows on to silver, broken rows with their first reason to quarantine."""
+    root = work_dir(spark, "quarantine")
+    stored = publish_with_quarantine(brewery_records(spark, folder), f"{root}/silver", f"{root}/quarantine",
+                                     "snapshot")
+    return stored.select(*QUARANTINE_COLUMNS)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -114,3 +114,20 @@ def fetch_runs(spark: SparkSession, runs: DataFrame, fetcher: Fetcher = http_get
                   .join(done, "run_id", "left_anti"))
         if active.limit(1).count() == 0:
             return responses
+
+
+def resume_runs(spark: SparkSession, runs: DataFrame, plan: DataFrame, earlier: DataFrame,
+                fetcher: Fetcher = http_get, concurrency: int = 8, wave: int = 16,
+                timeout: float = REQUEST_TIMEOUT_S) -> DataFrame:
+    """Restart failed runs from their resume page; returns their complete response set.
+
+    ``plan`` has run_id and resume_page (see ``operators.fetch.resume_plan``). Only pages from the
+    resume page on are asked again; the earlier responses for the pages before it are kept, so
+    no page that was already good is fetched or landed twice.
+    """
+    restarted = (runs.join(plan.select("run_id", "resume_page"), "run_id")
+                 .withColumn("first_page", F.col("resume_page")).drop("resume_page"))
+    fresh = fetch_runs(spark, restarted, fetcher, concurrency, wave, timeout)
+    kept_before = (earlier.join(plan.select("run_id", "resume_page"), "run_id")
+                   .filter(F.col("page") < F.col("resume_page")).drop("resume_page"))
+    return kept_before.select(*API_PAGES_SCHEMA.fieldNames()).unionByName(fresh.select(*API_PAGES_SCHEMA.fieldNames()))

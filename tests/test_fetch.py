@@ -134,3 +134,22 @@ def test_refresh_from_the_live_api_path(spark, scratch):
     again = layers.refresh_from_api(spark, {1: "http://api.example/a", 2: "http://api.example/h"}, paths,
                                     first_page=1, last_page=50, per_page=2, fetcher=api, concurrency=2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, mart.collect()))
+
+
+def test_resume_a_failed_run_from_its_failing_page(spark):
+    # Made-up API whose page 2 times out on the first attempt and answers on the second.
+    first = FakeApi({"http://api.example/r": [ok(2, "a"), (None, None), ok(2, "c")]})
+    later = FakeApi({"http://api.example/r": [(500, "{}"), ok(2, "b"), ok(2, "c")]})
+    runs = spark.createDataFrame([(1, 1, "http://api.example/r", 1, 50, 2, "sequential", None, datetime(2026, 10, 1))],
+                                 FETCH_RUNS_SCHEMA)
+    responses = paged_api.fetch_runs(spark, runs, fetcher=first, concurrency=2, wave=4)
+    _, outcomes = fetch.fetch(runs, responses)
+    plan = fetch.resume_plan(outcomes)
+    assert [(r["resume_page"], r["last_page"]) for r in plan.collect()] == [(2, 50)]
+    resumed = paged_api.resume_runs(spark, runs, plan, responses, fetcher=later, concurrency=2, wave=4)
+    kept, outcomes2 = fetch.fetch(runs, resumed)
+    assert outcomes2.first()["outcome"] == "ok"
+    # Page 1 comes from the first attempt (the later API would have failed it), pages 2-3 from the restart.
+    pages = sorted((r["page"], r["n_elements"]) for r in kept.collect())
+    assert pages == [(1, 2), (2, 2), (3, 2)]
+    assert resumed.filter("page = 1").count() == 1
