@@ -1,9 +1,12 @@
 """Fetch-run jobs: the paged source replayed from the response log, and reports on runs and pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import fetch, page_records
 from strata.plans.inputs import api_pages, fetch_runs
+from strata.session import work_dir
+from strata.sources import storage
 
 
 def paged_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,9 +22,21 @@ def fetch_run_summary(spark: SparkSession, folder: str) -> DataFrame:
                            "failure_reason", "failed_status")
 
 
+def quarantine_responses(verdicts: DataFrame, responses: DataFrame, root: str, version: str) -> DataFrame:
+    """Publish every response whose verdict is not ok or end, with the verdict as its reason."""
+    bad = (verdicts.filter(~F.col("verdict").isin("ok", "end"))
+           .join(fetch.distinct_responses(responses).drop("run_id", "page"), "fetch_id")
+           .withColumnRenamed("verdict", "reason"))
+    storage.publish(responses.sparkSession, root, version, lambda out: bad.write.mode("overwrite").parquet(out))
+    return bad
+
+
 def page_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict for every logged response."""
-    return fetch.validate_responses(fetch_runs(spark, folder), api_pages(spark, folder))
+    """A verdict for every logged response; the bad ones are also published to a quarantine table."""
+    responses = api_pages(spark, folder)
+    verdicts = fetch.validate_responses(fetch_runs(spark, folder), responses)
+    quarantine_responses(verdicts, responses, work_dir(spark, "response-quarantine"), "snapshot")
+    return verdicts
 
 
 def fetch_resume_plan(spark: SparkSession, folder: str) -> DataFrame:

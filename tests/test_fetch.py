@@ -153,3 +153,17 @@ def test_resume_a_failed_run_from_its_failing_page(spark):
     pages = sorted((r["page"], r["n_elements"]) for r in kept.collect())
     assert pages == [(1, 2), (2, 2), (3, 2)]
     assert resumed.filter("page = 1").count() == 1
+
+
+def test_bad_responses_are_quarantined_with_their_reason(spark, data_dir, scratch):
+    from strata.plans import fetching
+    from strata.plans.inputs import api_pages, fetch_runs
+    folder = f"{data_dir}/sf0.01"
+    responses = api_pages(spark, folder)
+    verdicts = fetch.validate_responses(fetch_runs(spark, folder), responses)
+    fetching.quarantine_responses(verdicts, responses, scratch, "v1")
+    from strata.sources import storage
+    stored = storage.read_current(spark, scratch, spark.read.parquet(storage.version_path(scratch, "v1")).schema)
+    expected = {(r["fetch_id"], r["verdict"]) for r in verdicts.collect() if r["verdict"] not in ("ok", "end")}
+    assert {(r["fetch_id"], r["reason"]) for r in stored.collect()} == expected
+    assert stored.count() == len(expected)  # rows logged twice appear once
