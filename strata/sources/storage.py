@@ -44,8 +44,10 @@ def commit(spark: SparkSession, root: str, version: str, note: str | None = None
     ``note`` is kept with the commit record (for example, what the version contains).
     """
     now = datetime.now(timezone.utc).replace(tzinfo=None)
-    (spark.createDataFrame([(version, now, note)], COMMIT_SCHEMA)
-     .coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}"))
+    record = spark.range(1).select(F.lit(version).alias("version"),
+                                   F.lit(now).cast("timestamp").alias("committed_at"),
+                                   F.lit(note).cast("string").alias("note"))
+    record.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}")
 
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
