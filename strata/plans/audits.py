@@ -62,6 +62,22 @@ def coordinate_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(~missing & out, 1)).alias("out_of_range"))
 
 
+def record_first_last_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brewery id: the first and last landed file that listed it, with their snapshot dates.
+
+    First and last are by (snapshot_date, ingested_at, source_file); both are per-id minima and
+    maxima of one struct, combined map-side before the shuffle.
+    """
+    order = F.struct("snapshot_date", "ingested_at", "source_file")
+    per_id = (brewery_records(spark, folder).filter(F.col("id").isNotNull())
+              .groupBy("id").agg(F.min(order).alias("_f"), F.max(order).alias("_l"),
+                                 F.count(F.lit(1)).alias("rows")))
+    return per_id.select(
+        "id", F.col("_f.snapshot_date").alias("first_date"), F.col("_f.source_file").alias("first_file"),
+        F.col("_l.snapshot_date").alias("last_date"), F.col("_l.source_file").alias("last_file"),
+        F.col("rows").cast("long").alias("rows"))
+
+
 # DuckDB statements over a view named brewery_records.
 SNAPSHOT_COVERAGE_SQL = """
 SELECT snapshot_date, listed, recent_max, coalesce(listed < 0.9 * recent_max, false) AS partial
@@ -80,3 +96,12 @@ SELECT nullif(country, '') AS country, count(*) AS row_count,
 FROM (SELECT """ + SILVER_SQL_EXPRS["country"] + """ AS country, longitude, latitude FROM brewery_records)
 GROUP BY 1
 """
+
+RECORD_FIRST_LAST_FILES_SQL = """
+SELECT id, min(snapshot_date) AS first_date,
+  arg_min(source_file, (snapshot_date, ingested_at, source_file)) AS first_file,
+  max(snapshot_date) AS last_date,
+  arg_max(source_file, (snapshot_date, ingested_at, source_file)) AS last_file,
+  count(*) AS rows
+FROM brewery_records WHERE id IS NOT NULL GROUP BY id
+"""

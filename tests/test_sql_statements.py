@@ -48,6 +48,7 @@ CASES = {
     "medallion_refresh": (publishing.medallion_refresh, publishing.MEDALLION_REFRESH_SQL),
     "snapshot_coverage": (audits.snapshot_coverage, audits.SNAPSHOT_COVERAGE_SQL),
     "coordinate_quality": (audits.coordinate_quality, audits.COORDINATE_QUALITY_SQL),
+    "record_first_last_files": (audits.record_first_last_files, audits.RECORD_FIRST_LAST_FILES_SQL),
 }
 
 
