@@ -1,0 +1 @@
+"""Makes the repository root importable for the test suites (``strata`` and ``tests.helpers``)."""
