@@ -15,7 +15,8 @@ def flatten_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
     A null or non-object element gives a row with all 16 fields null, so each page yields
     exactly as many rows as its array has elements.
     """
-    exploded = pages.select(*keep, F.posexplode(fj.page_elements(F.col("body"))).alias("position", "r"))
+    exploded = (pages.select(*keep, F.posexplode_outer(fj.page_elements(F.col("body"))).alias("position", "r"))
+                .filter(F.col("position").isNotNull()))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"),
                            *[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS])
 
@@ -69,7 +70,10 @@ def schema_drift(runs: DataFrame, responses: DataFrame) -> DataFrame:
             F.transform(F.filter(wrong, lambda k: k.isNotNull()),
                         lambda k: F.struct(k.alias("record_key"), F.lit("wrong_type").alias("issue"))),
         ).alias("issues"))
-    flat = issues.select("source_id", F.explode("issues").alias("i")).select("source_id", "i.*")
+    # explode_outer + a null filter: a plain explode would get an inferred size() > 0 filter
+    # pushed below this projection, evaluating the whole issue list (and its parse) twice.
+    flat = (issues.select("source_id", F.explode_outer("issues").alias("i")).filter(F.col("i").isNotNull())
+            .select("source_id", "i.*"))
     return flat.groupBy("record_key", "issue").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("source_id").alias("sources"))
 

@@ -98,6 +98,10 @@ def scan_contents(files: DataFrame, content: str = "content", keep: tuple[str, .
     Each non-blank line is one JSON document; see :func:`strata.functions.json.line_records`.
     Output: the 16 raw fields, then the ``keep`` columns.
     """
-    lines = files.select(*keep, F.explode(fj.non_blank_lines(F.col(content))).alias("_line"))
-    recs = lines.select(*keep, F.explode(fj.line_records(F.col("_line"))).alias("_r"))
+    # explode_outer + null filters: a plain explode gets an inferred size() > 0 filter pushed
+    # below the projection, which would parse every line twice.
+    lines = (files.select(*keep, F.explode_outer(fj.non_blank_lines(F.col(content))).alias("_line"))
+             .filter(F.col("_line").isNotNull()))
+    recs = (lines.select(*keep, F.posexplode_outer(fj.line_records(F.col("_line"))).alias("_p", "_r"))
+            .filter(F.col("_p").isNotNull()))
     return recs.select(*[F.col(f"_r.{f.name}").alias(f.name) for f in RAW_SCHEMA.fields], *keep)
