@@ -49,9 +49,10 @@ def schema_drift(runs: DataFrame, responses: DataFrame) -> DataFrame:
     resp = fetch.distinct_responses(responses)
     ok = resp.filter(F.col("status").between(200, 299) & fj.array_size(F.col("body")).isNotNull())
     with_source = ok.join(runs.select("run_id", "source_id"), "run_id")
-    elements = with_source.select(
+    elements = (with_source.select(
         "source_id", "fetch_id",
-        F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("pos", "e"))
+        F.posexplode_outer(F.from_json(F.col("body"), "array<string>")).alias("pos", "e"))
+        .filter(F.col("pos").isNotNull()))
     records = (elements.withColumn("keys", F.array_distinct(F.json_object_keys("e")))
                .filter(F.col("keys").isNotNull()))
     raw = F.array(*[F.lit(c) for c in RAW_FIELDS])
@@ -112,5 +113,6 @@ def run_to_run_changes(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 def object_elements(kept: DataFrame) -> DataFrame:
     """Object elements of kept pages (null and non-object elements left out), one row each."""
-    elements = kept.select("run_id", F.explode(F.from_json(F.col("body"), "array<string>")).alias("e"))
+    elements = (kept.select("run_id", F.posexplode_outer(F.from_json(F.col("body"), "array<string>")).alias("p", "e"))
+                .filter(F.col("p").isNotNull()))
     return elements.filter(F.json_object_keys("e").isNotNull())
