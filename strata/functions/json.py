@@ -57,11 +57,14 @@ def line_records(line: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
 
 
 def page_elements(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
-    """One typed record per array element, all-null for null or non-object elements."""
+    """One ``struct<is_object, r>`` per array element: ``r`` typed, all-null for a null or non-object."""
     typed = typed_array(body, schema)
     texts = F.from_json(body, T.ArrayType(T.StringType()))
-    per_element = F.transform(texts, lambda t: F.coalesce(F.from_json(t, schema), _null_record(schema)))
-    filled = F.transform(typed, lambda r: F.coalesce(r, _null_record(schema)))
+    per_element = F.transform(texts, lambda t: F.struct(
+        F.json_object_keys(t).isNotNull().alias("is_object"),
+        F.coalesce(F.from_json(t, schema), _null_record(schema)).alias("r")))
+    filled = F.transform(typed, lambda r: F.struct(
+        r.isNotNull().alias("is_object"), F.coalesce(r, _null_record(schema)).alias("r")))
     return F.coalesce(filled, per_element)
 
 

@@ -9,16 +9,17 @@ from strata.operators import fetch
 from strata.schema import DOUBLE_FIELDS, RAW_FIELDS
 
 
-def flatten_pages(pages: DataFrame, keep: list[str]) -> DataFrame:
+def flatten_pages(pages: DataFrame, keep: list[str], with_flag: bool = False) -> DataFrame:
     """One row per array element of each page: ``keep`` columns, ``position`` and the 16 fields.
 
     A null or non-object element gives a row with all 16 fields null, so each page yields
-    exactly as many rows as its array has elements.
+    exactly as many rows as its array has elements; ``with_flag`` adds ``is_object``.
     """
-    exploded = (pages.select(*keep, F.posexplode_outer(fj.page_elements(F.col("body"))).alias("position", "r"))
+    exploded = (pages.select(*keep, F.posexplode_outer(fj.page_elements(F.col("body"))).alias("position", "e"))
                 .filter(F.col("position").isNotNull()))
     return exploded.select(*keep, F.col("position").cast("int").alias("position"),
-                           *[F.col(f"r.{c}").alias(c) for c in RAW_FIELDS])
+                           *[F.col(f"e.r.{c}").alias(c) for c in RAW_FIELDS],
+                           *([F.col("e.is_object").alias("is_object")] if with_flag else []))
 
 
 def records_of_runs(runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def run_to_run_changes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per successful run: records, and ids added, removed and changed since the source's previous run."""
     kept, outcomes = fetch.fetch(runs, responses)
     order = fetch.successful_run_order(outcomes)
-    flat = flatten_pages(kept, ["run_id"])
-    counts = object_elements(kept).groupBy("run_id").agg(F.count(F.lit(1)).cast("long").alias("records"))
+    flat = flatten_pages(kept, ["run_id"], with_flag=True)
+    counts = flat.groupBy("run_id").agg(F.count(F.when(F.col("is_object"), 1)).cast("long").alias("records"))
     content = F.struct(*RAW_FIELDS)
     # Non-object elements flatten to all-null records, so skipping null ids leaves objects only.
     per_id = (flat.filter(F.col("id").isNotNull())
@@ -109,10 +110,3 @@ def run_to_run_changes(runs: DataFrame, responses: DataFrame) -> DataFrame:
         "source_id", "run_id", "prev_run_id", F.coalesce("records", F.lit(0)).alias("records"),
         *[F.when(first, F.lit(None).cast("long")).otherwise(F.coalesce(c, F.lit(0))).alias(c)
           for c in ("added", "removed", "changed")])
-
-
-def object_elements(kept: DataFrame) -> DataFrame:
-    """Object elements of kept pages (null and non-object elements left out), one row each."""
-    elements = (kept.select("run_id", F.posexplode_outer(F.from_json(F.col("body"), "array<string>")).alias("p", "e"))
-                .filter(F.col("p").isNotNull()))
-    return elements.filter(F.json_object_keys("e").isNotNull())
