@@ -156,7 +156,8 @@ def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[s
     """Write Parquet partitioned by ``partition_cols`` with files sized toward ``target_bytes``.
 
     A narrow pass counts each partition's rows and sizes it from the average row; each row then
-    gets a file slot from a hash of the row, and the data is shuffled on (partition, slot):
+    gets a file slot from a hash of the row and its input partition, and the data is shuffled
+    on (partition, slot):
     every slot is written whole by one task, so a partition larger than the target is split
     over several writers and files, small partitions share tasks with one file each, and no
     single task writes the whole table.
@@ -178,12 +179,16 @@ def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[s
     tasks = int(min(total_files, max(spark.sparkContext.defaultParallelism,
                                      2 * math.ceil(est_bytes / target_bytes))))
     renamed = side.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], "_files")
-    slotted = (df.join(renamed, [df[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols], "left")
+    # The slot seed hashes each row together with the index of the input partition it is read
+    # from, before any join moves it: identical copies of a row then spread over their
+    # partition's slots instead of sharing one writer, and a retried task sees the same index
+    # and rows, so it gives every row the same slot again.
+    seeded = df.withColumn("_seed", F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]))
+    slotted = (seeded.join(renamed, [seeded[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols], "left")
                .drop(*[f"_p_{c}" for c in partition_cols]))
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    slotted = slotted.withColumn("_slot", F.pmod(row_hash, F.coalesce(F.col("_files"), F.lit(1)).cast("long")))
+    slotted = slotted.withColumn("_slot", F.pmod(F.col("_seed"), F.coalesce(F.col("_files"), F.lit(1)).cast("long")))
     out = (slotted.repartition(max(tasks, 1), *[F.col(c) for c in partition_cols], F.col("_slot"))
-           .drop("_files", "_slot"))
+           .drop("_files", "_slot", "_seed"))
     (out.write.mode(mode)
      .option("partitionOverwriteMode", "static")
      .partitionBy(*partition_cols)

@@ -23,6 +23,20 @@ def test_sized_write_laws(spark, data_dir, scratch):
     assert any(r["files"] > 1 for r in stats)  # the hot partition is split over several files
 
 
+def test_sized_write_spreads_copies_of_one_row(spark, scratch):
+    # Made-up rows: one partition is 6,000 copies of a single row, the other a few distinct rows.
+    rows = [("aa", "same street", 1)] * 6000 + [("bb", f"street {i}", i) for i in range(50)]
+    df = spark.createDataFrame(rows, "country string, street string, n long").repartition(8)
+    storage.sized_partitioned_write(df, scratch, ["country"], target_bytes=4 * 1024, ratio=1.0)
+    back = spark.read.parquet(scratch)
+    assert back.count() == len(rows)
+    assert sorted(map(tuple, back.select("country", "street", "n").collect())) == sorted(rows)
+    files = {r["country"]: r["files"] for r in back.groupBy("country").agg(
+        F.countDistinct(F.col("_metadata.file_path")).alias("files")).collect()}
+    assert files["aa"] > 1  # the copies are written by several tasks into several files
+    assert files["bb"] == 1
+
+
 # Made-up fetch runs and responses for the incremental load cases.
 def _run(i, source, first, last, per_page, hour):
     return (i, source, "http://api.example", first, last, per_page, "sequential", "manual", datetime(2026, 10, 1, hour))
