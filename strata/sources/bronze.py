@@ -41,8 +41,10 @@ def land_pages(pages: DataFrame, bronze_root: str) -> DataFrame:
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         try:
+            # Writers are chosen by source, body hash and input partition, so a source with most
+            # of the pages, or many identical bodies, is still written by several tasks.
             (lines.select("source_id", "value")
-             .repartition(F.col("source_id"), F.xxhash64("value"))
+             .repartition(F.col("source_id"), F.xxhash64(F.spark_partition_id(), "value"))
              .write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .option("maxRecordsPerFile", 1)
