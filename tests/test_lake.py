@@ -130,3 +130,17 @@ def test_gold_reads_silver_once(spark, data_dir):
     final = combined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("Scan parquet") == 1
     assert final.count("Exchange hashpartitioning") == 1
+
+
+def test_landing_identical_bodies_gives_each_page_its_own_file(spark, scratch):
+    from strata.sources import bronze
+    # Made-up pages: 40 runs of one source whose pages 1-3 repeat the same two bodies.
+    body = json.dumps([{"id": "x", "country": "Austria"}])
+    rows = [(run, 5, run, page, 1, "[]" if page == 3 else body) for run in range(40) for page in (1, 2, 3)]
+    pages = spark.createDataFrame(rows, "fid long, source_id long, run_id long, page int, per_page int, "
+                                        "body string").repartition(8)
+    landed = bronze.land_pages(pages, scratch).collect()
+    assert len(landed) == len(rows)
+    assert len({r["location"] for r in landed}) == len(rows)
+    assert sorted((r["run_id"], r["page"]) for r in landed) == sorted((r[2], r[3]) for r in rows)
+    assert {(r["page"], r["n_records"]) for r in landed} == {(1, 1), (2, 1), (3, 0)}
