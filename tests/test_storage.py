@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import cleanse, fetch, incremental
@@ -23,7 +24,10 @@ def test_sized_write_laws(spark, data_dir, scratch):
     assert any(r["files"] > 1 for r in stats)  # the hot partition is split over several files
 
 
-def test_sized_write_spreads_copies_of_one_row(spark, scratch):
+@pytest.mark.parametrize("plan_rows", [storage.BROADCAST_PLAN_ROWS, 1])
+def test_sized_write_spreads_copies_of_one_row(spark, scratch, monkeypatch, plan_rows):
+    # A plan above the broadcast limit is joined by shuffle; both joins must keep copies apart.
+    monkeypatch.setattr(storage, "BROADCAST_PLAN_ROWS", plan_rows)
     # Made-up rows: one partition is 6,000 copies of a single row, the other a few distinct rows.
     rows = [("aa", "same street", 1)] * 6000 + [("bb", f"street {i}", i) for i in range(50)]
     df = spark.createDataFrame(rows, "country string, street string, n long").repartition(8)
