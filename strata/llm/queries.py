@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, labels, pieces, quality, sharding, toxicity, url_filter, warc
+from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, pieces, quality, sharding, toxicity, url_filter, warc
 from strata.llm.common import ascii_lower
 from strata.session import work_dir
 
@@ -86,3 +86,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts linked by a similarity of 85 % on four-word shingles."""
+    return jaccard_join.linked_texts(table(spark, folder, "documents"), shingle_words=4, similarity=85)
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that repeat, exactly or nearly, elsewhere in the corpus."""
+    return line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
