@@ -11,6 +11,7 @@ looked for only among texts that share a part: the hash range is cut into so man
 linked texts, which differ in few shingles, must agree on all shingles of at least one part.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ SHINGLE_WORDS = 5
 #: Similarity in percent from which on two texts are linked.
 SIMILARITY = 80
 #: Texts of a region that one task joins; larger regions are split around a new pivot first.
-REGION_TEXTS = 1000
+REGION_TEXTS = 10_000
+#: Texts that are compared with one copy of their pivot.
+STREAM_TEXTS = 1000
 BAND_GROWTH = 1.25
 
 
@@ -53,7 +56,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     found = np.full(len(words) - size + 1, np.uint64(size))
     for step in range(size):
         found = found * np.uint64(0x9E3779B97F4A7C15) + hashes[step:len(words) - size + 1 + step]
-    return np.unique(mixed(found))
+    found = np.sort(mixed(found))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
 
 def similar(left: np.ndarray, right: np.ndarray, similarity: int) -> tuple[float, bool]:
@@ -84,7 +88,7 @@ def part_keys(found: np.ndarray, bands: list[tuple[int, int, int]], similarity:
     """
     keys = [np.zeros(0, np.uint64)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(found))])
-    own = np.searchsorted([start for start, *_ in bands], len(found), "right") - 1
+    own = bisect_right(bands, (len(found), 1 << 62)) - 1
     for number in range(own, len(bands)):
         start, parts, spare = bands[number]
         if number > own and 100 * len(found) < similarity * start:
@@ -153,7 +157,7 @@ def compared(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
             yield pd.DataFrame(rows, columns=["region", "pivot", "doc_id", "distance", "linked"])
 
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)))
-    sizes = pairs.groupBy("region", "pivot").agg(F.greatest(F.lit(1), F.expr(f"count(*) div {REGION_TEXTS}")).alias("parts"))
+    sizes = pairs.groupBy("region", "pivot").agg(F.greatest(F.lit(1), F.expr(f"count(*) div {STREAM_TEXTS}")).alias("parts"))
     dealt = pairs.join(sizes, ["region", "pivot"]).select("region", "pivot", "doc_id", F.pmod("part", "parts").alias("part"))
     pivots = dealt.select("region", "pivot", F.col("pivot").alias("doc_id"), "part").distinct()
     rows = broadcast_if_small(written(dealt.unionByName(pivots), "region-texts")).join(docs.select("doc_id", "text"), "doc_id")
@@ -163,15 +167,27 @@ def compared(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> D
 
 
 def joined_region(texts: pd.DataFrame, size: int, similarity: int) -> pd.DataFrame:
-    """Links (pivot, doc_id) among the texts of one small region, around one pivot after another."""
-    texts = texts.sort_values(["linked", "doc_id"]).reset_index(drop=True)
+    """Links (pivot, doc_id) among the texts of one region, around one pivot after another.
+
+    An index from shingles to texts counts what a pivot shares with all others at once.
+    """
     sets = [shingles(text, size) for text in texts["text"]]
     ids, distance, label = texts["doc_id"].to_numpy(), texts["distance"].to_numpy(), texts["label"].to_numpy().copy()
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(np.bincount(shingle))
+    starts, first = np.concatenate([[0], ends[:-1]]), np.cumsum(sizes) - sizes
     radius, links = 1 - similarity / 100 + 1e-9, []
     for pivot in np.flatnonzero(~texts["linked"].to_numpy(bool)):
-        near = np.flatnonzero((np.abs(distance - distance[pivot]) <= radius) & (label != label[pivot]))
-        for other in near[near > pivot]:
-            if label[other] != label[pivot] and similar(sets[pivot], sets[other], similarity)[1]:
+        own = shingle[first[pivot]:first[pivot] + sizes[pivot]]
+        own = own[ends[own] - starts[own] > 1]
+        if not len(own):
+            continue
+        shared = np.bincount(np.concatenate([holders[starts[i]:ends[i]] for i in own]), minlength=len(sets))
+        near = (100 * shared >= similarity * (sizes + sizes[pivot] - shared)) & (np.abs(distance - distance[pivot]) <= radius)
+        for other in np.flatnonzero(near & (label != label[pivot])):
+            if label[other] != label[pivot]:
                 links.append((ids[pivot], ids[other]))
                 label[label == label[other]] = label[pivot]
     return pd.DataFrame(links, columns=["pivot", "doc_id"])
