@@ -1,13 +1,9 @@
-"""Ordered cleansing rules folded into one projection.
+"""The cleaned columns of silver, each as one expression over the raw columns.
 
-A rule rewrites one column from the *current* value of any columns, so later rules see earlier
-rewrites. ``apply_rules`` folds the whole list into one ``Column`` expression per output and emits
-a single ``select``: no shuffle, no Python, one code-generated stage, and the plan is analysed
-once instead of once per rewrite.
+All of them fit into one projection: no shuffle, no Python, one code-generated stage.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,78 +11,40 @@ from pyspark.sql import functions as F
 from strata.functions import text
 from strata.schema import MERGED_AWAY, PARTITION_COLUMNS
 
-Expr = Callable[[dict], Column]
 
-
-@dataclass(frozen=True)
-class Rule:
-    """Rewrite ``target`` with ``build(current)``, where ``current`` maps names to expressions."""
-
-    target: str
-    build: Expr
-    label: str = ""
-
-
-def rewrite(target: str, fn: Callable[[Column], Column], label: str = "") -> Rule:
-    """A rule applying ``fn`` to the current value of ``target``."""
-    return Rule(target, lambda cur: fn(cur[target]), label or fn.__name__)
-
-
-def unify(target: str, primary: str, fallback: str) -> Rule:
-    """``target`` becomes ``primary``, or ``fallback`` when ``primary`` is null (only null falls back)."""
-    return Rule(target, lambda cur: F.coalesce(cur[primary], cur[fallback]), f"unify {primary}/{fallback}")
-
-
-def fold_rules(columns: Sequence[str], rules: Sequence[Rule]) -> dict[str, Column]:
-    """One expression per column after all ``rules`` have been applied in order."""
-    current = {c: F.col(c) for c in columns}
-    for rule in rules:
-        current[rule.target] = rule.build(current)
-    return current
+def state_input() -> Column:
+    """The value the cleaned state is derived from: raw state, or state_province when null."""
+    return F.coalesce(F.col("state"), F.col("state_province"))
 
 
-def apply_rules(df: DataFrame, rules: Sequence[Rule], drop: Sequence[str] = ()) -> DataFrame:
-    """Apply ``rules`` in order as one projection, keep column positions and drop ``drop``."""
-    current = fold_rules(df.columns, rules)
-    return df.select(*[current[c].alias(c) for c in df.columns if c not in drop])
+def address_1_input() -> Column:
+    """The value the cleaned address_1 is derived from: street, or address_1 when null."""
+    return F.coalesce(F.col("street"), F.col("address_1"))
 
 
 def unify_state(df: DataFrame) -> DataFrame:
     """``state``, or ``state_province`` when ``state`` is null."""
-    return apply_rules(df, [unify("state", "state", "state_province")])
+    return df.withColumn("state", state_input())
 
 
 def unify_address(df: DataFrame) -> DataFrame:
     """``address_1`` becomes ``street``, or the raw ``address_1`` when ``street`` is null."""
-    return apply_rules(df, [unify("address_1", "street", "address_1")])
+    return df.withColumn("address_1", address_1_input())
 
 
 def drop_redundant(df: DataFrame) -> DataFrame:
-    """Drop ``street`` and ``state_province`` (merged elsewhere by the unify rules)."""
+    """Drop ``street`` and ``state_province`` (merged elsewhere into ``address_1`` and ``state``)."""
     return df.drop(*MERGED_AWAY)
 
 
-ADDRESS_LINES = ["address_1", "address_2", "address_3"]
-
-# The silver cleansing rules, in the order they apply. Order matters: ``state`` is lower-cased
-# before the ``state_province`` fallback, so a fallback value keeps its case.
-SILVER_RULES: list[Rule] = [
-    rewrite("brewery_type", text.lower_full),
-    rewrite("country", text.lower_full),
-    rewrite("state", text.lower_full),
-    rewrite("phone", text.clean_phone),
-    unify("state", "state", "state_province"),
-    unify("address_1", "street", "address_1"),
-    rewrite("country", text.clean_country),
-    rewrite("state", text.clean_place),
-    rewrite("city", text.clean_place),
-    *[rewrite(c, text.clean_address) for c in ADDRESS_LINES],
-    *[rewrite(c, text.collapse_spaces) for c in ADDRESS_LINES],
-    rewrite("city", text.trim_spaces),
-    *[rewrite(c, text.trim_spaces) for c in ADDRESS_LINES],
-    rewrite("country", text.trim_spaces),
-    rewrite("state", text.trim_spaces),
-]
+def clean_address_line(line: Column) -> Column:
+    """Address characters only, single spaces, no outer spaces."""
+    return text.trim_spaces(text.collapse_spaces(text.clean_address(line)))
+
+
+def clean_place_name(place: Column) -> Column:
+    """Place-name characters only, no outer spaces."""
+    return text.trim_spaces(text.clean_place(place))
 
 
 def cleaned_expressions(df: DataFrame) -> dict[str, Column]:
@@ -94,15 +52,26 @@ def cleaned_expressions(df: DataFrame) -> dict[str, Column]:
 
     Lets a report select raw inputs and cleaned values side by side in one projection.
     """
-    return fold_rules(df.columns, SILVER_RULES)
+    return {name: F.col(name) for name in df.columns} | {
+        "address_1": clean_address_line(address_1_input()),
+        "address_2": clean_address_line(F.col("address_2")),
+        "address_3": clean_address_line(F.col("address_3")),
+        "brewery_type": text.lower_full(F.col("brewery_type")),
+        "city": clean_place_name(F.col("city")),
+        "country": text.trim_spaces(text.clean_country(text.lower_full(F.col("country")))),
+        "phone": text.clean_phone(F.col("phone")),
+        # Only the state itself is lower-cased: a value from state_province keeps its case.
+        "state": clean_place_name(F.coalesce(text.lower_full(F.col("state")), F.col("state_province"))),
+    }
 
 
 def silver_clean(raw: DataFrame) -> DataFrame:
-    """Clean raw records for silver: all rules in order, then drop the merged-away columns.
+    """Clean raw records for silver and drop the merged-away columns.
 
     Extra columns (such as landing metadata) pass through unchanged in place.
     """
-    return apply_rules(raw, SILVER_RULES, drop=MERGED_AWAY)
+    cleaned = cleaned_expressions(raw)
+    return raw.select(*[cleaned[name].alias(name) for name in raw.columns if name not in MERGED_AWAY])
 
 
 def stored_keys(df: DataFrame, cols: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
@@ -119,13 +88,3 @@ def cleaned_for_silver(raw: DataFrame) -> DataFrame:
     clean = stored_keys(silver_clean(raw))
     rest = [c for c in clean.columns if c not in PARTITION_COLUMNS]
     return clean.select(*rest, *PARTITION_COLUMNS)
-
-
-def state_input() -> Column:
-    """The value the cleaned state is derived from: raw state, or state_province when null."""
-    return F.coalesce(F.col("state"), F.col("state_province"))
-
-
-def address_1_input() -> Column:
-    """The value the cleaned address_1 is derived from: street, or address_1 when null."""
-    return F.coalesce(F.col("street"), F.col("address_1"))

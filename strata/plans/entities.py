@@ -17,5 +17,5 @@ def duplicate_brewery_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brewery_type_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted type for breweries whose type is missing or not a known code."""
+    """A predicted type for records whose type is missing or not a known code."""
     return imputation.impute_types(current_rows(spark, folder))

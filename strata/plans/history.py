@@ -17,12 +17,12 @@ def record_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_and_vanished(spark: SparkSession, folder: str) -> DataFrame:
-    """Per snapshot date: breweries listed, new, back after a gap, and gone."""
+    """Per snapshot date: records listed, new, back after a gap, and gone."""
     return history.new_and_vanished(brewery_records(spark, folder))
 
 
 def field_change_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per snapshot date and field: breweries that changed the field since their previous listing."""
+    """Per snapshot date and field: records that changed the field since their previous listing."""
     return history.field_change_counts(brewery_records(spark, folder))
 
 

@@ -51,12 +51,11 @@ def test_golden_cases(spark):
             assert row[k] == v, (i, k, row[k], v)
 
 
-def test_silver_columns_and_rule_count(spark):
+def test_silver_columns(spark):
     df = raw_frame(spark, [{}])
     out = cleanse.silver_clean(df)
     assert out.columns == ["id", "name", "brewery_type", "address_1", "address_2", "address_3", "city", "postal_code",
                            "country", "longitude", "latitude", "phone", "website_url", "state"]
-    assert len(cleanse.SILVER_RULES) == 21
 
 
 def test_cleansing_plan_has_no_shuffle_or_python(spark, data_dir):
