@@ -23,15 +23,24 @@ from strata.schema import RAW_SCHEMA
 LINE_BREAK = r"\r\n|\r|\n"
 
 
+def is_one_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value in ``text``; null or false otherwise.
+
+    The JSON functions stop reading after one value, so the text is tried as an array element.
+    """
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+
+
 def array_size(body: Column) -> Column:
-    """Number of elements (nulls included) when ``body`` is a JSON array, else null."""
-    return F.json_array_length(body)
+    """Number of elements (nulls included) when ``body`` is one JSON array and no more, else null."""
+    return F.when(is_one_value(body), F.json_array_length(body))
 
 
 def parses_as_json(text: Column) -> Column:
     """True when ``text`` is one JSON value (array, object or scalar)."""
-    return (F.json_array_length(text).isNotNull() | F.json_object_keys(text).isNotNull()
-            | F.try_parse_json(text).isNotNull())
+    known = (F.json_array_length(text).isNotNull() | F.json_object_keys(text).isNotNull()
+             | F.try_parse_json(text).isNotNull())
+    return known & F.coalesce(is_one_value(text), F.lit(False))
 
 
 def typed_array(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:

@@ -12,6 +12,7 @@ redoes the unfinished one into the same version folder, which replaces any parti
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,9 +149,11 @@ def refresh_from_api(spark: SparkSession, sources: dict[int, str], paths: LakePa
     """Fetch ``first_page..last_page`` of every source from the live API, then refresh all layers.
 
     ``sources`` maps a source id to its base URL. The fetched responses are kept in the state
-    folder, so a restart with the same arguments does not ask the API again.
+    folder, so a restart with the same arguments on the same day (UTC) does not ask the API again. Give a
+    ``run_key`` to refresh more often or to resume later.
     """
-    key = run_key or run_key_for(sorted(sources.items()), first_page, last_page, per_page, paths)
+    today = datetime.now(timezone.utc).date().isoformat()
+    key = run_key or run_key_for(today, sorted(sources.items()), first_page, last_page, per_page, paths)
     runs = spark.createDataFrame(
         [(i, sid, url, first_page, last_page, per_page) for i, (sid, url) in enumerate(sorted(sources.items()))],
         "run_id long, source_id long, base_url string, first_page int, last_page int, per_page int",

@@ -12,6 +12,7 @@ the end is ever requested. Each wave is written out and read back (a checkpoint
 checkpoint folder), so later actions never repeat its requests.
 """
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -33,14 +34,19 @@ Fetcher = Callable[[str, float], tuple[int | None, str | None]]
 
 
 def http_get(url: str, timeout: float = REQUEST_TIMEOUT_S) -> tuple[int | None, str | None]:
-    """GET ``url``; (status, body) for any HTTP answer, (None, None) on a timeout or network error."""
+    """GET ``url``; (status, body) for any HTTP answer, (None, None) on a timeout or network error.
+
+    A body that is not in UTF-8 is given as null, which fails its run like any bad body.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8")
+    except UnicodeDecodeError:
+        return resp.status, None
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp else None
         return err.code, body
-    except (urllib.error.URLError, TimeoutError, OSError):
+    except (http.client.HTTPException, OSError):
         return None, None
 
 
@@ -87,7 +93,7 @@ def fetch_runs(spark: SparkSession, runs: DataFrame, fetcher: Fetcher = http_get
     """Fetch every run's page range in waves; returns responses shaped like the API page log.
 
     ``runs`` has run_id, base_url, first_page, last_page and per_page. Response ids are
-    (run_id, page) based, since each page is asked once.
+    made of run_id and page, since each page is asked once, and negative, unlike those of a log.
     """
     folder = work_dir(spark, "fetch")
     responses = None
@@ -100,7 +106,7 @@ def fetch_runs(spark: SparkSession, runs: DataFrame, fetcher: Fetcher = http_get
             F.explode(F.sequence(F.col("first_page") + offset,
                                  F.least(F.col("last_page"), F.col("first_page") + offset + wave - 1))).alias("page"))
         got = request_pages(asks, fetcher, concurrency, timeout).withColumn(
-            "fetch_id", F.col("run_id") * F.lit(1_000_000) + F.col("page"))
+            "fetch_id", -1 - (F.col("run_id") * F.lit(1 << 31) + F.col("page")))
         path = f"{folder}/wave={n_wave}"
         got.select(*API_PAGES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
         got = spark.read.schema(API_PAGES_SCHEMA).parquet(path)

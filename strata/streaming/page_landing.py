@@ -42,15 +42,13 @@ DECIDED_SCHEMA = T.StructType([
 ])
 STATE_SCHEMA = T.StructType([T.StructField("pages", T.StringType()), T.StructField("decided", T.BooleanType())])
 
-_DECODER = json.JSONDecoder()
-
 
 def _array_length(body: str | None) -> int | None:
-    """Elements of a JSON array body (text after the array is ignored, as Spark's reader does)."""
+    """Elements of a body that is one JSON array and no more, else None."""
     if body is None:
         return None
     try:
-        value, _ = _DECODER.raw_decode(body.lstrip(" \t\r\n"))
+        value = json.loads(body)
     except ValueError:
         return None
     return len(value) if isinstance(value, list) else None
