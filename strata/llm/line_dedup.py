@@ -1,17 +1,17 @@
 """Removal of lines that repeat across the corpus, exactly or nearly, with built-in functions only.
 
-Every line of some length gets a MinHash signature over its character shingles. Bands of the
-signature bring likely pairs together, their exact Jaccard similarity decides, and the linked
+Every distinct line of some length gets a MinHash signature over its character shingles. Bands of
+the signature bring likely pairs together, their exact Jaccard similarity decides, and the linked
 lines form components of which only the first line stays.
 
 A signature value is the minimum of ``hash XOR seed`` over the shingles, an ordinary aggregate
-that Spark compiles; no task ever holds more than single rows. In a bucket each line is paired with the first line
-and with its neighbour only, so a bucket of thousands of lines gives thousands of pairs.
+that Spark compiles; no task ever holds more than single rows. In a bucket each line is paired
+with one line only, so a bucket of thousands of lines gives thousands of pairs.
 """
 
 import random
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import broadcast_if_small, written
@@ -21,10 +21,14 @@ from strata.operators.clusters import components
 LEAST_CHARS = 60
 SHINGLE_CHARS = 12
 SIMILARITY = 0.8
-#: With 8 bands of 3 values, 99.7 % of the pairs at the least similarity share a bucket.
-BANDS, BAND_VALUES = 8, 3
+#: With 6 bands of 2 values, 99.8 % of the pairs at the least similarity share a bucket.
+BANDS, BAND_VALUES = 6, 2
 SEEDS = [random.Random(number).getrandbits(63) for number in range(BANDS * BAND_VALUES)]
 WIDTH = 2 * SHINGLE_CHARS
+#: Shingles that are hashed in one row.
+AT_ONCE = 8
+#: So many rows of four numbers (32 MB) are broadcast to find the lines to compare; more are joined by shuffle.
+WANTED_ROWS = 1_000_000
 
 
 def units(line: Column) -> Column:
@@ -32,62 +36,84 @@ def units(line: Column) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def shingle_starts(coded: Column) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.octet_length(coded) - WIDTH + 1, F.lit(1)), F.lit(2))
+def last_start(coded: Column) -> Column:
+    return F.greatest(F.octet_length(coded) - WIDTH + 1, F.lit(1))
+
+
+def shingle(coded: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(coded, start, F.lit(WIDTH)))
+
+
+def shingle_set(line: Column) -> Column:
+    starts = F.sequence(F.lit(1), last_start(units(line)), F.lit(2))
+    # The text is encoded once, as the only element of an array, and not for every shingle.
+    return F.array_distinct(F.flatten(F.transform(F.array(units(line)), lambda coded: F.transform(starts, lambda at: shingle(coded, at)))))
 
 
 def long_lines(docs: DataFrame) -> DataFrame:
-    """(id, line): the lines that are long enough to judge; an id is (doc_id, number of the line)."""
+    """(doc_id, number, line, a, b, row) of the lines that are long enough to judge.
+
+    ``a`` and ``b`` are hashes of the line, ``row`` is one of its place.
+    """
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select(F.struct("doc_id", "number").alias("id"), F.trim("line").alias("line"))
-    return lines.filter(F.length("line") >= LEAST_CHARS)
+    lines = lines.select("doc_id", "number", F.trim("line").alias("line")).filter(F.length("line") >= LEAST_CHARS)
+    return lines.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.xxhash64("doc_id", "number").alias("row"))
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """(copy_key, id, values): the first line of each text, with its signature."""
-    coded = lines.select("id", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), units(F.col("line")).alias("coded"))
-    shingles = coded.select("id", "a", "b", "coded", F.explode_outer(shingle_starts(F.col("coded"))).alias("at"))
-    shingles = shingles.select("id.doc_id", "id.number", "a", "b", F.xxhash64(F.substring("coded", F.col("at"), F.lit(WIDTH))).alias("hash"))
-    least = [F.min(F.col("hash").bitwiseXOR(F.lit(seed))).alias(f"v{number}") for number, seed in enumerate(SEEDS)]
-    return shingles.groupBy("doc_id", "number", "a", "b").agg(*least)
+    """(text, a, b, row, repeated, v0, v1, ...): each distinct line with a number, one place and its signature."""
+    coded = lines.select("a", "b", "row", units(F.col("line")).alias("coded"))
+    starts = F.sequence(F.lit(1), last_start(F.col("coded")), F.lit(2 * AT_ONCE))
+    rows = coded.select("a", "b", "row", "coded", last_start(F.col("coded")).alias("last"), F.explode_outer(starts).alias("at"))
+    hashes = [f"h{step}" for step in range(AT_ONCE)]
+    # Past the end the last shingle counts again, which changes no minimum.
+    rows = rows.select("a", "b", "row", *[shingle(F.col("coded"), F.least(F.col("at") + 2 * step, "last")).alias(name) for step, name in enumerate(hashes)])
+    least = [F.min(F.least(*[F.col(name).bitwiseXOR(F.lit(seed)) for name in hashes])).alias(f"v{number}") for number, seed in enumerate(SEEDS)]
+    found = rows.groupBy("a", "b").agg(F.min("row").alias("row"), (F.min("row") != F.max("row")).alias("repeated"), *least)
+    return found.withColumn("text", F.monotonically_increasing_id())
+
+
+def likely_pairs(signed: DataFrame) -> DataFrame:
+    """(left, right): each distinct line with the first one of every bucket that it shares."""
+    bands = [F.xxhash64(F.lit(band), *[f"v{band * BAND_VALUES + step}" for step in range(BAND_VALUES)]) for band in range(BANDS)]
+    buckets = signed.select("text", F.explode(F.array(*bands)).alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("text").alias("left"), F.max("text").alias("last")).filter("left != last")
+    shared = broadcast_if_small(written(shared.select("bucket", "left"), "line-buckets"))
+    return buckets.join(shared, "bucket").filter("left != text").select("left", F.col("text").alias("right")).distinct()
 
 
-def likely_pairs(firsts: DataFrame) -> DataFrame:
-    """(left, right): pairs of lines that share a band of their signatures."""
-    bands = [F.xxhash64(F.lit(band), *[f"v{band * BAND_VALUES + step}" for step in range(BAND_VALUES)]) for band in range(BANDS)]
-    shared = firsts.select("id", F.explode(F.array(*bands)).alias("bucket"))
-    bucket = Window.partitionBy("bucket").orderBy("id")
-    near = F.array(F.first("id").over(bucket), F.lag("id").over(bucket))
-    pairs = shared.select(F.col("id").alias("right"), near.alias("near"))
-    return pairs.select(F.explode("near").alias("left"), "right").filter("left != right").distinct()
+def compared(pairs: DataFrame) -> DataFrame:
+    """(left, right, similarity) of ``pairs`` with their lines: the exact Jaccard similarity of their shingles.
+
+    Every step is a projection of its own, so that no set is computed twice.
+    """
+    sets = pairs.select("left", "right", shingle_set(F.col("left_line")).alias("left_set"), shingle_set(F.col("right_line")).alias("right_set"))
+    sizes = sets.select("left", "right", F.size(F.array_intersect("left_set", "right_set")).alias("both"), (F.size("left_set") + F.size("right_set")).alias("total"))
+    return sizes.select("left", "right", (F.col("both") / (F.col("total") - F.col("both"))).alias("similarity"))
 
 
-def similarity(left: Column, right: Column) -> Column:
-    """Exact Jaccard similarity of two arrays of distinct shingles."""
-    both = F.size(F.array_intersect(left, right))
-    return both / (F.size(left) + F.size(right) - both)
+def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """(text, label): the distinct lines that are similar to others, labelled by component."""
+    pairs = written(likely_pairs(signed), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("left", "right")).alias("text")).distinct()
+    wanted = written(signed.select("text", "a", "b", "row").join(wanted, "text"), "line-wanted")
+    texts = written(lines.join(broadcast_if_small(wanted, WANTED_ROWS), ["a", "b", "row"]).select("text", "line"), "line-texts")
+    pairs = (pairs.join(texts.select(F.col("text").alias("left"), F.col("line").alias("left_line")), "left")
+             .join(texts.select(F.col("text").alias("right"), F.col("line").alias("right_line")), "right"))
+    linked = written(compared(pairs), "line-similarities").filter(F.col("similarity") >= SIMILARITY)
+    return components(linked.select(F.explode(F.array("left", "right")).alias("id"), F.col("left").alias("key")).distinct()).withColumnRenamed("id", "text")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, number): the lines to drop, all but the first of every group of similar lines."""
-    signed = written(signatures(long_lines(docs)), "line-signatures")
-    line_id = F.struct("doc_id", "number")
-    firsts = signed.groupBy("a", "b").agg(F.min(line_id).alias("id"))
-    copies = signed.select("a", "b", line_id.alias("copy")).join(firsts, ["a", "b"]).select("copy", F.col("id").alias("first"))
-    copies = written(copies, "line-copies")
-    alone = copies.filter("copy = first").select("first.*")
-    pairs = written(likely_pairs(signed.join(alone, ["doc_id", "number"]).withColumn("id", line_id)), "line-pairs")
-    wanted = written(pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct(), "line-wanted")
-    coded = long_lines(docs).join(broadcast_if_small(wanted), "id").select("id", units(F.col("line")).alias("coded"))
-    coded = coded.withColumn("at", shingle_starts(F.col("coded")))
-    texts = written(coded.select("id", F.array_distinct(F.transform("at", lambda at: F.xxhash64(F.substring("coded", at, F.lit(WIDTH))))).alias("shingles")), "line-shingles")
-    compared = (pairs.join(texts.select(F.col("id").alias("left"), F.col("shingles").alias("left_set")), "left")
-                .join(texts.select(F.col("id").alias("right"), F.col("shingles").alias("right_set")), "right"))
-    linked = compared.filter(similarity(F.col("left_set"), F.col("right_set")) >= SIMILARITY).select("left", "right")
-    linked = written(linked, "line-links")
-    groups = components(linked.select(F.explode(F.array("left", "right")).alias("id"), F.col("left").alias("key")).distinct())
-    kept = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn("kept", F.coalesce("label", "first"))
-    return kept.filter("copy != kept").select("copy.doc_id", "copy.number")
+    lines = long_lines(docs)
+    signed = written(signatures(lines), "line-signatures")
+    groups = signed.join(similar_lines(lines, signed), "text", "left").filter("repeated or label is not null")
+    groups = written(groups.select("a", "b", F.coalesce("label", "text").alias("label")), "line-groups")
+    members = lines.select("doc_id", "number", "a", "b").join(broadcast_if_small(groups), ["a", "b"])
+    members = written(members.select("label", F.struct("doc_id", "number").alias("id")), "line-members")
+    kept = written(members.groupBy("label").agg(F.min("id").alias("kept")), "line-kept")
+    return members.join(broadcast_if_small(kept), "label").filter("id != kept").select("id.doc_id", "id.number")
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -95,8 +121,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Lines of at least LEAST_CHARS characters (without outer blanks) that are equal or have a
     similarity of SIMILARITY are one group, across and within documents; the line of the smallest
-    id and number stays. A null text stays null with no lines. Ids are unique; other columns are
-    ignored.
+    id and number stays. A null text stays null with no lines. Ids are unique, but rows that repeat an id
+    with the same text count as one document; other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     dropped = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("number").alias("dropped"))
