@@ -8,7 +8,6 @@ an uncommitted folder that no reader sees. Rewriting a version with the same nam
 folder, which makes a restart with the same arguments redo only that version.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schema import PARTITION_COLUMNS
+from strata.session import work_dir
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -24,13 +24,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("note", T.StringType()),
 ])
 
-# Bytes of Parquet per byte of raw value, used to size output files. Measured on the directory
-# feed, whose daily snapshots repeat most values (stored once by dictionary encoding): its large
-# partitions compress to about 0.04, small ones to more. The default sits below that, so the
-# estimate stays at or under the real size and a partition never gets more files than its real
-# size calls for; data that compresses less gets fewer, larger files. Pass a measured ratio for
-# other data.
-PARQUET_RATIO = 0.03
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 
@@ -111,88 +104,43 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType, table: st
     return read_table(spark, f"{folder}/{table}" if table else folder, schema)
 
 
-def _value_bytes(df: DataFrame, skip: Sequence[str]) -> F.Column:
-    """Approximate raw size of a row: text lengths in bytes, 8 bytes per other value."""
-    sizes = []
-    for f in df.schema.fields:
-        if f.name in skip:
-            continue
-        if isinstance(f.dataType, T.StringType):
-            sizes.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
-        else:
-            sizes.append(F.lit(8))
-    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
-
-
-# Rows read from the head of the data to measure the average row size.
-HEAD_ROWS = 100_000
-# Above this many plan rows (output folders) the plan is joined by shuffle instead of broadcast.
-BROADCAST_PLAN_ROWS = 100_000
-
-
-def average_row_bytes(df: DataFrame, skip: Sequence[str]) -> float:
-    """Average raw size of a row, from the first HEAD_ROWS rows (a limit reads only a few files)."""
-    row = df.limit(HEAD_ROWS).agg(F.avg(_value_bytes(df, skip)).alias("b")).collect()[0]
-    return float(row["b"] or 0.0)
-
-
-def plan_files(df: DataFrame, partition_cols: Sequence[str], target_bytes: int,
-               ratio: float = PARQUET_RATIO) -> DataFrame:
-    """Per output partition: row count, estimated Parquet bytes and number of files to write.
+def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
+                            target_bytes: int = DEFAULT_TARGET_BYTES) -> None:
+    """Replace the table at ``path`` with ``df``, one folder per partition value, files sized toward ``target_bytes``.
 
-    Only the partition columns are computed for the counts, so the pass reads just the columns
-    they derive from; the bytes per row come from :func:`average_row_bytes`.
+    The table is written once with balanced tasks. The sizes of the files it really has then tell
+    which partitions hold files that are too large or too many, and only those are written again.
     """
-    per_row = average_row_bytes(df, partition_cols) * ratio
-    return (df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("_rows"))
-            .withColumn("_est_bytes", F.col("_rows") * F.lit(per_row))
-            .withColumn("_files", F.greatest(F.lit(1), F.ceil(F.col("_est_bytes") / F.lit(target_bytes)))
-                        .cast("int")))
+    partitioned_write(df, path, partition_cols)
+    resize_files(df.sparkSession, path, df.schema, partition_cols, target_bytes)
 
 
-def sized_partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS,
-                            target_bytes: int = DEFAULT_TARGET_BYTES, mode: str = "overwrite",
-                            ratio: float = PARQUET_RATIO) -> None:
-    """Write Parquet partitioned by ``partition_cols`` with files sized toward ``target_bytes``.
-
-    A narrow pass counts each partition's rows and sizes it from the average row; each row then
-    gets a file slot from a hash of the row and its input partition, and the data is shuffled
-    on (partition, slot):
-    every slot is written whole by one task, so a partition larger than the target is split
-    over several writers and files, small partitions share tasks with one file each, and no
-    single task writes the whole table.
+def resize_files(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
+                 target_bytes: int) -> None:
+    """Write the partitions of a table again whose number of files does not fit their size.
+
+    A partition of so many bytes gets one file for every ``target_bytes``, and each file is
+    written by one task.
     """
-    spark = df.sparkSession
-    plan = plan_files(df, partition_cols, target_bytes, ratio)
-    # One plan row per output folder. Up to BROADCAST_PLAN_ROWS it is gathered once and
-    # broadcast to the join; beyond that the join shuffles both sides.
-    head = plan.limit(BROADCAST_PLAN_ROWS + 1).collect()
-    if len(head) <= BROADCAST_PLAN_ROWS:
-        total_files = sum(r["_files"] for r in head) or 1
-        est_bytes = sum(r["_est_bytes"] or 0.0 for r in head)
-        side = F.broadcast(spark.createDataFrame(head, plan.schema))
-    else:
-        totals = plan.agg(F.sum("_files").alias("files"), F.sum("_est_bytes").alias("bytes")).collect()[0]
-        total_files = int(totals["files"] or 1)
-        est_bytes = float(totals["bytes"] or 0.0)
-        side = plan
-    tasks = int(min(total_files, max(spark.sparkContext.defaultParallelism,
-                                     2 * math.ceil(est_bytes / target_bytes))))
-    renamed = side.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], "_files")
-    # The slot seed hashes each row together with the index of the input partition it is read
-    # from, before any join moves it: identical copies of a row then spread over their
-    # partition's slots instead of sharing one writer, and a retried task sees the same index
-    # and rows, so it gives every row the same slot again.
-    seeded = df.withColumn("_seed", F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]))
-    slotted = (seeded.join(renamed, [seeded[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols], "left")
-               .drop(*[f"_p_{c}" for c in partition_cols]))
-    slotted = slotted.withColumn("_slot", F.pmod(F.col("_seed"), F.coalesce(F.col("_files"), F.lit(1)).cast("long")))
-    out = (slotted.repartition(max(tasks, 1), *[F.col(c) for c in partition_cols], F.col("_slot"))
-           .drop("_files", "_slot", "_seed"))
-    (out.write.mode(mode)
-     .option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols)
-     .parquet(path))
+    stats = partition_file_stats(spark, path, schema, partition_cols)
+    wanted = F.ceil(F.col("bytes") / F.lit(target_bytes))
+    unfit = stats.filter((F.col("files") < wanted) | (F.col("files") > wanted + 1))
+    folder = work_dir(spark, "file-plan")
+    unfit.select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], wanted.alias("_files")).write.parquet(folder)
+    plan = spark.read.parquet(folder)
+    most = plan.agg(F.max("_files")).head()[0]
+    if most is None:
+        return
+    # Rows are dealt by their place in the file they are read from, so copies of a row spread too
+    # and a task that runs again deals them the same way.
+    rows = read_table(spark, path, schema).select("*", F.col("_metadata.row_index").alias("_row"))
+    dealt = rows.join(plan, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols])
+    # The files of a partition go to neighbouring tasks, never two to one task, which would join them.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
+    task = F.pmod(F.hash(*partition_cols).cast("long") + F.pmod("_row", "_files"), F.lit(tasks)).cast("int")
+    (dealt.repartitionById(tasks, task).select(*schema.names)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
 
 
 def partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS) -> None:

@@ -13,32 +13,30 @@ from strata.schema import API_PAGES_SCHEMA, FETCH_RUNS_SCHEMA, SILVER_SCHEMA
 from strata.sources import storage
 
 
-def test_sized_write_laws(spark, data_dir, scratch):
-    target = 8 * 1024
+@pytest.mark.parametrize("target", [6 * 1024, 10 * 1024])
+def test_sized_write_laws(spark, data_dir, scratch, target):
     clean = cleanse.silver_clean(brewery_records(spark, f"{data_dir}/sf0.01"))
     storage.sized_partitioned_write(clean, scratch, target_bytes=target)
     stats = storage.partition_file_stats(spark, scratch, SILVER_SCHEMA).collect()
     assert sum(r["row_count"] for r in stats) == clean.count()
+    assert any(r["bytes"] > target for r in stats)
     for r in stats:
         assert 1 <= r["files"] <= math.ceil(r["bytes"] / target) + 1
-    assert any(r["files"] > 1 for r in stats)  # the hot partition is split over several files
+        assert r["files"] > 1 or r["bytes"] <= target
 
 
-@pytest.mark.parametrize("plan_rows", [storage.BROADCAST_PLAN_ROWS, 1])
-def test_sized_write_spreads_copies_of_one_row(spark, scratch, monkeypatch, plan_rows):
-    # A plan above the broadcast limit is joined by shuffle; both joins must keep copies apart.
-    monkeypatch.setattr(storage, "BROADCAST_PLAN_ROWS", plan_rows)
-    # Made-up rows: one partition is 6,000 copies of a single row, the other a few distinct rows.
-    rows = [("aa", "same street", 1)] * 6000 + [("bb", f"street {i}", i) for i in range(50)]
+def test_sized_write_spreads_copies_of_one_row(spark, scratch):
+    # Made-up rows: one partition is mostly copies of a single row, the others have few rows or no key.
+    rows = ([("aa", "same street", 1)] * 6000 + [("aa", f"street {i * i}", i) for i in range(3000)]
+            + [("bb", f"street {i}", i) for i in range(50)] + [(None, "nowhere", 0)])
     df = spark.createDataFrame(rows, "country string, street string, n long").repartition(8)
-    storage.sized_partitioned_write(df, scratch, ["country"], target_bytes=4 * 1024, ratio=1.0)
-    back = spark.read.parquet(scratch)
-    assert back.count() == len(rows)
-    assert sorted(map(tuple, back.select("country", "street", "n").collect())) == sorted(rows)
-    files = {r["country"]: r["files"] for r in back.groupBy("country").agg(
-        F.countDistinct(F.col("_metadata.file_path")).alias("files")).collect()}
-    assert files["aa"] > 1  # the copies are written by several tasks into several files
-    assert files["bb"] == 1
+    storage.sized_partitioned_write(df, scratch, ["country"], target_bytes=4 * 1024)
+    back = storage.read_table(spark, scratch, df.schema)
+    assert back.select("country", "street", "n").exceptAll(df).isEmpty() and back.count() == len(rows)
+    files = back.groupBy("country", F.col("_metadata.file_path").alias("file")).agg(F.count_if(F.col("street") == "same street").alias("copies")).collect()
+    copies = [r["copies"] for r in files if r["country"] == "aa"]
+    assert len(copies) > 1 and max(copies) < 6000
+    assert sum(r["country"] == "bb" for r in files) == 1
 
 
 # Made-up fetch runs and responses for the incremental load cases.
