@@ -52,6 +52,8 @@ def _as_text(field: T.StructField) -> Column:
     c = F.col(field.name)
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    if isinstance(field.dataType, T.TimestampType):
+        c = F.unix_micros(c)  # local time repeats an hour when summer time ends
     return c.cast("string")
 
 
