@@ -122,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     Lines of at least LEAST_CHARS characters (without outer blanks) that are equal or have a
     similarity of SIMILARITY are one group, across and within documents; the line of the smallest
     id and number stays. A null text stays null with no lines. Ids are unique, but rows that repeat an id
-    with the same text count as one document; other columns are ignored.
+    with the same text count as one document, and a row without an id keeps all its lines. Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     dropped = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("number").alias("dropped"))
