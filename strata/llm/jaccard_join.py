@@ -9,10 +9,14 @@ around new pivots, until nothing is left.
 Unrelated texts are all at distance 1, which says nothing about where they belong. So a pivot is
 looked for only among texts that share a part: the hash range is cut into so many parts that two
 linked texts, which differ in few shingles, must agree on all shingles of at least one part.
+
+Most texts of a region only share a passage. Every text therefore has a sketch, the parities of its
+shingle counts in some cells: two texts differ in at least as many shingles as cells. Texts are read
+again only where the sketches leave a link possible, so no link is lost.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +35,8 @@ REGION_TEXTS = 10_000
 #: Texts that are compared with one copy of their pivot.
 STREAM_TEXTS = 1000
 BAND_GROWTH = 1.25
+#: Least and most 64-bit words of a sketch; between them it has two to four cells for each shingle.
+SKETCH_WORDS = (4, 1024)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -67,6 +73,28 @@ def similar(left: np.ndarray, right: np.ndarray, similarity: int) -> tuple[float
     return 1 - both / either, 100 * both >= similarity * either
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """The set's size, then a bit for each cell: whether an odd number of shingles falls into it."""
+    least, most = SKETCH_WORDS
+    cells = 64 * min(most, max(least, 1 << (len(found) // 32).bit_length()))
+    odd = np.bincount((found & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.concatenate([np.array([len(found)], np.uint64), np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)])
+
+
+def folded(cells: np.ndarray, words: int) -> np.ndarray:
+    """The cells of a sketch as they are in one of ``words`` words."""
+    return np.bitwise_xor.reduce(cells.reshape(-1, words))
+
+
+def possible(left: np.ndarray, right: np.ndarray, similarity: int) -> tuple[float, bool]:
+    """The least distance that two sets with these sketches can have, and whether they can be linked."""
+    words = min(len(left), len(right)) - 1
+    apart = int(np.bitwise_count(folded(left[1:], words) ^ folded(right[1:], words)).sum())
+    total = int(left[0]) + int(right[0])
+    apart = max(apart, abs(int(left[0]) - int(right[0])))
+    return 2 * apart / (total + apart), (100 + similarity) * apart <= (100 - similarity) * total
+
+
 def size_bands(similarity: int, largest: int) -> list[tuple[int, int, int]]:
     """(first size, parts, thin parts to leave out) of each band of set sizes."""
     bands, start = [], 1
@@ -106,16 +134,17 @@ def part_keys(found: np.ndarray, bands: list[tuple[int, int, int]], similarity:
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key): equal sets have equal keys; an empty set has none."""
+    """(doc_id, n_shingles, set_key, sketch): equal sets have equal keys; an empty set has none."""
 
-    @F.pandas_udf("n_shingles long, set_key string")
+    @F.pandas_udf("n_shingles long, set_key string, sketch binary")
     def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from hashlib import md5
 
         for batch in batches:
             sets = [shingles(text, size) for text in batch]
             yield pd.DataFrame({"n_shingles": [len(found) for found in sets],
-                                "set_key": [md5(found.tobytes()).hexdigest() if len(found) else None for found in sets]})
+                                "set_key": [md5(found.tobytes()).hexdigest() if len(found) else None for found in sets],
+                                "sketch": [sketch(found).tobytes() for found in sets]})
 
     return docs.select("doc_id", summary("text").alias("found")).select("doc_id", "found.*")
 
@@ -137,55 +166,93 @@ def first_regions(docs: DataFrame, size: int, similarity: int, largest: int) ->
     return shared.select(first.alias("pivot"), "doc_id").filter("pivot != doc_id").distinct()
 
 
-def compared(pairs: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
-    """``pairs`` (region, pivot, doc_id) with their ``distance`` and whether they are ``linked``.
+def beside_pivots(pairs: DataFrame, contents: DataFrame, load: Callable, judge: Callable) -> DataFrame:
+    """``pairs`` (region, pivot, doc_id) with ``distance`` and ``linked`` as ``judge`` finds them.
 
-    A region's texts are dealt into groups of bounded size that each get a copy of the pivot, and
-    a task reads them as a stream.
+    ``judge`` gets what ``load`` makes of the ``content`` of the pivot and of the text. A region's
+    texts are dealt into groups of bounded size that each get a copy of the pivot, and a task reads
+    them as a stream.
     """
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pivot = None
         for batch in batches:
             rows = []
-            for region, pivot_id, doc_id, text in zip(batch["region"], batch["pivot"], batch["doc_id"], batch["text"]):
-                found = shingles(text, size)
+            for region, pivot_id, doc_id, content in zip(batch["region"], batch["pivot"], batch["doc_id"], batch["content"]):
+                found = load(content)
                 if pivot_id == doc_id:
                     pivot = found
                 else:
-                    rows.append((region, pivot_id, doc_id, *similar(pivot, found, similarity)))
+                    rows.append((region, pivot_id, doc_id, *judge(pivot, found)))
             yield pd.DataFrame(rows, columns=["region", "pivot", "doc_id", "distance", "linked"])
 
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)))
     sizes = pairs.groupBy("region", "pivot").agg(F.greatest(F.lit(1), F.expr(f"count(*) div {STREAM_TEXTS}")).alias("parts"))
     dealt = pairs.join(sizes, ["region", "pivot"]).select("region", "pivot", "doc_id", F.pmod("part", "parts").alias("part"))
     pivots = dealt.select("region", "pivot", F.col("pivot").alias("doc_id"), "part").distinct()
-    rows = broadcast_if_small(written(dealt.unionByName(pivots), "region-texts")).join(docs.select("doc_id", "text"), "doc_id")
+    rows = broadcast_if_small(written(dealt.unionByName(pivots), "region-texts")).join(contents, "doc_id")
     rows = rows.withColumn("other", F.col("pivot") != F.col("doc_id")).repartition("region", "pivot", "part")
-    rows = rows.sortWithinPartitions("region", "pivot", "part", "other").select("region", "pivot", "doc_id", "text")
+    rows = rows.sortWithinPartitions("region", "pivot", "part", "other").select("region", "pivot", "doc_id", "content")
     return rows.mapInPandas(measure, "region long, pivot long, doc_id long, distance double, linked boolean")
 
 
+def compared(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, similarity: int) -> DataFrame:
+    """``pairs`` (region, pivot, doc_id) with their ``distance`` and whether they are ``linked``.
+
+    Where the sketches rule a link out, ``distance`` is the least that it can be.
+    """
+    rough = beside_pivots(pairs, sketches.withColumnRenamed("sketch", "content"), lambda content: np.frombuffer(content, np.uint64),
+                          lambda pivot, found: possible(pivot, found, similarity))
+    rough = written(rough, "region-sketches")
+    exact = beside_pivots(rough.filter("linked").select("region", "pivot", "doc_id"), docs.withColumnRenamed("text", "content"),
+                          lambda content: shingles(content, size), lambda pivot, found: similar(pivot, found, similarity))
+    return rough.filter("not linked").unionByName(exact)
+
+
+def with_partners(texts: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """The texts of one region whose sketches leave a link to a text with another label possible.
+
+    Of two such texts at least one is not linked to the region's pivot, as those have one label.
+    """
+    sketches = [np.frombuffer(content, np.uint64) for content in texts["sketch"]]
+    words = min(map(len, sketches)) - 1
+    cells = np.stack([folded(found[1:], words) for found in sketches])
+    sizes, label = np.array([found[0] for found in sketches], np.int64), texts["label"].to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    cells, sizes, label, linked = cells[order], sizes[order], label[order], texts["linked"].to_numpy(bool)[order]
+    # Linked sets have similar sizes, which are neighbours in this order.
+    first = np.searchsorted(sizes, -(-similarity * sizes // 100))
+    last = np.searchsorted(sizes, 100 * sizes // similarity, side="right")
+    wanted = np.zeros(len(sizes), bool)
+    for one in np.flatnonzero(~linked):
+        near = slice(first[one], last[one])
+        apart = np.bitwise_count(cells[near] ^ cells[one]).sum(axis=1, dtype=np.int64)
+        found = ((100 + similarity) * apart <= (100 - similarity) * (sizes[near] + sizes[one])) & (label[near] != label[one])
+        wanted[near] |= found
+        wanted[one] |= found.any()
+    return texts.iloc[np.sort(order[wanted])][["region", "doc_id", "linked", "label"]]
+
+
 def joined_region(texts: pd.DataFrame, size: int, similarity: int) -> pd.DataFrame:
     """Links (pivot, doc_id) among the texts of one region, around one pivot after another.
 
     An index from shingles to texts counts what a pivot shares with all others at once.
     """
     sets = [shingles(text, size) for text in texts["text"]]
-    ids, distance, label = texts["doc_id"].to_numpy(), texts["distance"].to_numpy(), texts["label"].to_numpy().copy()
+    ids, label = texts["doc_id"].to_numpy(), texts["label"].to_numpy().copy()
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
     holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
     ends = np.cumsum(np.bincount(shingle))
     starts, first = np.concatenate([[0], ends[:-1]]), np.cumsum(sizes) - sizes
-    radius, links = 1 - similarity / 100 + 1e-9, []
+    links = []
     for pivot in np.flatnonzero(~texts["linked"].to_numpy(bool)):
         own = shingle[first[pivot]:first[pivot] + sizes[pivot]]
         own = own[ends[own] - starts[own] > 1]
         if not len(own):
             continue
         shared = np.bincount(np.concatenate([holders[starts[i]:ends[i]] for i in own]), minlength=len(sets))
-        near = (100 * shared >= similarity * (sizes + sizes[pivot] - shared)) & (np.abs(distance - distance[pivot]) <= radius)
+        near = 100 * shared >= similarity * (sizes + sizes[pivot] - shared)
         for other in np.flatnonzero(near & (label != label[pivot])):
             if label[other] != label[pivot]:
                 links.append((ids[pivot], ids[other]))
@@ -210,29 +277,31 @@ def linked_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sets = written(shingle_sets(docs, shingle_words), "shingle-sets")
+    sketches = sets.filter("set_key is not null").select("doc_id", "sketch")
     first = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    sets = written(sets.join(first, "set_key", "left").withColumn("first_id", F.coalesce("first_id", "doc_id")), "shingle-firsts")
+    sets = written(sets.join(first, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "shingle-firsts")
     # From here on one text stands for all that have the same set.
     copies = written(sets.filter("doc_id != first_id").select("doc_id"), "shingle-copies")
     distinct = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
     largest = sets.agg(F.coalesce(F.max("n_shingles"), F.lit(1))).head()[0]
     regions = written(first_regions(distinct, shingle_words, similarity, largest), "regions")
-    found = written(compared(regions.withColumn("region", F.col("pivot")), docs, shingle_words, similarity), "region-distances")
+    found = written(compared(regions.withColumn("region", F.col("pivot")), docs, sketches, shingle_words, similarity), "region-distances")
     links = found.filter("linked").select("pivot", "doc_id")
     while True:
         labels = written(labelled(links), "region-labels")
         rest = unsettled(found, labels, similarity)
         sizes = rest.groupBy("region").agg(F.count(F.lit(1)).alias("texts"), F.min(F.when(~F.col("linked"), F.col("doc_id"))).alias("next"))
         rest = written(rest.join(sizes, "region"), "region-rest")
-        small = rest.filter(F.col("texts") <= REGION_TEXTS)
-        texts = broadcast_if_small(written(small.select("region", "doc_id", "distance", "linked", "label"), "region-small")).join(docs, "doc_id")
+        small = rest.filter(F.col("texts") <= REGION_TEXTS).select("region", "doc_id", "linked", "label").join(sketches, "doc_id")
+        small = small.groupBy("region").applyInPandas(lambda rows: with_partners(rows, similarity), "region long, doc_id long, linked boolean, label long")
+        texts = broadcast_if_small(written(small, "region-small")).join(docs, "doc_id")
         more = texts.groupBy("region").applyInPandas(lambda rows: joined_region(rows, shingle_words, similarity), "pivot long, doc_id long")
         links = written(links.unionByName(more), "region-links")
         large = rest.filter(F.col("texts") > REGION_TEXTS)
         if large.isEmpty():
             break
         pairs = large.filter("doc_id != next").select("region", F.col("next").alias("pivot"), "doc_id")
-        measured = written(compared(pairs, docs, shingle_words, similarity), "region-distances")
+        measured = written(compared(pairs, docs, sketches, shingle_words, similarity), "region-distances")
         links = written(links.unionByName(measured.filter("linked").select("pivot", "doc_id")), "region-links")
         # The new pivot is settled; what is left of the region keeps its distances to the first one.
         found = written(large.filter("doc_id != next").select("region", F.col("region").alias("pivot"), "doc_id", "distance", "linked"), "region-left")
