@@ -1,8 +1,8 @@
 """Removal of lines that repeat across the corpus, exactly or nearly, with built-in functions only.
 
-Every distinct line of some length gets a MinHash signature over its character shingles. Bands of
-the signature bring likely pairs together, their exact Jaccard similarity decides, and the linked
-lines form components of which only the first line stays.
+Equal lines of every length form a group. Every distinct line of some length also gets a MinHash
+signature over its character shingles. Bands of the signature bring likely pairs together, their
+exact Jaccard similarity decides, and the linked lines form components. Of each only the first line stays.
 
 A signature value is the minimum of ``hash XOR seed`` over the shingles, an ordinary aggregate
 that Spark compiles; no task ever holds more than single rows. In a bucket each line is paired
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.llm.common import broadcast_if_small, written
 from strata.operators.clusters import components
 
-#: Shorter lines always stay: they say too little to tell a copy from a coincidence.
+#: Shorter lines have only exact copies.
 LEAST_CHARS = 60
 SHINGLE_CHARS = 12
 SIMILARITY = 0.8
@@ -50,13 +50,13 @@ def shingle_set(line: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array(units(line)), lambda coded: F.transform(starts, lambda at: shingle(coded, at)))))
 
 
-def long_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, number, line, a, b, row) of the lines that are long enough to judge.
+def filled_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, number, line, a, b, row) of the lines that are not blank.
 
     ``a`` and ``b`` are hashes of the line, ``row`` is one of its place.
     """
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
-    lines = lines.select("doc_id", "number", F.trim("line").alias("line")).filter(F.length("line") >= LEAST_CHARS)
+    lines = lines.select("doc_id", "number", F.trim("line").alias("line")).filter("line != ''")
     return lines.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"), F.xxhash64("doc_id", "number").alias("row"))
 
 
@@ -105,11 +105,16 @@ def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, number): the lines to drop, all but the first of every group of similar lines."""
-    lines = long_lines(docs)
-    signed = written(signatures(lines), "line-signatures")
-    groups = signed.join(similar_lines(lines, signed), "text", "left").filter("repeated or label is not null")
-    groups = written(groups.select("a", "b", F.coalesce("label", "text").alias("label")), "line-groups")
+    """(doc_id, number): the lines to drop, all but the first of every group of equal or similar lines."""
+    lines = filled_lines(docs)
+    judged = lines.filter(F.length("line") >= LEAST_CHARS)
+    signed = written(signatures(judged), "line-signatures")
+    groups = signed.join(similar_lines(judged, signed), "text", "left").filter("repeated or label is not null")
+    short = lines.filter(F.length("line") < LEAST_CHARS).groupBy("a", "b").agg((F.min("row") != F.max("row")).alias("repeated")).filter("repeated")
+    # The numbers of longer lines are not negative.
+    groups = groups.select("a", "b", F.coalesce("label", "text").alias("label")).unionByName(
+        short.select("a", "b", (-1 - F.monotonically_increasing_id()).alias("label")))
+    groups = written(groups, "line-groups")
     members = lines.select("doc_id", "number", "a", "b").join(broadcast_if_small(groups), ["a", "b"])
     members = written(members.select("label", F.struct("doc_id", "number").alias("id")), "line-members")
     kept = written(members.groupBy("label").agg(F.min("id").alias("kept")), "line-kept")
@@ -119,9 +124,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, text, n_lines, n_dropped) for every row of ``docs``.
 
-    Lines of at least LEAST_CHARS characters (without outer blanks) that are equal or have a
-    similarity of SIMILARITY are one group, across and within documents; the line of the smallest
-    id and number stays. A null text stays null with no lines. Ids are unique, but rows that repeat an id
+    Lines that are equal without outer blanks are one group, across and within documents, and so are
+    lines of at least LEAST_CHARS characters with a similarity of SIMILARITY; the line of the smallest
+    id and number stays. Blank lines only separate others and always stay. A null text stays null with no lines. Ids are unique, but rows that repeat an id
     with the same text count as one document, and a row without an id keeps all its lines. Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))

@@ -145,7 +145,17 @@ def test_repeated_lines(spark):
     first, other = line(), line()
     texts = [(1, f"short\n{first}\n{other}"), (2, f"short\n{first}\nend"), (3, first[:100] + "#" + first[101:]), (4, line()), (5, None), (6, "")]
     found = {row["doc_id"]: (row["text"], row["n_dropped"]) for row in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
-    assert found == {1: (texts[0][1], 0), 2: ("short\nend", 1), 3: ("", 1), 4: (texts[3][1], 0), 5: (None, 0), 6: ("", 0)}
+    assert found == {1: (texts[0][1], 0), 2: ("end", 2), 3: ("", 1), 4: (texts[3][1], 0), 5: (None, 0), 6: ("", 0)}
+
+
+def dropped_lines(spark, lines):
+    """The numbers of the lines that go, each line being a document."""
+    found = line_dedup.drop_repeated_lines(documents(spark, list(enumerate(lines)))).collect()
+    return {row["doc_id"] for row in found if row["n_dropped"]}
+
+
+def test_equal_lines_of_every_length(spark):
+    assert dropped_lines(spark, ["a", "Read more", "", " a ", "b", "", "Read more", "Read more."]) == {3, 6}
 
 
 def accuracy(found, label):
