@@ -5,11 +5,13 @@ signature over its character shingles. Bands of the signature bring likely pairs
 exact Jaccard similarity decides, and the linked lines form components. Of each only the first line stays.
 
 A signature value is the minimum of ``hash XOR seed`` over the shingles, an ordinary aggregate
-that Spark compiles; no task ever holds more than single rows. In a bucket each line is paired
-with one line only, so a bucket of thousands of lines gives thousands of pairs.
+that Spark compiles. In a bucket each line is first paired with one line only, so thousands of near
+copies give thousands of pairs. Lines of a bucket that this leaves in different components are then
+paired with each other, unless bits of their signatures show that they are too far apart.
 """
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,16 @@ from pyspark.sql import functions as F
 from strata.llm.common import broadcast_if_small, written
 from strata.operators.clusters import components
 
-#: Shorter lines have only exact copies.
+#: Shorter lines have only exact copies: one other character makes them too different for SIMILARITY, or nearly so.
 LEAST_CHARS = 60
 SHINGLE_CHARS = 12
 SIMILARITY = 0.8
-#: With 6 bands of 2 values, 99.8 % of the pairs at the least similarity share a bucket.
-BANDS, BAND_VALUES = 6, 2
+#: With 12 bands of 4 values, 99.8 % of the pairs at the least similarity share a bucket.
+BANDS, BAND_VALUES = 12, 4
+#: Two bits of each value are kept. Pairs at the least similarity differ in 10 of the 96 on average, unrelated ones in 40.
+MOST_BITS_APART = 26
+#: Lines of a bucket that are paired with as many others under one join key.
+BLOCK_LINES = 1000
 SEEDS = [random.Random(number).getrandbits(63) for number in range(BANDS * BAND_VALUES)]
 WIDTH = 2 * SHINGLE_CHARS
 #: Shingles that are hashed in one row.
@@ -61,7 +67,10 @@ def filled_lines(docs: DataFrame) -> DataFrame:
 
 
 def signatures(lines: DataFrame) -> DataFrame:
-    """(text, a, b, row, repeated, v0, v1, ...): each distinct line with a number, one place and its signature."""
+    """(text, a, b, row, repeated, low, high, bands): each distinct line with a number, one place and its signature.
+
+    ``low`` and ``high`` hold the last two bits of every signature value, ``bands`` a hash for each band.
+    """
     coded = lines.select("a", "b", "row", units(F.col("line")).alias("coded"))
     starts = F.sequence(F.lit(1), last_start(F.col("coded")), F.lit(2 * AT_ONCE))
     rows = coded.select("a", "b", "row", "coded", last_start(F.col("coded")).alias("last"), F.explode_outer(starts).alias("at"))
@@ -70,16 +79,52 @@ def signatures(lines: DataFrame) -> DataFrame:
     rows = rows.select("a", "b", "row", *[shingle(F.col("coded"), F.least(F.col("at") + 2 * step, "last")).alias(name) for step, name in enumerate(hashes)])
     least = [F.min(F.least(*[F.col(name).bitwiseXOR(F.lit(seed)) for name in hashes])).alias(f"v{number}") for number, seed in enumerate(SEEDS)]
     found = rows.groupBy("a", "b").agg(F.min("row").alias("row"), (F.min("row") != F.max("row")).alias("repeated"), *least)
-    return found.withColumn("text", F.monotonically_increasing_id())
+    bits = [reduce(Column.bitwiseOR, [F.shiftleft(F.shiftright(f"v{number}", place).bitwiseAND(F.lit(1)), number) for number in range(len(SEEDS))])
+            for place in range(2)]
+    bands = [F.xxhash64(F.lit(band), *[f"v{band * BAND_VALUES + step}" for step in range(BAND_VALUES)]) for band in range(BANDS)]
+    return found.select(F.monotonically_increasing_id().alias("text"), "a", "b", "row", "repeated",
+                        bits[0].alias("low"), bits[1].alias("high"), F.array(*bands).alias("bands"))
 
 
-def likely_pairs(signed: DataFrame) -> DataFrame:
-    """(left, right): each distinct line with the first one of every bucket that it shares."""
-    bands = [F.xxhash64(F.lit(band), *[f"v{band * BAND_VALUES + step}" for step in range(BAND_VALUES)]) for band in range(BANDS)]
-    buckets = signed.select("text", F.explode(F.array(*bands)).alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("text").alias("left"), F.max("text").alias("last")).filter("left != last")
-    shared = broadcast_if_small(written(shared.select("bucket", "left"), "line-buckets"))
-    return buckets.join(shared, "bucket").filter("left != text").select("left", F.col("text").alias("right")).distinct()
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """(bucket, text, low, high, first, lines): the lines of buckets with several, with the first one and their count."""
+    buckets = signed.select("text", "low", "high", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("text").alias("first"), F.count(F.lit(1)).alias("lines")).filter("lines > 1")
+    return buckets.join(broadcast_if_small(written(shared, "line-buckets"), WANTED_ROWS), "bucket")
+
+
+def side(lines: DataFrame, name: str) -> DataFrame:
+    return lines.select("bucket", *[F.col(column).alias(f"{name}_{column}") for column in lines.columns if column != "bucket"])
+
+
+def near_pairs(pairs: DataFrame) -> DataFrame:
+    """(left, right): the distinct ``pairs`` whose signatures leave the least similarity possible."""
+    apart = F.bit_count(F.col("left_low").bitwiseXOR(F.col("right_low"))) + F.bit_count(F.col("left_high").bitwiseXOR(F.col("right_high")))
+    return pairs.filter(apart <= MOST_BITS_APART).select(F.col("left_text").alias("left"), F.col("right_text").alias("right")).distinct()
+
+
+def first_pairs(buckets: DataFrame) -> DataFrame:
+    """(left, right): each line with the first one of every bucket that it shares."""
+    lines = buckets.select("bucket", "text", "low", "high", "first")
+    firsts = side(lines.filter("text = first").drop("first"), "left")
+    return near_pairs(firsts.join(side(lines.filter("text != first").drop("first"), "right"), "bucket"))
+
+
+def further_pairs(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """(left, right): the other pairs of every bucket, where the two lines have no common label yet.
+
+    The lines of a large bucket are dealt into blocks, and each pair of blocks has a join key of its own.
+    """
+    lines = buckets.filter("lines > 2 and text != first").join(labels, "text", "left")
+    blocks = F.expr(f"(lines - 1) div {BLOCK_LINES} + 1")
+    lines = lines.select("bucket", "text", "low", "high", F.coalesce("label", "text").alias("label"),
+                         blocks.alias("blocks"), F.pmod(F.xxhash64("text"), blocks).alias("block"))
+    rest = ["text", "low", "high", "label"]
+    left = side(lines.select("bucket", *rest, "block", F.explode(F.expr("sequence(block, blocks - 1)")).alias("other")), "left")
+    right = side(lines.select("bucket", *rest, "block", F.explode(F.expr("sequence(0L, block)")).alias("other")), "right")
+    pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("left_block") == F.col("right_other")) & (F.col("left_other") == F.col("right_block"))
+                      & (F.col("left_label") != F.col("right_label")) & ((F.col("left_block") != F.col("right_block")) | (F.col("left_text") < F.col("right_text"))))
+    return near_pairs(pairs)
 
 
 def compared(pairs: DataFrame) -> DataFrame:
@@ -92,16 +137,28 @@ def compared(pairs: DataFrame) -> DataFrame:
     return sizes.select("left", "right", (F.col("both") / (F.col("total") - F.col("both"))).alias("similarity"))
 
 
-def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """(text, label): the distinct lines that are similar to others, labelled by component."""
-    pairs = written(likely_pairs(signed), "line-pairs")
+def linked_pairs(pairs: DataFrame, lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """(left, right): those of ``pairs`` that are similar."""
+    pairs = written(pairs, "line-pairs")
     wanted = pairs.select(F.explode(F.array("left", "right")).alias("text")).distinct()
     wanted = written(signed.select("text", "a", "b", "row").join(wanted, "text"), "line-wanted")
     texts = written(lines.join(broadcast_if_small(wanted, WANTED_ROWS), ["a", "b", "row"]).select("text", "line"), "line-texts")
     pairs = (pairs.join(texts.select(F.col("text").alias("left"), F.col("line").alias("left_line")), "left")
              .join(texts.select(F.col("text").alias("right"), F.col("line").alias("right_line")), "right"))
-    linked = written(compared(pairs), "line-similarities").filter(F.col("similarity") >= SIMILARITY)
-    return components(linked.select(F.explode(F.array("left", "right")).alias("id"), F.col("left").alias("key")).distinct()).withColumnRenamed("id", "text")
+    return written(compared(pairs).filter(F.col("similarity") >= SIMILARITY).select("left", "right"), "line-links")
+
+
+def labelled(links: DataFrame) -> DataFrame:
+    """(text, label) of the linked lines, labelled by component."""
+    return components(links.select(F.explode(F.array("left", "right")).alias("id"), F.col("left").alias("key")).distinct()).withColumnRenamed("id", "text")
+
+
+def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """(text, label): the distinct lines that are similar to others, labelled by component."""
+    buckets = written(shared_buckets(signed), "line-shared")
+    links = linked_pairs(first_pairs(buckets), lines, signed)
+    more = linked_pairs(further_pairs(buckets, labelled(links)), lines, signed)
+    return labelled(links.unionByName(more))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

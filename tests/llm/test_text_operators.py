@@ -158,6 +158,17 @@ def test_equal_lines_of_every_length(spark):
     assert dropped_lines(spark, ["a", "Read more", "", " a ", "b", "", "Read more", "Read more."]) == {3, 6}
 
 
+@pytest.mark.parametrize("block_lines", [line_dedup.BLOCK_LINES, 7])
+def test_near_copies_among_lines_of_one_template(spark, monkeypatch, block_lines):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
+    draw = random.Random(13)
+    some = lambda count: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+    template = some(160)
+    lines = [template + some(40) for _ in range(150)]
+    copies = [line[:-3] + "###" for line in lines]
+    assert dropped_lines(spark, lines + copies) == set(range(150, 300))
+
+
 def accuracy(found, label):
     return sum((row["score"] >= 0.5) == label(row["doc_id"]) for row in found) / len(found)
 
