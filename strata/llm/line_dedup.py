@@ -21,7 +21,7 @@ from strata.operators.clusters import components
 
 #: Shorter lines have only exact copies: one other character makes them too different for SIMILARITY, or nearly so.
 LEAST_CHARS = 60
-SHINGLE_CHARS = 12
+SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 #: With 12 bands of 4 values, 99.8 % of the pairs at the least similarity share a bucket.
 BANDS, BAND_VALUES = 12, 4

@@ -158,6 +158,13 @@ def test_equal_lines_of_every_length(spark):
     assert dropped_lines(spark, ["a", "Read more", "", " a ", "b", "", "Read more", "Read more."]) == {3, 6}
 
 
+def test_near_copies_of_short_lines(spark):
+    draw = random.Random(11)
+    lines = ["".join(draw.choices("abcdefghij", k=length)) for length in range(60, 121, 4)]
+    copies = [line[:len(line) // 2] + "#" + line[len(line) // 2 + 1:] for line in lines]
+    assert dropped_lines(spark, lines + copies) == set(range(len(lines), 2 * len(lines)))
+
+
 @pytest.mark.parametrize("block_lines", [line_dedup.BLOCK_LINES, 7])
 def test_near_copies_among_lines_of_one_template(spark, monkeypatch, block_lines):
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
