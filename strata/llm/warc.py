@@ -22,7 +22,10 @@ START = b"WARC/1."
 #: Bytes of a file that one task searches, and that it reads at once.
 RANGE_BYTES = 16 << 20
 READ_BYTES = 4 << 20
-LONGEST_HEADER = 1 << 20
+#: Bytes read beyond the range for a header that ends there; twice as many each time that is not enough.
+AHEAD_BYTES = 1 << 20
+HEADER_END = b"\r\n\r\n"
+CONTENT_LENGTH = re.compile(rb"(?i)\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)")
 #: Payloads below this size are always stored whole.
 LEAST_REVISIT = 1000
 
@@ -70,13 +73,6 @@ def opened(path: str):
     return system.open_input_file(name)
 
 
-def header_of(data: bytes, at: int) -> tuple[int, int, bytes] | None:
-    """(start of the block, start of the next record, header) if a record can start at ``at``."""
-    end = data.find(b"\r\n\r\n", at, at + LONGEST_HEADER)
-    length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*(?=\r\n)", data[at:end + 2]) if end >= 0 else None
-    return (end + 4, end + 4 + int(length[1]) + 4, data[at:end]) if length else None
-
-
 def candidates(files: DataFrame) -> DataFrame:
     """(path, at, next): every place in ``files`` (path, length) where a record may start."""
 
@@ -87,14 +83,21 @@ def candidates(files: DataFrame) -> DataFrame:
                 with opened(path) as file:
                     file.seek(start)
                     data = file.read(RANGE_BYTES + len(START) - 1)
-                    at, whole = data.find(START), len(data) < RANGE_BYTES + len(START) - 1
-                    while at >= 0:
-                        if not whole and data.find(b"\r\n\r\n", at) < 0:
-                            data, whole = data + file.read(LONGEST_HEADER), True
-                        if at >= RANGE_BYTES:
-                            break
-                        if header := header_of(data, at):
-                            found.append((path, start + at, start + header[1]))
+                    at, end, length, ahead = data.find(START), -1, None, AHEAD_BYTES
+                    while 0 <= at < RANGE_BYTES:
+                        # Starts before the same header end share what was found for the first of them.
+                        if end < at:
+                            end = data.find(HEADER_END, at)
+                            while end < 0 and (more := file.read(ahead)):
+                                known, data, ahead = len(data), data + more, 2 * ahead
+                                end = data.find(HEADER_END, max(at, known - len(HEADER_END) + 1))
+                            if end < 0:
+                                break
+                            length = CONTENT_LENGTH.search(data, at, end + 2)
+                        elif length and length.start() < at:
+                            length = CONTENT_LENGTH.search(data, at, end + 2)
+                        if length:
+                            found.append((path, start + at, start + end + int(length[1]) + 2 * len(HEADER_END)))
                         at = data.find(START, at + 1)
                 yield pd.DataFrame(found, columns=["path", "at", "next"])
 
@@ -177,10 +180,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def parsed(record: bytes) -> tuple:
     """The fields of RECORD from record_type on."""
-    block, _, header = header_of(record, 0)
+    header, _, block = record[:-len(HEADER_END)].partition(HEADER_END)
     fields = {name.strip().lower(): value.strip() for name, _, value in
               (line.partition(":") for line in header.decode("utf-8", "replace").split(LINE)[1:])}
-    http, _, payload = record[block:-4].partition(b"\r\n\r\n")
+    http, _, payload = block.partition(HEADER_END)
     revisit = fields.get("warc-type") == "revisit"
     stored = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)", http)
     return (fields.get("warc-type"), fields.get("warc-record-id"), fields.get("warc-target-uri"),

@@ -73,6 +73,14 @@ def test_archives_with_records_inside_payloads(spark):
     assert len(found) == len(html)
 
 
+def test_archive_of_a_page_with_a_very_long_url(spark):
+    urls = ["http://a/" + "b" * (3 << 20), "http://c/"]
+    folder = work_dir(spark, "test-archives")
+    pages = spark.createDataFrame([(number, url, "x") for number, url in enumerate(urls)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), folder)
+    assert {row["url"] for row in warc.read_archives(spark, folder).select("url").collect()} == set(urls)
+
+
 def test_pieces_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
