@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import written
 
 TRAINING_ROWS = 20_000
-#: Telling words and word beginnings: how many at most, and in how many toxic training texts at least.
-WORDS, LEAST_TEXTS = 200, 4
+#: Toxic training texts that a telling word or word beginning is found in at least.
+LEAST_TEXTS = 4
 #: Lengths of word beginnings, which catch inflected and compound forms.
 STEMS = (4, 5, 6, 7)
 SENTENCE, WORD = re.compile(r"[^.!?\n]+"), re.compile(r"[^\W\d_]+")
@@ -59,7 +59,7 @@ class SentenceModel:
 
 
 def telling_words(training: DataFrame) -> list[str]:
-    """Words and beginnings found mostly in texts with label 1, most significant first."""
+    """All words and beginnings found mostly in texts with label 1, most significant first."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     totals = training.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).head()
     share = totals["toxic"] / max(1, totals["n"])
@@ -70,7 +70,7 @@ def telling_words(training: DataFrame) -> list[str]:
               .groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")))
     surplus = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
     kept = counts.filter(F.col("toxic") >= LEAST_TEXTS).withColumn("surplus", surplus).filter("surplus > 4 and 2 * toxic >= n")
-    return [row["word"] for row in kept.orderBy(F.desc("surplus"), "word").limit(WORDS).collect()]
+    return [row["word"] for row in kept.orderBy(F.desc("surplus"), "word").collect()]
 
 
 def fit(training: DataFrame) -> SentenceModel:

@@ -202,3 +202,11 @@ def test_classifiers_learn_from_other_rows(spark):
     assert len(found) == 401 and accuracy([row for row in found if 300 <= row["doc_id"] < 900], spoilt) > 0.95
     nothing = quality.score_quality(loud, known.limit(0)).collect()
     assert {row["score"] for row in nothing} == {0.5}
+
+
+def test_every_telling_word_is_kept(spark):
+    draw = random.Random(15)
+    words = ["".join(draw.choices("abcdefghijklm", k=8)) for _ in range(60)]
+    toxic = [(" ".join(words[(number + step) % 60] for step in range(6)), 1) for number in range(60)]
+    training = spark.createDataFrame(toxic + [(f"plain text {number}", 0) for number in range(540)], "text string, label int")
+    assert set(words) <= set(toxicity.telling_words(training))
