@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.common import broadcast_if_small, written
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 #: Texts of a region that one task joins; larger regions are split around a new pivot first.
 REGION_TEXTS = 10_000
+#: So many shared parts (two numbers each) are broadcast to find their texts; more are joined by shuffle.
+PIVOT_ROWS = 1_000_000
 #: Texts that are compared with one copy of their pivot.
 STREAM_TEXTS = 1000
 BAND_GROWTH = 1.25
@@ -161,9 +163,11 @@ def first_regions(docs: DataFrame, size: int, similarity: int, largest: int) ->
                 ids = np.repeat(some["doc_id"].to_numpy(zero_copy_only=False), [len(row) for row in found])
                 yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids, pa.int64())], names=["key", "doc_id"])
 
-    shared = docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long")
-    first = F.min("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
-    return shared.select(first.alias("pivot"), "doc_id").filter("pivot != doc_id").distinct()
+    parts = written(docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long"), "part-keys")
+    # A part that many texts share is one row here, and no task gets all of its texts.
+    shared = parts.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot != last")
+    shared = broadcast_if_small(written(shared.select("key", "pivot"), "part-pivots"), PIVOT_ROWS)
+    return parts.join(shared, "key").filter("pivot != doc_id").select("pivot", "doc_id").distinct()
 
 
 def beside_pivots(pairs: DataFrame, contents: DataFrame, load: Callable, judge: Callable) -> DataFrame:

@@ -147,6 +147,13 @@ def test_similar_texts(spark, monkeypatch, region_texts):
     assert {row["doc_id"]: tuple(row)[1:] for row in found} == jaccard_groups(texts, 4, 85)
 
 
+def test_texts_of_a_shared_part_are_not_gathered(spark):
+    texts = documents(spark, [(number, "a b c d e f g h " * 9 + str(number)) for number in range(20)])
+    regions = jaccard_join.first_regions(texts, 4, 85, 100)
+    assert "Window" not in regions._jdf.queryExecution().toString()
+    assert {tuple(row) for row in regions.collect()} == {(0, number) for number in range(1, 20)}
+
+
 def test_repeated_lines(spark):
     draw = random.Random(7)
     line = lambda: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(40))
