@@ -7,6 +7,8 @@ from strata.functions import text
 from strata.operators import cleanse
 from strata.plans.inputs import brewery_records
 
+ADDRESS_LINES = ["address_1", "address_2", "address_3"]
+
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record through the ordered cleansing rules (one projection, no shuffle)."""
@@ -40,19 +42,19 @@ def clean_place(spark: SparkSession, folder: str) -> DataFrame:
 def clean_address(spark: SparkSession, folder: str) -> DataFrame:
     """The three raw address lines with only address characters kept."""
     r = brewery_records(spark, folder)
-    return r.select("id", *[text.clean_address(c).alias(c) for c in cleanse.ADDRESS_LINES])
+    return r.select("id", *[text.clean_address(c).alias(c) for c in ADDRESS_LINES])
 
 
 def collapse_spaces(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of space separators in the raw address lines collapsed to one space."""
     r = brewery_records(spark, folder)
-    return r.select("id", *[text.collapse_spaces(c).alias(c) for c in cleanse.ADDRESS_LINES])
+    return r.select("id", *[text.collapse_spaces(c).alias(c) for c in ADDRESS_LINES])
 
 
 def trim_fields(spark: SparkSession, folder: str) -> DataFrame:
     """City, address lines, country and state with U+0020 trimmed from both ends."""
     r = brewery_records(spark, folder)
-    cols = ["city", *cleanse.ADDRESS_LINES, "country", "state"]
+    cols = ["city", *ADDRESS_LINES, "country", "state"]
     return r.select("id", *[text.trim_spaces(c).alias(c) for c in cols])
 
 
