@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, pieces, quality, sharding, toxicity, url_filter, warc
+from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, manifest, pieces, quality, sharding, toxicity, url_filter, warc
 from strata.llm.common import ascii_lower
 from strata.session import work_dir
 
@@ -96,3 +96,15 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that repeat, exactly or nearly, elsewhere in the corpus."""
     return line_dedup.drop_repeated_lines(table(spark, folder, "documents"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the corpus manifest, checked after changing the case of a third of the texts."""
+    documents = table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    tampered = F.when(altered, manifest.leaf_hash([*[F.col(name) for name in columns], ascii_lower(F.col("text"))]))
+    proofs = manifest.membership_proofs(documents, [*columns, "text"], carry=[tampered.alias("tampered")])
+    folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("path"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
