@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, manifest, pieces, quality, sharding, toxicity, url_filter, warc
+from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, manifest, pieces, quality, sharding, simhash, toxicity, url_filter, warc
 from strata.llm.common import ascii_lower
 from strata.session import work_dir
 
@@ -108,3 +108,9 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("path"))
     return proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
                          folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and the group of documents whose fingerprints are at most two bits apart."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, distance=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
