@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, manifest, pieces, quality, sharding, simhash, toxicity, url_filter, warc
+from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, line_dedup, manifest, phrases, pieces, quality, sharding, simhash, toxicity, url_filter, warc
 from strata.llm.common import ascii_lower
 from strata.session import work_dir
 
@@ -114,3 +114,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the group of documents whose fingerprints are at most two bits apart."""
     found = simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, distance=2)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of two to four words in each language."""
+    return phrases.collocations(table(spark, folder, "documents"), threshold=30, longest=4, covered_share=80, top=2000)
