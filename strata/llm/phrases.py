@@ -10,6 +10,7 @@ bytes that phrases are hashed into. Its size is the same for any corpus. Where t
 slot, a longer phrase may be counted needlessly; no count changes, since phrases are counted as text.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -110,11 +111,13 @@ def count_chunk(langs: pa.Array, data: np.ndarray, begins: np.ndarray, step: int
              pa.array(np.bincount(group))], ["lang", "phrase", "words", "slot", "start", "n"])
 
 
-def scan(step: int, shards: int, longest: int, reached) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def scan(step: int, shards: int, longest: int, packed: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the phrases of each batch that are due; ``packed`` is the compressed table of slots."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.frombuffer(zlib.decompress(packed), np.uint8)
         for batch in batches:
             for chunk in chunks(batch):
-                yield from count_chunk(*chunk, step, shards, longest, reached.value)
+                yield from count_chunk(*chunk, step, shards, longest, reached)
     return run
 
 
@@ -153,16 +156,14 @@ def frequent_phrases(docs: DataFrame, threshold: int, longest: int, text_column:
     key, reached = ["lang", "phrase", "words"], np.full(SLOTS, NOT_YET, np.uint8)
     finished, rest, totals, step, newest = [], None, None, 0, 0
     while step < newest + shards:
-        table = spark.sparkContext.broadcast(reached)
         due = corpus.filter(F.col("shard") == step % shards).select("lang", "text")
-        found = due.mapInArrow(scan(step, shards, longest, table), COUNTS_SCHEMA).withColumn("reached", F.lit(None).cast("int"))
+        found = due.mapInArrow(scan(step, shards, longest, zlib.compress(reached, 1)), COUNTS_SCHEMA).withColumn("reached", F.lit(None).cast("int"))
         if rest is not None:
             found = found.unionByName(rest)
         counts = found.groupBy(*key).agg(F.min("slot").alias("slot"), F.min("start").alias("start"), F.sum("n").alias("n"),
                                          F.min("reached").alias("reached"))
         often = F.col("n") >= threshold
         counts = written(counts.withColumn("reached", F.coalesce("reached", F.when(often, F.lit(step + 1)))), "phrase-counts")
-        table.unpersist()
         step += 1
         if step == shards:
             totals = counts.filter("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
