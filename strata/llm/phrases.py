@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import ascii_lower, written
 from strata.session import work_dir
 
-SHARDS = 4
+#: Counts that are still open move once more with every scan, so few shards are cheapest.
+SHARDS = 2
 SLOTS = 1 << 24
 NOT_YET = 255
 #: Bytes of text whose phrases a task counts at a time; a longer text is counted at once.

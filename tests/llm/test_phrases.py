@@ -58,7 +58,7 @@ def test_shared_slots_and_shards_change_nothing(spark, monkeypatch):
     count = lambda **how: {tuple(r) for r in phrases.frequent_phrases(docs, 5, 3, **how)[0].collect()}
     usual = count()
     monkeypatch.setattr(phrases, "SLOTS", 1 << 15)
-    assert usual and count(shards=2) == usual
+    assert usual and count(shards=5) == usual
 
 
 def test_empty_table(spark):
