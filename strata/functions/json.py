@@ -10,8 +10,8 @@ A page body is one JSON array of raw records. Two readings are provided:
   non-object element gives an all-null record at its position.
 
 Typing follows the JSON reader: keys match case-sensitively, unknown keys are ignored, a number
-or boolean in a text field becomes its JSON text, and a quoted or non-numeric value in a double
-field becomes null while the rest of the record survives.
+or boolean in a text field becomes its JSON text exactly as written, and a quoted or non-numeric
+value in a double field becomes null while the rest of the record survives.
 """
 
 from pyspark.sql import Column
@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from strata.schema import RAW_SCHEMA
 
+#: Reader options: ``NaN`` and ``Infinity`` are no JSON numbers, neither bare nor quoted.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+
 LINE_BREAK = r"\r\n|\r|\n"
 
 
@@ -43,9 +46,37 @@ def parses_as_json(text: Column) -> Column:
     return known & F.coalesce(is_one_value(text), F.lit(False))
 
 
+def exact_numbers(text: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
+    """``text`` with the numbers in text fields put in quotes, so that parsing keeps them as written.
+
+    Without quotes the JSON functions would read 1.50 as 1.5. A quote within a JSON string is
+    always escaped, so a quoted field name before a colon is a key and never part of a value.
+    """
+    names = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.StringType))
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({number})(?=\s*[,}}])', '$1"$2"')
+
+
+def typed_record(text: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
+    """The record that one JSON object holds."""
+    return F.from_json(exact_numbers(text, schema), schema, STRICT_NUMBERS)
+
+
 def typed_array(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
     """``array<record>`` when every element is an object or null; null otherwise."""
-    return F.from_json(body, T.ArrayType(schema))
+    return F.from_json(exact_numbers(body, schema), T.ArrayType(schema), STRICT_NUMBERS)
+
+
+def elements(body: Column) -> Column:
+    """One ``struct<is_object, text>`` per array element.
+
+    The text alone doesn't tell an object from a string that holds one, so the element's own type
+    decides. Where an object repeats a key, types can't be read and the text has to do.
+    """
+    texts = F.from_json(body, T.ArrayType(T.StringType()))
+    values = F.from_json(body, T.ArrayType(T.VariantType()))
+    is_object = lambda text, value: F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.json_object_keys(text).isNotNull())
+    return F.transform(texts, lambda text, i: F.struct(is_object(text, F.get(values, i)).alias("is_object"), text.alias("text")))
 
 
 def all_objects(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
@@ -68,10 +99,10 @@ def line_records(line: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
 def page_elements(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
     """One ``struct<is_object, r>`` per array element: ``r`` typed, all-null for a null or non-object."""
     typed = typed_array(body, schema)
-    texts = F.from_json(body, T.ArrayType(T.StringType()))
-    per_element = F.transform(texts, lambda t: F.struct(
-        F.json_object_keys(t).isNotNull().alias("is_object"),
-        F.coalesce(F.from_json(t, schema), _null_record(schema)).alias("r")))
+    null = _null_record(schema)
+    per_element = F.transform(elements(exact_numbers(body, schema)), lambda e: F.struct(
+        e["is_object"].alias("is_object"),
+        F.when(e["is_object"], F.coalesce(F.from_json(e["text"], schema, STRICT_NUMBERS), null)).otherwise(null).alias("r")))
     filled = F.transform(typed, lambda r: F.struct(
         r.isNotNull().alias("is_object"), F.coalesce(r, _null_record(schema)).alias("r")))
     return F.coalesce(filled, per_element)

@@ -25,25 +25,22 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_id"])
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Per (run_id, page): the response that arrived last (ties: larger fetch_id).
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """One narrow row per logged response: its body is parsed once and only its array length kept."""
+    sized = responses.select("fetch_id", "run_id", "page", "status", "fetched_at", "elapsed_ms",
+                             fj.array_size(F.col("body")).alias("n_elements"))
+    return distinct_responses(sized)
 
-    Only small columns take part (the body's array length is computed per response first), so
-    page bodies are not moved by this aggregation.
-    """
+
+def latest_responses(judged: DataFrame) -> DataFrame:
+    """Per (run_id, page): the judged response that arrived last (ties: larger fetch_id)."""
     order = ["fetched_at", "fetch_id"]
     payload = ["status", "n_elements", "elapsed_ms"]
-    sized = responses.withColumn("n_elements", fj.array_size(F.col("body")))
-    pick = F.max(F.struct(*[F.col(c) for c in [*order, *payload]])).alias("_r")
-    return (sized.groupBy("run_id", "page").agg(pick)
+    pick = F.max(F.struct(*order, *payload)).alias("_r")
+    return (judged.groupBy("run_id", "page").agg(pick)
             .select("run_id", "page", *[F.col(f"_r.{c}").alias(c) for c in [*order, *payload]]))
 
 
-def response_bodies(responses: DataFrame) -> DataFrame:
-    """Body per fetch_id (copies logged twice share a fetch_id and a body)."""
-    return distinct_responses(responses.select("fetch_id", "body"))
-
-
 def response_kind(status: F.Column, body: F.Column | None = None, n: F.Column | None = None) -> F.Column:
     """'timeout', 'http_status', 'not_array', 'end' (200 with an empty array) or 'ok'.
 
@@ -65,7 +62,7 @@ def requested_pages(runs: DataFrame) -> DataFrame:
 
 def walk_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Every asked page with its latest response and kind ('missing' when there is none)."""
-    latest = latest_responses(responses)
+    latest = latest_responses(judged_responses(responses))
     pages = requested_pages(runs).join(latest, ["run_id", "page"], "left")
     kind = F.when(F.col("fetch_id").isNull(), "missing").otherwise(
         response_kind(F.col("status"), n=F.col("n_elements")))
@@ -108,15 +105,15 @@ def run_outcomes(runs: DataFrame, walked: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(walked: DataFrame, outcomes: DataFrame, bodies: DataFrame) -> DataFrame:
+def kept_pages(walked: DataFrame, outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     """Pages kept by runs that did not fail: every page before the end page, bodies as received.
 
-    ``bodies`` maps fetch_id to body; they are joined on only for the kept pages.
+    Only the kept responses' bodies are looked up, and copies logged twice are dropped after that.
     """
     ok_runs = outcomes.filter(F.col("outcome") != "failed").select("run_id", "source_id", "per_page", "end_page",
                                                                    "started_at")
     kept = walked.join(ok_runs, "run_id").filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
-    return (kept.join(bodies, "fetch_id")
+    return (distinct_responses(kept.join(responses.select("fetch_id", "body"), "fetch_id"))
             .select("run_id", "source_id", "per_page", "started_at", "page",
                     F.col("n_elements").cast("int").alias("n_elements"), "body"))
 
@@ -125,7 +122,7 @@ def fetch(runs: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept pages of successful runs, per-run outcomes) for the runs and their responses."""
     walked = walk_pages(runs, responses)
     outcomes = run_outcomes(runs, walked)
-    return kept_pages(walked, outcomes, response_bodies(responses)), outcomes
+    return kept_pages(walked, outcomes, responses), outcomes
 
 
 def failed_runs(outcomes: DataFrame) -> DataFrame:
@@ -159,23 +156,25 @@ def successful_run_order(outcomes: DataFrame) -> DataFrame:
 
 
 def validate_responses(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """A verdict for every distinct logged response (the quarantine decision for bad ones)."""
-    resp = distinct_responses(responses)
-    with_run = resp.join(runs.select("run_id", "first_page", "last_page"), "run_id", "left")
-    in_range = (F.col("page") >= F.col("first_page")) & (F.col("page") <= F.col("last_page"))
-    kind = response_kind(F.col("status"), F.col("body"))
-    ends = (with_run.filter(in_range & (kind == "end"))
+    """A verdict for every distinct logged response (the quarantine decision for bad ones).
+
+    As in the walk, only a page's latest response decides whether the data ends there.
+    """
+    judged = judged_responses(responses)
+    ranges = runs.select("run_id", "first_page", "last_page")
+    in_range = F.coalesce(F.col("page").between(F.col("first_page"), F.col("last_page")), F.lit(False))
+    ends = (latest_responses(judged).join(ranges, "run_id")
+            .filter(in_range & (F.col("status") == 200) & (F.col("n_elements") == 0))
             .groupBy("run_id").agg(F.min("page").alias("end_page")))
-    v = with_run.join(ends, "run_id", "left")
-    verdict = (F.when(~F.coalesce(in_range, F.lit(False)), "outside_range")
-               .when(F.col("end_page").isNotNull() & (F.col("page") > F.col("end_page")), "after_end")
+    v = judged.join(ranges, "run_id", "left").join(ends, "run_id", "left")
+    verdict = (F.when(~in_range, "outside_range")
+               .when(F.col("page") > F.col("end_page"), "after_end")
                .when(F.col("status").isNull(), "timeout")
                .when((F.col("status") < 200) | (F.col("status") > 299), "http_error")
-               .when(fj.array_size(F.col("body")).isNull(), "not_array")
+               .when(F.col("n_elements").isNull(), "not_array")
                .when(F.col("page") == F.col("end_page"), "end")
                .otherwise("ok"))
-    return v.select("fetch_id", "run_id", "page", verdict.alias("verdict"),
-                    fj.array_size(F.col("body")).cast("int").alias("n_elements"))
+    return v.select("fetch_id", "run_id", "page", verdict.alias("verdict"), F.col("n_elements").cast("int").alias("n_elements"))
 
 
 def latency_by_source(runs: DataFrame, responses: DataFrame, accuracy: int = 10_000) -> DataFrame:

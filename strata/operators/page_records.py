@@ -52,10 +52,9 @@ def schema_drift(runs: DataFrame, responses: DataFrame) -> DataFrame:
     with_source = ok.join(runs.select("run_id", "source_id"), "run_id")
     elements = (with_source.select(
         "source_id", "fetch_id",
-        F.posexplode_outer(F.from_json(F.col("body"), "array<string>")).alias("pos", "e"))
-        .filter(F.col("pos").isNotNull()))
-    records = (elements.withColumn("keys", F.array_distinct(F.json_object_keys("e")))
-               .filter(F.col("keys").isNotNull()))
+        F.explode_outer(fj.elements(F.col("body"))).alias("e"))
+        .filter(F.col("e.is_object")).withColumn("e", F.col("e.text")))
+    records = elements.withColumn("keys", F.array_distinct(F.json_object_keys("e")))
     raw = F.array(*[F.lit(c) for c in RAW_FIELDS])
     # One parse per record: every raw field as a variant, whose type name tells its JSON type
     # ('VOID' for a JSON null, SQL null for an absent key).

@@ -127,7 +127,9 @@ WITH resp AS (SELECT DISTINCT ON (fetch_id) p.*, r.first_page, r.last_page,
     CASE WHEN json_valid(p.body) THEN CASE WHEN json_type(p.body) = 'ARRAY' THEN json_array_length(p.body) END END
       AS n
   FROM api_pages p LEFT JOIN fetch_runs r USING (run_id)),
-ends AS (SELECT run_id, min(page) AS end_page FROM resp
+latest AS (SELECT * FROM resp QUALIFY row_number() OVER (PARTITION BY run_id, page
+           ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+ends AS (SELECT run_id, min(page) AS end_page FROM latest
   WHERE page BETWEEN first_page AND last_page AND status = 200 AND n = 0 GROUP BY run_id)
 SELECT fetch_id, run_id, page,
   CASE WHEN NOT coalesce(page BETWEEN first_page AND last_page, false) THEN 'outside_range'

@@ -90,7 +90,7 @@ def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
     Permissive mode: a bad line becomes one all-null row. Files are listed recursively so the
     folder names add no partition columns.
     """
-    return (spark.read.schema(RAW_SCHEMA).option("mode", "PERMISSIVE")
+    return (spark.read.schema(RAW_SCHEMA).option("mode", "PERMISSIVE").options(**fj.STRICT_NUMBERS)
             .option("recursiveFileLookup", True).json(bronze_root))
 
 
