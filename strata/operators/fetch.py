@@ -60,9 +60,9 @@ def requested_pages(runs: DataFrame) -> DataFrame:
     return asks.select("run_id", F.explode(F.sequence("first_page", "last_page")).alias("page"))
 
 
-def walk_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every asked page with its latest response and kind ('missing' when there is none)."""
-    latest = latest_responses(judged_responses(responses))
+def walk_pages(runs: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every asked page with its latest judged response and kind ('missing' when there is none)."""
+    latest = latest_responses(judged)
     pages = requested_pages(runs).join(latest, ["run_id", "page"], "left")
     kind = F.when(F.col("fetch_id").isNull(), "missing").otherwise(
         response_kind(F.col("status"), n=F.col("n_elements")))
@@ -120,7 +120,7 @@ def kept_pages(walked: DataFrame, outcomes: DataFrame, responses: DataFrame) ->
 
 def fetch(runs: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept pages of successful runs, per-run outcomes) for the runs and their responses."""
-    walked = walk_pages(runs, responses)
+    walked = walk_pages(runs, judged_responses(responses))
     outcomes = run_outcomes(runs, walked)
     return kept_pages(walked, outcomes, responses), outcomes
 

@@ -10,13 +10,15 @@ from strata.sources import bronze
 
 def snapshot_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Kept pages of each source's snapshot run (its newest successful run)."""
-    kept, outcomes = fetch.fetch(runs, responses)
-    return kept.join(fetch.snapshot_runs(outcomes), ["source_id", "run_id"])
+    walked = fetch.walk_pages(runs, fetch.judged_responses(responses))
+    outcomes = fetch.run_outcomes(runs, walked)
+    newest = outcomes.join(fetch.snapshot_runs(outcomes).select("run_id"), "run_id", "left_semi")
+    return fetch.kept_pages(walked, newest, responses)
 
 
-def land_snapshots(runs: DataFrame, responses: DataFrame, bronze_root: str) -> DataFrame:
+def land_snapshots(runs: DataFrame, responses: DataFrame, bronze_root: str, landing: str | None = None) -> DataFrame:
     """Land every source's newest successful fetch under ``bronze_root``; one row per landed file."""
-    return bronze.land_pages(snapshot_pages(runs, responses), bronze_root)
+    return bronze.land_pages(snapshot_pages(runs, responses), bronze_root, landing)
 
 
 def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from strata.operators import cleanse, daily_counts, nearest, places, salvage
 from strata.plans.inputs import brewery_records, landed_files
 from strata.schema import PARTITION_COLUMNS, SILVER_SCHEMA, silver_schema
 from strata.session import work_dir
-from strata.sources import storage
+from strata.sources import parts, storage
 
 REBUILT_SCHEMA = T.StructType([T.StructField("folder", T.StringType()), *silver_schema([T.StructField("path", T.StringType())]).fields])
 
@@ -66,3 +66,24 @@ def place_spelling_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Republish silver with one spelling per country and state, and list the places."""
     silver = cleanse.silver_clean(brewery_records(spark, folder)).select(*SILVER_SCHEMA.fieldNames())
     return republish_places(silver, work_dir(spark, "respelled"), "repair")
+
+
+def compact_silver(silver: DataFrame, root: str, target_bytes: int) -> DataFrame:
+    """Store cleaned rows as one append a day would, compact them, and compare each partition's files."""
+    spark, schema = silver.sparkSession, silver.schema
+    parts.append(silver, root, "days", batch=F.col("snapshot_date").cast("string"))
+    before = parts.partition_sizes(parts.listed_parts(spark, root)).withColumnRenamed("files", "files_before")
+    before_path = work_dir(spark, "files-before")
+    before.write.parquet(before_path)
+    before = spark.read.schema(before.schema).parquet(before_path)
+    parts.compact(spark, root, "compacted", schema, target_bytes)
+    after = parts.partition_sizes(parts.listed_parts(spark, root))
+    same = [before[c].eqNullSafe(after[c]) for c in PARTITION_COLUMNS]
+    return before.join(after, same).select(before["country"], before["state"], after["row_count"], "files_before",
+                                           after["files"].alias("files_after"), after["bytes"].alias("bytes_after"))
+
+
+def silver_compaction(spark: SparkSession, folder: str, target_bytes: int = storage.DEFAULT_TARGET_BYTES) -> DataFrame:
+    """Compact a silver table that daily appends left in many small files."""
+    silver = cleanse.silver_clean(brewery_records(spark, folder)).select(*SILVER_SCHEMA.fieldNames())
+    return compact_silver(silver, work_dir(spark, "appended"), target_bytes)

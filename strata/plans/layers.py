@@ -3,8 +3,8 @@
 Each stage reads what the previous one stored. Silver and gold are published as versions (see
 :mod:`strata.sources.storage`): a version becomes visible only when its commit record is
 written, so readers always see a complete table, and the three marts, written under one gold
-version, switch together. Bronze is replaced per source at job commit by dynamic partition
-overwrite. A refresh is identified by a ``run_key``; every stage records its completion under
+version, switch together. Bronze lists its current files in a version of its own, so all its
+sources switch together too. A refresh is identified by a ``run_key``; every stage records its completion under
 that key, so a stopped refresh started again with the same arguments skips finished stages and
 redoes the unfinished one into the same version folder, which replaces any partial output.
 """
@@ -124,7 +124,7 @@ def refresh(spark: SparkSession, runs: DataFrame, responses: DataFrame, paths: L
     is called with each finished stage's name (a hook for progress reporting).
     """
     if not _stage_done(spark, paths, run_key, "bronze"):
-        bronze_jobs.land_snapshots(runs, responses, paths.bronze)
+        bronze_jobs.land_snapshots(runs, responses, paths.bronze, run_key)
         _mark_done(spark, paths, run_key, "bronze")
     if after_stage:
         after_stage("bronze")

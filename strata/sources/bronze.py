@@ -1,21 +1,21 @@
 """Bronze: raw JSON page files.
 
-Landing writes each kept page as one file holding its JSON array on a single line, under one
-folder per source. The write uses dynamic partition overwrite on ``source_id``: Spark stages the
-new files and, when the job commits, replaces exactly the folders of the sources being landed,
-so a source's folder holds only its newest snapshot, other sources are left alone, and a stopped
-job leaves the previous snapshot in place. ``maxRecordsPerFile=1`` with one row per page gives one
-file per page while the pages of a large source are still written by many tasks.
+A landing writes each page as one file holding its JSON array on a single line, under
+``pages/landing=L/source_id=S``; the path also names the run and the page. Which files are current
+is listed in a small table that is published as a version: it takes the landed sources' files from
+the new landing and those of all other sources from the previous version. Its commit switches all
+landed sources at once. A landing that stops before leaves every source's old snapshot in place.
 """
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions import json as fj
 from strata.schema import RAW_SCHEMA
-from strata.session import ensure_checkpoint_dir
+from strata.sources import storage
 
 
 class NotAnArrayError(ValueError):
@@ -24,74 +24,79 @@ class NotAnArrayError(ValueError):
 
 _NOT_ARRAY = "strata: page body is not a JSON array"
 
+_PATH_FIELDS = [T.StructField("source_id", T.LongType()), T.StructField("run_id", T.LongType()),
+                T.StructField("per_page", T.IntegerType()), T.StructField("page", T.IntegerType())]
+_PATH = [f.name for f in _PATH_FIELDS]
+SNAPSHOT_SCHEMA = T.StructType([*_PATH_FIELDS, T.StructField("n_records", T.IntegerType()),
+                                T.StructField("location", T.StringType()), T.StructField("landing", T.StringType())])
+
 
-def land_pages(pages: DataFrame, bronze_root: str) -> DataFrame:
+def land_pages(pages: DataFrame, bronze_root: str, landing: str | None = None, emptied: DataFrame | None = None) -> DataFrame:
     """Land ``pages`` (source_id, run_id, page, per_page, body); return one row per landed file.
 
-    The result has source_id, run_id, page, per_page, n_records and location (the file path).
-    A body that is not a JSON array fails the write job before it commits, so no source's
-    snapshot is replaced. The page lines are kept (memory, then disk) only while landing, so
-    the pages are computed once; the small result is checkpointed before they are released.
+    The result has source_id, run_id, page, per_page, n_records and location (the file path). The
+    landed sources' old snapshots are replaced, and those of the sources in ``emptied`` go. A body
+    that is not a JSON array fails the landing, and no snapshot changes. A ``landing`` that was
+    completed before is not repeated.
     """
     spark = pages.sparkSession
-    ensure_checkpoint_dir(spark)
-    value = F.when(fj.array_size(F.col("body")).isNull(), F.raise_error(F.lit(_NOT_ARRAY))) \
-        .otherwise(fj.single_line(F.col("body")))
-    lines = pages.select("source_id", "run_id", "page", "per_page", value.alias("value")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    landing = landing or uuid.uuid4().hex
+
+    def write(version: str) -> None:
+        folder = f"{bronze_root}/pages/landing={landing}"
+        line = F.when(fj.array_size(F.col("body")).isNull(), F.raise_error(F.lit(_NOT_ARRAY))).otherwise(fj.single_line(F.col("body")))
         try:
-            # Writers are chosen by source, body hash and input partition, so a source with most
-            # of the pages, or many identical bodies, is still written by several tasks.
-            (lines.select("source_id", "value")
-             .repartition(F.col("source_id"), F.xxhash64(F.spark_partition_id(), "value"))
-             .write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .option("maxRecordsPerFile", 1)
-             .partitionBy("source_id")
-             .text(bronze_root))
+            pages.select(*_PATH, line.alias("value")).write.mode("overwrite").partitionBy(*_PATH).text(folder)
         except Exception as err:
             if _NOT_ARRAY in str(err):
                 raise NotAnArrayError("a page body is not a JSON array; nothing was landed") from None
             raise
-        keys = lines.select("source_id", "run_id", "page", "per_page", F.xxhash64("value").alias("_h"),
-                            F.length("value").alias("_len"))
-        files = (read_page_files(spark, bronze_root)
-                 .join(lines.select("source_id").distinct(), "source_id")
-                 .select("source_id", "location", fj.array_size(F.col("value")).cast("int").alias("n_records"),
-                         F.xxhash64("value").alias("_h"), F.length("value").alias("_len")))
-        return match_files(keys, files).checkpoint()
-    finally:
-        lines.unpersist()
+        landed = _page_files(spark, [folder], folder).select(
+            *_PATH, fj.array_size(F.col("value")).cast("int").alias("n_records"), "location", F.lit(landing).alias("landing"))
+        replaced = landed.select("source_id").distinct()
+        if emptied is not None:
+            replaced = replaced.union(emptied.select("source_id"))
+        others = current_files(spark, bronze_root).join(replaced, "source_id", "left_anti")
+        others.select(*SNAPSHOT_SCHEMA.names).unionByName(landed).write.mode("overwrite").parquet(version)
 
+    version = storage.publish(spark, f"{bronze_root}/snapshots", landing, write)
+    return (storage.read_table(spark, version, SNAPSHOT_SCHEMA).filter(F.col("landing") == landing)
+            .select("source_id", "run_id", "page", "per_page", "n_records", "location"))
 
-def read_page_files(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Every landed page file: source_id, its single line (``value``) and its path (``location``)."""
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("source_id", T.LongType())])
-    files = spark.read.schema(schema).option("wholetext", True).text(bronze_root)
-    return files.select("source_id", F.regexp_replace("value", "[\\r\\n]+$", "").alias("value"),
-                        F.col("_metadata.file_path").alias("location"))
 
+def current_files(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """The files of every source's current snapshot."""
+    return storage.read_current(spark, f"{bronze_root}/snapshots", SNAPSHOT_SCHEMA)
 
-def match_files(keys: DataFrame, files: DataFrame) -> DataFrame:
-    """Pair landed pages with the files holding them by content hash and length.
 
-    Pages with identical bodies pair up with their files in page order.
-    """
-    key = ["source_id", "_h", "_len"]
-    left = keys.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("page")))
-    right = files.withColumn("_k", F.row_number().over(Window.partitionBy(*key).orderBy("location")))
-    return left.join(right, [*key, "_k"]).select("source_id", "run_id", "page", "per_page", "n_records", "location")
+def _snapshot_folders(spark: SparkSession, bronze_root: str) -> list[str]:
+    """One folder for each source."""
+    return [f"{bronze_root}/pages/landing={r['landing']}/source_id={r['source_id']}"
+            for r in current_files(spark, bronze_root).select("landing", "source_id").distinct().collect()]
+
+
+def _page_files(spark: SparkSession, folders: list[str], base: str) -> DataFrame:
+    schema = T.StructType([T.StructField("value", T.StringType()), *_PATH_FIELDS])
+    files = spark.read.schema(schema).option("wholetext", True).option("basePath", base).text(folders)
+    return files.select(*_PATH, F.regexp_replace("value", "[\\r\\n]+$", "").alias("value"), F.col("_metadata.file_path").alias("location"))
+
+
+def read_page_files(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Every current page file: what its path names, its single line (``value``) and its path (``location``)."""
+    return _page_files(spark, _snapshot_folders(spark, bronze_root), f"{bronze_root}/pages")
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Bronze records with the fixed raw schema, read by Spark's line-based JSON reader.
+    """Records of the current snapshots with the fixed raw schema, read by Spark's line-based JSON reader.
 
     Permissive mode: a bad line becomes one all-null row. Files are listed recursively so the
     folder names add no partition columns.
     """
+    folders = _snapshot_folders(spark, bronze_root)
+    if not folders:
+        return spark.createDataFrame([], RAW_SCHEMA)
     return (spark.read.schema(RAW_SCHEMA).option("mode", "PERMISSIVE").options(**fj.STRICT_NUMBERS)
-            .option("recursiveFileLookup", True).json(bronze_root))
+            .option("recursiveFileLookup", True).json(folders))
 
 
 def scan_contents(files: DataFrame, content: str = "content", keep: tuple[str, ...] = ("path",)) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A published table lives under ``root``: each version is written to ``root/_versions/<version>``
 and becomes current only when a commit record is written to ``root/_commits/<version>``. Readers
-resolve the newest commit, so a reader sees either the previous complete version or the new one,
-several tables committed under one version switch together, and a stopped write leaves at most
-an uncommitted folder that no reader sees. Rewriting a version with the same name overwrites its
-folder, which makes a restart with the same arguments redo only that version.
+resolve the newest commit (commits are numbered), so a reader sees either the previous complete
+version or the new one, several tables committed under one version switch together, and a stopped
+write leaves at most an uncommitted folder that no reader sees. Writing such a version again
+overwrites its folder, so a restart with the same arguments redoes only that version. A committed
+version is never written again.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +23,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("note", T.StringType()),
+    T.StructField("number", T.LongType()),
 ])
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -36,10 +38,12 @@ def commit(spark: SparkSession, root: str, version: str, note: str | None = None
 
     ``note`` is kept with the commit record (for example, what the version contains).
     """
+    head = current_commit(spark, root)
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     record = spark.range(1).select(F.lit(version).alias("version"),
                                    F.lit(now).cast("timestamp").alias("committed_at"),
-                                   F.lit(note).cast("string").alias("note"))
+                                   F.lit(note).cast("string").alias("note"),
+                                   F.lit(1 + (head["number"] or 0) if head else 1).cast("long").alias("number"))
     record.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/{version}")
 
 
@@ -56,7 +60,7 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
 def current_commit(spark: SparkSession, root: str):
     """The newest commit record (version, committed_at, note), or None."""
     row = (committed_versions(spark, root)
-           .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
+           .orderBy(F.desc("number"), F.desc("committed_at"), F.desc("version")).limit(1).collect())
     return row[0] if row else None
 
 
@@ -77,10 +81,14 @@ def current_path(spark: SparkSession, root: str) -> str | None:
 
 def publish(spark: SparkSession, root: str, version: str, write: Callable[[str], None],
             note: str | None = None) -> str:
-    """Write one version with ``write(folder)`` and commit it; returns the version folder."""
+    """Write one version with ``write(folder)`` and commit it; returns the version folder.
+
+    A version that is committed already, such as a replayed batch's, is left as it is.
+    """
     folder = version_path(root, version)
-    write(folder)
-    commit(spark, root, version, note)
+    if not is_committed(spark, root, version):
+        write(folder)
+        commit(spark, root, version, note)
     return folder
 
 
@@ -134,13 +142,22 @@ def resize_files(spark: SparkSession, path: str, schema: T.StructType, partition
     # Rows are dealt by their place in the file they are read from, so copies of a row spread too
     # and a task that runs again deals them the same way.
     rows = read_table(spark, path, schema).select("*", F.col("_metadata.row_index").alias("_row"))
+    (deal_to_files(rows, plan, most, partition_cols).select(*schema.names)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
+def deal_to_files(rows: DataFrame, plan: DataFrame, most: int, partition_cols: Sequence[str]) -> DataFrame:
+    """The rows of the partitions in ``plan``, in one task for each file that their partition gets.
+
+    ``plan`` has the partition values as ``_p_<column>`` and the number of ``_files``, at most
+    ``most``. Rows go to files by their number ``_row``.
+    """
     dealt = rows.join(plan, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_cols])
     # The files of a partition go to neighbouring tasks, never two to one task, which would join them.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), most)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), most)
     task = F.pmod(F.hash(*partition_cols).cast("long") + F.pmod("_row", "_files"), F.lit(tasks)).cast("int")
-    (dealt.repartitionById(tasks, task).select(*schema.names)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    return dealt.repartitionById(tasks, task)
 
 
 def partitioned_write(df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS) -> None:
