@@ -51,7 +51,7 @@ def land_pages(pages: DataFrame, bronze_root: str, landing: str | None = None, e
             if _NOT_ARRAY in str(err):
                 raise NotAnArrayError("a page body is not a JSON array; nothing was landed") from None
             raise
-        landed = _page_files(spark, [folder], folder).select(
+        landed = _page_files(spark, [folder]).select(
             *_PATH, fj.array_size(F.col("value")).cast("int").alias("n_records"), "location", F.lit(landing).alias("landing"))
         replaced = landed.select("source_id").distinct()
         if emptied is not None:
@@ -75,15 +75,16 @@ def _snapshot_folders(spark: SparkSession, bronze_root: str) -> list[str]:
             for r in current_files(spark, bronze_root).select("landing", "source_id").distinct().collect()]
 
 
-def _page_files(spark: SparkSession, folders: list[str], base: str) -> DataFrame:
-    schema = T.StructType([T.StructField("value", T.StringType()), *_PATH_FIELDS])
-    files = spark.read.schema(schema).option("wholetext", True).option("basePath", base).text(folders)
-    return files.select(*_PATH, F.regexp_replace("value", "[\\r\\n]+$", "").alias("value"), F.col("_metadata.file_path").alias("location"))
+def _page_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    files = (spark.read.schema("value string").option("wholetext", True).option("recursiveFileLookup", True).text(folders)
+             .select("value", F.col("_metadata.file_path").alias("location")))
+    named = [F.regexp_extract("location", f"/{f.name}=(-?[0-9]+)/", 1).cast(f.dataType).alias(f.name) for f in _PATH_FIELDS]
+    return files.select(*named, F.regexp_replace("value", "[\\r\\n]+$", "").alias("value"), "location")
 
 
 def read_page_files(spark: SparkSession, bronze_root: str) -> DataFrame:
     """Every current page file: what its path names, its single line (``value``) and its path (``location``)."""
-    return _page_files(spark, _snapshot_folders(spark, bronze_root), f"{bronze_root}/pages")
+    return _page_files(spark, _snapshot_folders(spark, bronze_root))
 
 
 def read_bronze(spark: SparkSession, bronze_root: str) -> DataFrame:

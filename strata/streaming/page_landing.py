@@ -1,158 +1,80 @@
-"""Land API pages as responses arrive, switching a source to a new snapshot when a run completes.
-
-Responses are grouped by run in Spark's state store (``applyInPandasWithState``): each run's
-state holds its latest response per page until the run is decided, that is until every page
-before its first end or error page has arrived, or every page through ``last_page`` has. A
-decided run emits its kept pages (none if it failed) and keeps only a small "decided" marker, so
-state stays bounded by the runs still in flight and no batch re-reads earlier input.
-
-Each micro-batch of decided pages then replaces a source's bronze snapshot with its newest
-decided run, unless the source already holds a run that started later. Landing replaces a
-source's whole folder at job commit, so a snapshot never mixes pages of two runs, and landing
-the same run again (a batch re-run after a restart) changes nothing. A run still waiting on a
-page that never arrives would fail on that page anyway, so it never lands.
-"""
+"""Land API pages as responses arrive, always showing the snapshot that the responses so far call for.
+
+Each micro-batch is staged: the responses as they are, by run, and a narrow index of what each one
+means for its run. Then the runs of the sources it touches are judged again from the index, by the
+rules of the batch job, so a later response can complete a run, spoil it or replace one of its
+pages. A run that still misses a page before its end isn't complete. Where the newest complete run
+of a source is another one than before, or has new responses, its pages are landed again; a source
+without any loses its snapshot. All sources of a batch switch by one commit.
 
-import json
-from collections.abc import Iterator
+A batch that runs again after a restart stages the same files and finds its landing done or redoes
+it, so batch boundaries and restarts don't show in the result.
+"""
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from strata.operators import fetch
 from strata.plans.inputs import fetch_runs
 from strata.schema import API_PAGES_SCHEMA
 from strata.session import work_dir
-from strata.sources import bronze, storage
-
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("source_id", T.LongType()), T.StructField("run_id", T.LongType()),
-    T.StructField("started_at", T.TimestampType()), T.StructField("page", T.IntegerType()),
-    T.StructField("per_page", T.IntegerType()), T.StructField("n_records", T.IntegerType()),
-    T.StructField("location", T.StringType()),
-])
-
-DECIDED_SCHEMA = T.StructType([
-    T.StructField("source_id", T.LongType()), T.StructField("run_id", T.LongType()),
-    T.StructField("started_at", T.TimestampType()), T.StructField("page", T.IntegerType()),
-    T.StructField("per_page", T.IntegerType()), T.StructField("body", T.StringType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("pages", T.StringType()), T.StructField("decided", T.BooleanType())])
-
-
-def _array_length(body: str | None) -> int | None:
-    """Elements of a body that is one JSON array and no more, else None."""
-    if body is None:
-        return None
-    try:
-        value = json.loads(body)
-    except ValueError:
-        return None
-    return len(value) if isinstance(value, list) else None
-
-
-def decide_run(first: int, last: int, pages: dict) -> tuple[bool, list[int]]:
-    """(decided, kept pages) for one run from its latest response per page.
-
-    ``pages`` maps page number to [fetched_at, fetch_id, status, body]. Kept pages are empty
-    when the run failed.
-    """
-    kept = []
-    for page in range(first, last + 1):
-        resp = pages.get(str(page))
-        if resp is None:
-            return False, []
-        status, body = resp[2], resp[3]
-        n = _array_length(body)
-        if status is None or not 200 <= status <= 299 or n is None:
-            return True, []
-        if status == 200 and n == 0:
-            return True, kept
-        kept.append(page)
-    return True, kept
-
-
-def _hold_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        pages_json, decided = state.get
-    else:
-        pages_json, decided = "{}", False
-    rows = pd.concat(list(batches), ignore_index=True)
-    if decided:
+from strata.sources import bronze
+
+INDEX_SCHEMA = T.StructType([API_PAGES_SCHEMA[name] for name in ("fetch_id", "run_id", "page", "status", "fetched_at", "elapsed_ms")]
+                            + [T.StructField("n_elements", T.IntegerType())])
+
+
+def _stage(batch: DataFrame, root: str, version: str) -> DataFrame:
+    """Store the batch's responses and their index; returns the runs they belong to."""
+    spark = batch.sparkSession
+    log = f"{root}/responses/batch={version}"
+    batch.write.mode("overwrite").partitionBy("run_id").parquet(log)
+    staged = spark.read.schema(API_PAGES_SCHEMA).parquet(log)
+    index = f"{root}/index/batch={version}"
+    fetch.judged_responses(staged).select(*INDEX_SCHEMA.names).write.mode("overwrite").parquet(index)
+    return spark.read.schema(INDEX_SCHEMA).parquet(index).select("run_id").distinct()
+
+
+def land_batch(batch: DataFrame, runs: DataFrame, root: str, version: str) -> None:
+    """Stage a batch of responses and bring the snapshots of the sources it touches up to date."""
+    spark = batch.sparkSession
+    touched = _stage(batch, root, version)
+    sources = runs.join(touched, "run_id", "left_semi").select("source_id").distinct()
+    concerned = runs.join(sources, "source_id", "left_semi")
+    index = spark.read.schema(INDEX_SCHEMA).parquet(f"{root}/index").join(concerned.select("run_id"), "run_id", "left_semi")
+    walked = fetch.walk_pages(concerned, fetch.distinct_responses(index))
+    outcomes = fetch.run_outcomes(concerned, walked)
+    newest = fetch.snapshot_runs(outcomes).withColumnRenamed("run_id", "newest")
+    landed = bronze.current_files(spark, f"{root}/bronze").select("source_id", F.col("run_id").alias("landed")).distinct()
+    fresh = touched.select(F.col("run_id").alias("newest"), F.lit(True).alias("fresh"))
+    # One row for each source that the batch touches.
+    changes = (sources.join(newest, "source_id", "left").join(landed, "source_id", "left").join(fresh, "newest", "left")
+               .filter(~F.col("newest").eqNullSafe(F.col("landed")) | F.col("fresh")).select("source_id", "newest").collect())
+    if not changes:
         return
-    pages = json.loads(pages_json)
-    for r in rows.itertuples(index=False):
-        resp = [int(pd.Timestamp(r.fetched_at).value), int(r.fetch_id),
-                None if pd.isna(r.status) else int(r.status), None if r.body is None else str(r.body)]
-        held = pages.get(str(int(r.page)))
-        if held is None or resp[:2] > held[:2]:
-            pages[str(int(r.page))] = resp
-    run = rows.iloc[0]
-    done, kept = decide_run(int(run.first_page), int(run.last_page), pages)
-    if not done:
-        state.update((json.dumps(pages), False))
-        return
-    state.update(("{}", True))
-    if kept:
-        yield pd.DataFrame({
-            "source_id": [int(run.source_id)] * len(kept), "run_id": [int(key[0])] * len(kept),
-            "started_at": [run.started_at] * len(kept), "page": kept,
-            "per_page": [int(run.per_page)] * len(kept), "body": [pages[str(p)][3] for p in kept],
-        })
-
-
-def decided_pages(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Streaming kept pages of each run, emitted once the run is decided."""
-    with_run = responses.join(
-        runs.select("run_id", "source_id", "first_page", "last_page", F.col("per_page").alias("run_per_page"),
-                    "started_at"), "run_id")
-    return (with_run.select("run_id", "source_id", "first_page", "last_page", "started_at", "page", "fetch_id",
-                            "fetched_at", "status", "body", F.col("run_per_page").alias("per_page"))
-            .filter(F.col("page").between(F.col("first_page"), F.col("last_page")))
-            .groupBy("run_id")
-            .applyInPandasWithState(_hold_pages, DECIDED_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-def _land_batch(pages: DataFrame, root: str, version: str) -> None:
-    """Land each source's newest decided run of this batch if it is newer than the landed one."""
-    spark = pages.sparkSession
-    runs = pages.groupBy("source_id").agg(F.max(F.struct("started_at", "run_id")).alias("_n")).select(
-        "source_id", F.col("_n.started_at").alias("started_at"), F.col("_n.run_id").alias("run_id"))
-    manifest = storage.read_current(spark, f"{root}/manifest", MANIFEST_SCHEMA)
-    held = manifest.groupBy("source_id").agg(F.max(F.struct("started_at", "run_id")).alias("_h"))
-    wins = (runs.join(held, "source_id", "left")
-            .filter(F.col("_h").isNull() | (F.struct("started_at", "run_id") > F.col("_h")))
-            .select("source_id", "run_id"))
-    chosen = pages.join(wins, ["source_id", "run_id"])
-    if chosen.limit(1).count() == 0:
-        return
-    landed = bronze.land_pages(chosen, f"{root}/bronze").join(
-        chosen.select("run_id", "started_at").distinct(), "run_id")
-    replaced = landed.select("source_id").distinct()
-    new_manifest = (manifest.join(replaced, "source_id", "left_anti")
-                    .unionByName(landed.select(*MANIFEST_SCHEMA.fieldNames())))
-    storage.publish(spark, f"{root}/manifest", version,
-                    lambda out: new_manifest.write.mode("overwrite").parquet(out))
+    due = [r["newest"] for r in changes if r["newest"] is not None]
+    emptied = spark.createDataFrame([(r["source_id"],) for r in changes if r["newest"] is None], "source_id long")
+    responses = spark.read.schema(API_PAGES_SCHEMA).parquet(f"{root}/responses").filter(F.col("run_id").isin(due))
+    pages = fetch.kept_pages(walked, outcomes.filter(F.col("run_id").isin(due)), responses)
+    bronze.land_pages(pages, f"{root}/bronze", version, emptied)
 
 
 def start_page_landing(responses: DataFrame, runs: DataFrame, root: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start landing a stream of API responses (``runs`` is the static table of fetch runs)."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        _land_batch(batch, root, f"{batch_id:012d}")
+        land_batch(batch, runs, root, f"{batch_id:012d}")
 
-    writer = (decided_pages(responses, runs).writeStream
-              .option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(land))
+    writer = responses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def landed_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return storage.read_current(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    """The files of every source's current snapshot."""
+    return bronze.current_files(spark, f"{root}/bronze").drop("landing")
 
 
 def streaming_page_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,4 +86,3 @@ def streaming_page_landing(spark: SparkSession, folder: str) -> DataFrame:
               .parquet(folder))
     start_page_landing(stream, runs, root, f"{root}/checkpoint").awaitTermination()
     return landed_manifest(spark, root).select("source_id", "run_id", "page", "per_page", "n_records", "location")
-

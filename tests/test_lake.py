@@ -132,6 +132,21 @@ def test_gold_reads_silver_once(spark, data_dir):
     assert final.count("Exchange hashpartitioning") == 1
 
 
+def test_a_stopped_landing_keeps_every_snapshot(spark, scratch):
+    """A landing that fails half-way changes nothing; a landing without pages is an empty one."""
+    from strata.sources import bronze
+    schema = "source_id long, run_id long, page int, per_page int, body string"
+    ids = lambda: sorted(r["id"] for r in bronze.read_bronze(spark, scratch).collect())
+    assert bronze.land_pages(spark.createDataFrame([], schema), scratch).collect() == [] and ids() == []
+    bronze.land_pages(spark.createDataFrame([(1, 1, 1, 9, '[{"id":"a"}]'), (2, 2, 1, 9, '[{"id":"b"}]')], schema), scratch)
+    broken = spark.createDataFrame([(1, 3, 1, 9, '[{"id":"c"}]'), (2, 4, 1, 9, '[{"id":"d"')], schema).repartition(2, "source_id")
+    with pytest.raises(bronze.NotAnArrayError):
+        bronze.land_pages(broken, scratch, "retry")
+    assert ids() == ["a", "b"]
+    bronze.land_pages(broken.filter("source_id = 1"), scratch, "retry")
+    assert ids() == ["b", "c"]
+
+
 def test_landing_identical_bodies_gives_each_page_its_own_file(spark, scratch):
     from strata.sources import bronze
     # Made-up pages: 40 runs of one source whose pages 1-3 repeat the same two bodies.
