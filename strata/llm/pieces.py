@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
 #: Distinct words whose ids a task keeps; beyond it the store starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 100_000
 #: Words in one flat array; so many fit into a core's cache.
 WORDS_AT_ONCE = 10_000
 #: Characters of text that are encoded together.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 1_000_000
 
 
 class PieceModel:
@@ -240,6 +240,29 @@ def decode(ids: Column, model: bytes) -> Column:
     return text_of(ids)
 
 
+def round_trip(text: Column, model: bytes) -> Column:
+    """The ids of ``text`` and the text that they decode to, in one pass: ``struct<ids, decoded>``.
+
+    It gives what :func:`decode` makes of :func:`encode`, with one Python worker and one model a task.
+    """
+
+    @F.arrow_udf("struct<ids array<int>, decoded string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = piece_model(model)
+        encoder = Encoder(pieces)
+        for batch in batches:
+            ids, sizes, decoded = [np.zeros(0, np.int32)], [0], []
+            for block in blocks(batch):
+                for row in encoder.encode(block):
+                    ids.append(np.array(row, np.int32))
+                    sizes.append(len(row))
+                    decoded.append(decode_ids(pieces, row))
+            lists = pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(ids))
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return both(text)
+
+
 def read_model(spark: SparkSession, path: str) -> bytes:
     """A model file by any path that Spark reads; it travels to the tasks with the functions."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").head()[0])

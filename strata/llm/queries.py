@@ -56,8 +56,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to piece ids and decoded again, as digests."""
     model = piece_model(spark)
-    coded = table(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
-    coded = coded.select("doc_id", "ids", pieces.decode(F.col("ids"), model).alias("decoded"))
+    coded = table(spark, folder, "documents").select("doc_id", pieces.round_trip(F.col("text"), model).alias("coded")).select("doc_id", "coded.*")
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), digest(F.col("decoded")).alias("decoded_sha256"))

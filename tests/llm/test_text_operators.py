@@ -93,6 +93,9 @@ def test_pieces_equal_the_library(spark):
     for row in coded.select("doc_id", "ids", pieces.decode(F.col("ids"), model).alias("text")).collect():
         ids = library.encode(texts[row["doc_id"]] or "", add_eos=True)
         assert (row["ids"], row["text"]) == (ids, library.decode(ids))
+    both = documents(spark, list(enumerate(texts))).select("doc_id", pieces.round_trip(F.col("text"), model).alias("both"))
+    assert {r["doc_id"]: tuple(r["both"]) for r in both.collect()} == {r["doc_id"]: (r["ids"], r["text"]) for r in coded.select(
+        "doc_id", "ids", pieces.decode(F.col("ids"), model).alias("text")).collect()}
 
 
 def contaminated_words(text, items):
