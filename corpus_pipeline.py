@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as piece ids, with whether decoding gives the text back."""
     model = piece_model(spark)
-    coded = docs.select("doc_id", "lang", "source", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    same = F.coalesce("text", F.lit("")) == pieces.decode(F.col("ids"), model)
+    coded = docs.select("doc_id", "lang", "source", "text", pieces.round_trip(F.col("text"), model).alias("coded")).select("*", "coded.*")
+    same = F.coalesce("text", F.lit("")) == F.col("decoded")
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 
 
