@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators import cleanse, daily_counts, nearest, places, salvage
+from strata.plans.cleansing import SILVER_CLEAN_SQL
 from strata.plans.inputs import brewery_records, landed_files
 from strata.schema import PARTITION_COLUMNS, SILVER_SCHEMA, silver_schema
 from strata.session import work_dir
@@ -87,3 +88,33 @@ def silver_compaction(spark: SparkSession, folder: str, target_bytes: int = stor
     """Compact a silver table that daily appends left in many small files."""
     silver = cleanse.silver_clean(brewery_records(spark, folder)).select(*SILVER_SCHEMA.fieldNames())
     return compact_silver(silver, work_dir(spark, "appended"), target_bytes)
+
+
+# DuckDB statements over a view named brewery_records. They compare every day and every pair.
+GOLD_DAILY_HISTORY_SQL = """
+WITH silver_rows AS (
+  SELECT id, snapshot_date, ingested_at, brewery_type, nullif(country, '') AS country, nullif(state, '') AS state
+  FROM (""" + SILVER_CLEAN_SQL + """) WHERE id IS NOT NULL),
+newest AS (
+  SELECT * FROM silver_rows QUALIFY row_number() OVER (PARTITION BY id, snapshot_date ORDER BY ingested_at DESC,
+    brewery_type DESC NULLS LAST, country DESC NULLS LAST, state DESC NULLS LAST) = 1),
+spans AS (SELECT *, lead(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) AS until FROM newest),
+days AS (SELECT DISTINCT snapshot_date FROM brewery_records)
+SELECT d.snapshot_date, brewery_type, country, state, count(*) AS listings
+FROM spans s JOIN days d ON d.snapshot_date = s.snapshot_date OR (d.snapshot_date > s.snapshot_date AND d.snapshot_date < s.until)
+GROUP BY ALL
+"""
+
+NEAREST_LISTINGS_SQL = """
+WITH places AS (
+  SELECT id, longitude, latitude FROM brewery_records
+  WHERE id IS NOT NULL AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND NOT (longitude = 0 AND latitude = 0)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, ingested_at DESC, longitude DESC, latitude DESC) = 1),
+pairs AS (
+  SELECT a.id, b.id AS neighbour_id, CAST(round(2 * 6371000 * asin(sqrt(least(1.0,
+    pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+    + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))) AS BIGINT) AS distance_m
+  FROM places a JOIN places b ON a.id <> b.id)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY distance_m, neighbour_id) AS INTEGER) AS rank, neighbour_id, distance_m
+FROM pairs QUALIFY rank <= 5
+"""

@@ -27,7 +27,7 @@ def field_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Breweries listed with different contents within one snapshot."""
+    """Ids listed with different contents within one snapshot."""
     return history.id_conflicts(brewery_records(spark, folder))
 
 

@@ -8,7 +8,7 @@ from strata.plans import layers
 from strata.plans.cleansing import SILVER_CLEAN_SQL
 from strata.plans.fetching import WALK_SQL
 from strata.plans.inputs import api_pages, brewery_records, fetch_runs
-from strata.schema import MART_TABLES, PARTITION_COLUMNS, RECORDS_SCHEMA, SILVER_SCHEMA
+from strata.schema import MART_GRAINS, MART_TABLES, PARTITION_COLUMNS, RECORDS_SCHEMA, SILVER_SCHEMA
 from strata.session import work_dir
 from strata.sources import storage
 
@@ -40,12 +40,13 @@ def mart_write(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = work_dir(spark, "marts")
     silver = cleanse.cleaned_for_silver(brewery_records(spark, folder))
-    built = marts.marts_from_finest(marts.count_by_type_location(silver))
-    out = None
-    for grain, df in built.items():
-        path = storage.write_mart(df, root, MART_TABLES[grain])
-        back = marts.tag_grain(storage.read_table(spark, path, layers.MART_SCHEMAS[grain]), grain)
-        out = back if out is None else out.unionByName(back)
+    # The finest mart is built from silver; the others are rolled up from its small stored table.
+    path = storage.write_mart(marts.count_by_type_location(silver), root, MART_TABLES["type_location"])
+    finest = storage.read_table(spark, path, layers.MART_SCHEMAS["type_location"])
+    out = marts.tag_grain(finest, "type_location")
+    for grain in ("type", "location"):
+        path = storage.write_mart(marts.roll_up(finest, MART_GRAINS[grain]), root, MART_TABLES[grain])
+        out = out.unionByName(marts.tag_grain(storage.read_table(spark, path, layers.MART_SCHEMAS[grain]), grain))
     return out
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import audits, bronze_jobs, cleansing, fetching, gold, history, publishing, quality
+from strata.plans import audits, bronze_jobs, cleansing, directory, fetching, gold, history, publishing, quality
 from tests.helpers import bag, duck
 
 CASES = {
@@ -46,6 +46,8 @@ CASES = {
     "partitioned_write": (publishing.partitioned_write, publishing.PARTITIONED_WRITE_SQL),
     "partitioned_scan": (publishing.partitioned_scan, publishing.PARTITIONED_SCAN_SQL),
     "medallion_refresh": (publishing.medallion_refresh, publishing.MEDALLION_REFRESH_SQL),
+    "gold_daily_history": (directory.gold_daily_history, directory.GOLD_DAILY_HISTORY_SQL),
+    "nearest_listings": (directory.nearest_listings, directory.NEAREST_LISTINGS_SQL),
     "snapshot_coverage": (audits.snapshot_coverage, audits.SNAPSHOT_COVERAGE_SQL),
     "coordinate_quality": (audits.coordinate_quality, audits.COORDINATE_QUALITY_SQL),
     "record_first_last_files": (audits.record_first_last_files, audits.RECORD_FIRST_LAST_FILES_SQL),
