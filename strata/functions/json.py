@@ -68,15 +68,19 @@ def typed_array(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:
 
 
 def elements(body: Column) -> Column:
-    """One ``struct<is_object, text>`` per array element.
+    """One ``struct<is_object, text, value>`` per array element; ``value`` is a variant.
 
     The text alone doesn't tell an object from a string that holds one, so the element's own type
-    decides. Where an object repeats a key, types can't be read and the text has to do.
+    decides. Where an object of the array repeats a key, values can't be read and the text has to do.
     """
     texts = F.from_json(body, T.ArrayType(T.StringType()))
-    values = F.from_json(body, T.ArrayType(T.VariantType()))
-    is_object = lambda text, value: F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.json_object_keys(text).isNotNull())
-    return F.transform(texts, lambda text, i: F.struct(is_object(text, F.get(values, i)).alias("is_object"), text.alias("text")))
+    values = F.coalesce(F.from_json(body, T.ArrayType(T.VariantType())), F.array().cast(T.ArrayType(T.VariantType())))
+
+    def element(text: Column, value: Column) -> Column:
+        is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.json_object_keys(text).isNotNull())
+        return F.struct(is_object.alias("is_object"), text.alias("text"), value.alias("value"))
+
+    return F.zip_with(texts, values, element)
 
 
 def all_objects(body: Column, schema: T.StructType = RAW_SCHEMA) -> Column:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions import json as fj
 from strata.operators import fetch
@@ -53,14 +52,14 @@ def schema_drift(runs: DataFrame, responses: DataFrame) -> DataFrame:
     elements = (with_source.select(
         "source_id", "fetch_id",
         F.explode_outer(fj.elements(F.col("body"))).alias("e"))
-        .filter(F.col("e.is_object")).withColumn("e", F.col("e.text")))
+        .filter(F.col("e.is_object")).select("source_id", F.col("e.text").alias("e"), F.col("e.value").alias("v")))
     records = elements.withColumn("keys", F.array_distinct(F.json_object_keys("e")))
     raw = F.array(*[F.lit(c) for c in RAW_FIELDS])
-    # One parse per record: every raw field as a variant, whose type name tells its JSON type
-    # ('VOID' for a JSON null, SQL null for an absent key).
-    as_variants = T.StructType([T.StructField(c, T.VariantType()) for c in RAW_FIELDS])
-    records = records.withColumn("v", F.from_json("e", as_variants))
-    wrong = F.array(*[F.when(_wrong_type(c, F.schema_of_variant(F.col(f"v.{c}"))), F.lit(c)) for c in RAW_FIELDS])
+    # A variant's type name tells its JSON type ('VOID' for a JSON null, SQL null for an absent key).
+    # The values come with the elements; only beside a record that repeats a key they are read again.
+    records = records.withColumn("v", F.coalesce("v", F.try_parse_json("e")))
+    field_type = lambda c: F.schema_of_variant(F.try_variant_get("v", f"$.{c}", "variant"))
+    wrong = F.array(*[F.when(_wrong_type(c, field_type(c)), F.lit(c)) for c in RAW_FIELDS])
     issues = records.select(
         "source_id",
         F.concat(

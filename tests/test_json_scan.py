@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from strata.functions import json
 from strata.operators import bronze_files
 from strata.schema import LANDED_FILES_SCHEMA, RAW_SCHEMA
 from strata.sources import bronze
@@ -20,6 +21,8 @@ CONTENTS = {
     "message.json": '["message"]',
     "pretty.json": '[\n  {\n    "id": "p"\n  }\n]',
     "object.json": '{"id":"o"}',
+    "numbers.json": '[{"id":1.50,"name":1e3,"street":-0,"longitude":"NaN","latitude":2.5}]',
+    "bare_nan.json": '[{"id":"n","longitude":NaN}]',
     "two_lines.json": '[{"id":"x"}]\n\n[{"id":"y"},{"id":"z"}]\n',
     "crlf.json": '[{"id":"c"}]\r\n[{"id":"d"}]',
 }
@@ -34,7 +37,7 @@ def test_table_reader_equals_file_reader(spark, scratch):
     for name, text in CONTENTS.items():
         with open(os.path.join(scratch, name), "w", newline="") as f:
             f.write(text)
-    from_files = (spark.read.schema(RAW_SCHEMA).json(scratch)
+    from_files = (spark.read.schema(RAW_SCHEMA).options(**json.STRICT_NUMBERS).json(scratch)
                   .withColumn("path", F.regexp_extract(F.input_file_name(), r"([^/]*)$", 1)))
     from_table = bronze.scan_contents(_table(spark))
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_table.collect()), key=repr)
@@ -49,6 +52,8 @@ def test_reader_cases(spark):
     assert [r["longitude"] for r in per_file["quoted_double.json"]] == [None, 2.0]
     assert per_file["number_id.json"][0]["id"] == "123" and per_file["number_id.json"][0]["name"] == "true"
     assert per_file["upper_key.json"][0]["id"] is None
+    numbers = per_file["numbers.json"][0]
+    assert [numbers[c] for c in ("id", "name", "street", "longitude", "latitude")] == ["1.50", "1e3", "-0", None, 2.5]
     for bad in ("truncated.json", "null_element.json", "message.json"):
         assert len(per_file[bad]) == 1 and all(v is None for v in per_file[bad][0][:16])
     assert len(per_file["pretty.json"]) == 5

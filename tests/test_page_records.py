@@ -32,6 +32,22 @@ def test_element_typing(spark):
     assert (rows[3]["id"], rows[3]["name"]) == ("7", "true")
 
 
+def test_numbers_and_strings_stay_what_they_are(spark):
+    """Made-up page: numbers in text fields, quoted non-numbers, and a text that looks like a record."""
+    runs = spark.createDataFrame([(1, 5, "u", 1, 2, 3, "parallel", None, datetime(2026, 10, 1))], FETCH_RUNS_SCHEMA)
+    t = datetime(2026, 10, 1)
+    records = '{"id":1.50,"postal_code":1e3,"name":"say \\"id\\": 2.50","longitude":"NaN","latitude":"Infinity"}'
+    wanted = ("1.50", "1e3", 'say "id": 2.50', None, None)
+    for fake in ('', ',"{\\"id\\":\\"fake\\"}"'):
+        pages = spark.createDataFrame([(1, 1, 1, 3, 200, f"[{records}{fake}]", t, 1), (2, 1, 2, 3, 200, "[]", t, 1)], API_PAGES_SCHEMA)
+        rows = sorted(page_records.records_of_runs(runs, pages).collect(), key=lambda r: r["position"])
+        found = [tuple(r[c] for c in ("id", "postal_code", "name", "longitude", "latitude")) for r in rows]
+        assert found == [wanted] + [(None,) * 5] * bool(fake)
+        drift = {(r["record_key"], r["issue"]): r["records"] for r in page_records.schema_drift(runs, pages).collect()}
+        assert {key for key, issue in drift if issue == "wrong_type"} == {"id", "postal_code", "longitude", "latitude"}
+        assert set(drift.values()) == {1}
+
+
 def _brute_changes(runs, pages):
     """Run-to-run changes computed in plain Python from the same rows."""
     by_run = {r[0]: r for r in runs}
