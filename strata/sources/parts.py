@@ -101,9 +101,11 @@ def compact(spark: SparkSession, root: str, version: str, schema: T.StructType,
             batch = f"{version}-{attempt}"
             rows = _all_rows(spark, root, schema).select("*", place)
             live = rows.join(current, _same(current, rows, ["batch", *partition_cols]), "left_semi")
+            path = f"{root}/data/batch={batch}"
             (storage.deal_to_files(live, todo, most, partition_cols).select(*schema.names)
-             .write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{root}/data/batch={batch}"))
-            merged = _measured(_all_rows(spark, root, schema).filter(F.col("batch") == batch), ["batch", *partition_cols])
+             .write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
+            # Only the new batch's folder is listed, not the whole table.
+            merged = _measured(storage.read_table(spark, path, schema), partition_cols).select(F.lit(batch).alias("batch"), "*")
             staged = work_dir(spark, "compacted-parts")
             rest = current.join(merged, _same(merged, current, partition_cols), "left_anti")
             rest.unionByName(merged).write.parquet(staged)
