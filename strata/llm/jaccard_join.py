@@ -30,12 +30,16 @@ from strata.operators.clusters import components
 SHINGLE_WORDS = 5
 #: Similarity in percent from which on two texts are linked.
 SIMILARITY = 80
-#: Texts of a region that one task joins; larger regions are split around a new pivot first.
+#: Texts of a region that one task joins; larger regions are divided around new pivots first.
 REGION_TEXTS = 10_000
-#: So many shared parts (two numbers each) are broadcast to find their texts; more are joined by shuffle.
-PIVOT_ROWS = 1_000_000
-#: Texts that are compared with one copy of their pivot.
+#: New pivots of a large region, on average.
+CELLS = 32
+#: Texts that are compared with one copy of their pivots.
 STREAM_TEXTS = 1000
+#: Part keys that a task sorts at once, and shingles of the corpus for each range of keys.
+SORTED_KEYS, RANGE_SHINGLES = 1_000_000, 500_000
+#: So many parts (three numbers each) are broadcast to find their texts; more are joined by shuffle.
+PIVOT_ROWS = 1_000_000
 BAND_GROWTH = 1.25
 #: Least and most 64-bit words of a sketch; between them it has two to four cells for each shingle.
 SKETCH_WORDS = (4, 1024)
@@ -151,23 +155,89 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", summary("text").alias("found")).select("doc_id", "found.*")
 
 
-def first_regions(docs: DataFrame, size: int, similarity: int, largest: int) -> DataFrame:
-    """(pivot, doc_id): each text with the first text of every part that it shares with others."""
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers as their first bytes, then their second ones and so on: equal bytes lie together and compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of all ``rows`` that ``packed`` made."""
+    return np.concatenate([np.frombuffer(row.as_py(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for row in rows])
+
+
+def dealt_keys(keys: np.ndarray, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """One row for each range of keys: its distinct ``keys``, the least id of each, and the other texts of keys with several."""
+    order = np.argsort(keys)
+    keys, ids = keys[order], ids[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    counts = np.diff(np.append(starts, len(keys)))
+    first = np.minimum.reduceat(ids, starts)
+    more = np.repeat(first, counts) != ids
+    bounds = np.arange(ranges + 1, dtype=np.uint64)
+    place = lambda some: np.searchsorted((some >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), bounds)
+    single, other_keys, other_ids = keys[starts], keys[more], ids[more]
+    cuts, other_cuts = place(single), place(other_keys)
+    rows = [(number, packed(single[cuts[number]:cuts[number + 1]]), packed(first[cuts[number]:cuts[number + 1]]),
+             other_keys[other_cuts[number]:other_cuts[number + 1]].view(np.int64), other_ids[other_cuts[number]:other_cuts[number + 1]])
+            for number in np.flatnonzero(np.diff(cuts))]
+    columns = zip(*rows)
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    return pa.record_batch([pa.array(list(column), kind) for column, kind in zip(columns, kinds)],
+                           names=["range", "keys", "firsts", "other_keys", "other_ids"])
+
+
+def range_pivots(rows: pa.Table) -> pa.Table:
+    """(key, pivot, doc_id) for the keys of one range: the least id of each key with every other first id.
+
+    A key that has further texts gives one more row, with its pivot as ``doc_id``.
+    """
+    keys, ids = unpacked(rows["keys"], np.int64), unpacked(rows["firsts"], np.int64)
+    order = np.argsort(keys)
+    keys, ids = keys[order], ids[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    first = np.minimum.reduceat(ids, starts)
+    pivots = np.repeat(first, np.diff(np.append(starts, len(keys))))
+    apart = pivots != ids
+    pairs = np.unique(np.stack([pivots[apart], ids[apart]], axis=1), axis=0)
+    others = np.unique(np.concatenate([np.asarray(row.values, np.int64) for row in rows["other_keys"]]))
+    held = first[np.searchsorted(keys[starts], others)]
+    return pa.table({"key": np.concatenate([np.zeros(len(pairs), np.int64), others]), "pivot": np.concatenate([pairs[:, 0], held]),
+                     "doc_id": np.concatenate([pairs[:, 1], held])})
+
+
+def first_regions(docs: DataFrame, size: int, similarity: int, largest: int, total: int) -> DataFrame:
+    """(pivot, doc_id): each text with the first text of every part that it shares with others.
+
+    ``largest`` and ``total`` are the most shingles of a text and those of all texts. A task sorts the
+    keys of its texts and sends each key once, so a part that very many texts share stays small.
+    """
     bands = size_bands(similarity, largest)
+    ranges = 1 + total // RANGE_SHINGLES
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, ids, count = [], [], 0
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.slice(start, 500)
-                found = [part_keys(found, bands, similarity) if len(found := shingles(text.as_py(), size)) else found for text in some["text"]]
-                ids = np.repeat(some["doc_id"].to_numpy(zero_copy_only=False), [len(row) for row in found])
-                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids, pa.int64())], names=["key", "doc_id"])
-
-    parts = written(docs.select("doc_id", "text").mapInArrow(keys, "key long, doc_id long"), "part-keys")
-    # A part that many texts share is one row here, and no task gets all of its texts.
-    shared = parts.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot != last")
-    shared = broadcast_if_small(written(shared.select("key", "pivot"), "part-pivots"), PIVOT_ROWS)
-    return parts.join(shared, "key").filter("pivot != doc_id").select("pivot", "doc_id").distinct()
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = shingles(text.as_py(), size)
+                if len(found):
+                    held.append(part_keys(found, bands, similarity))
+                    ids.append(np.full(len(held[-1]), doc_id.as_py(), np.int64))
+                    count += len(held[-1])
+                if count >= SORTED_KEYS:
+                    yield dealt_keys(np.concatenate(held), np.concatenate(ids), ranges)
+                    held, ids, count = [], [], 0
+        if count:
+            yield dealt_keys(np.concatenate(held), np.concatenate(ids), ranges)
+
+    parts = written(docs.select("doc_id", "text").mapInArrow(
+        keys, "range long, keys binary, firsts binary, other_keys array<long>, other_ids array<long>"), "part-keys")
+    found = written(parts.select("range", "keys", "firsts", F.array_distinct("other_keys").alias("other_keys")).groupBy("range").applyInArrow(
+        range_pivots, "key long, pivot long, doc_id long"), "part-pivots")
+    others = parts.select(F.explode(F.arrays_zip("other_keys", "other_ids")).alias("other")).select(
+        F.col("other.other_keys").alias("key"), F.col("other.other_ids").alias("doc_id"))
+    shared = broadcast_if_small(found.filter("pivot = doc_id").select("key", "pivot"), PIVOT_ROWS)
+    pairs = found.filter("pivot != doc_id").select("pivot", "doc_id")
+    return pairs.unionByName(others.join(shared, "key").filter("pivot != doc_id").select("pivot", "doc_id")).distinct()
 
 
 def beside_pivots(pairs: DataFrame, contents: DataFrame, load: Callable, judge: Callable) -> DataFrame:
@@ -264,6 +334,58 @@ def joined_region(texts: pd.DataFrame, size: int, similarity: int) -> pd.DataFra
     return pd.DataFrame(links, columns=["pivot", "doc_id"])
 
 
+def region_cells(large: DataFrame, docs: DataFrame, size: int, similarity: int) -> DataFrame:
+    """(region, pivot, doc_id, distance, linked): the texts of ``large`` regions in the cells of new pivots.
+
+    A text linked to one of another cell is at most two radii farther from that cell's pivot than
+    from its own. It is enough to copy it to such cells with a smaller pivot, as the other text is
+    copied the other way.
+    """
+    window = 2 * (1 - similarity / 100) + 1e-9
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, pivots, sets = None, [], []
+        for batch in batches:
+            rows = []
+            for region, part, other, doc_id, text in zip(batch["region"], batch["part"], batch["other"], batch["doc_id"], batch["text"]):
+                if (region, part) != group:
+                    group, pivots, sets = (region, part), [], []
+                found = shingles(text, size)
+                if not other:
+                    pivots.append(doc_id)
+                    sets.append(found)
+                    continue
+                judged = [similar(pivot, found, similarity) for pivot in sets]
+                own = min(range(len(judged)), key=lambda cell: judged[cell][0])
+                rows += [(region, pivots[cell], doc_id, *judged[cell]) for cell in range(own + 1)
+                         if judged[cell][0] <= judged[own][0] + window and pivots[cell] != doc_id]
+            yield pd.DataFrame(rows, columns=["region", "pivot", "doc_id", "distance", "linked"])
+
+    parts = F.expr(f"texts div {STREAM_TEXTS} + 1")
+    texts = large.select("region", "doc_id", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), F.lit(True).alias("other"))
+    # The smallest hash is a pivot in any case, so no region is without one.
+    drawn = large.withColumn("draw", F.pmod(F.xxhash64("doc_id", "region"), F.lit(1 << 40)))
+    least = drawn.groupBy("region").agg(F.min("draw").alias("least"))
+    drawn = drawn.join(least, "region").filter(f"draw = least or draw < {CELLS << 40} div texts")
+    pivots = drawn.select("region", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.lit(False).alias("other"))
+    rows = written(texts.unionByName(pivots), "cell-texts").join(docs, "doc_id").repartition("region", "part")
+    rows = rows.sortWithinPartitions("region", "part", "other", "doc_id").select("region", "part", "other", "doc_id", "text")
+    return rows.mapInPandas(measure, "region long, pivot long, doc_id long, distance double, linked boolean")
+
+
+def undivided(large: DataFrame, cells: DataFrame) -> DataFrame:
+    """(region): the ``large`` regions whose texts are about equally far from all pivots, so that a cell has over half of them."""
+    sizes = cells.groupBy("region", "pivot").agg(F.count(F.lit(1)).alias("held")).groupBy("region").agg(F.max("held").alias("most"), F.sum("held").alias("all"))
+    return large.groupBy("region").agg(F.first("texts").alias("texts")).join(sizes, "region").filter("2 * most > texts or all > 4 * texts").select("region")
+
+
+def in_blocks(large: DataFrame) -> DataFrame:
+    """``large`` regions as small ones: the texts are dealt into blocks, and every two blocks are a region."""
+    blocks = F.expr(f"2 * texts div {REGION_TEXTS} + 1")
+    dealt = large.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return dealt.withColumn("region", F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")))
+
+
 def labelled(links: DataFrame) -> DataFrame:
     """(doc_id, label): the smallest id that each linked text reaches."""
     both = links.select(F.explode(F.array("pivot", "doc_id")).alias("id"), F.col("pivot").alias("key"))
@@ -287,28 +409,29 @@ def linked_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
     # From here on one text stands for all that have the same set.
     copies = written(sets.filter("doc_id != first_id").select("doc_id"), "shingle-copies")
     distinct = docs.join(broadcast_if_small(copies), "doc_id", "left_anti")
-    largest = sets.agg(F.coalesce(F.max("n_shingles"), F.lit(1))).head()[0]
-    regions = written(first_regions(distinct, shingle_words, similarity, largest), "regions")
+    largest, total = sets.agg(F.coalesce(F.max("n_shingles"), F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).head()
+    regions = written(first_regions(distinct, shingle_words, similarity, largest, total), "regions")
     found = written(compared(regions.withColumn("region", F.col("pivot")), docs, sketches, shingle_words, similarity), "region-distances")
     links = found.filter("linked").select("pivot", "doc_id")
     while True:
         labels = written(labelled(links), "region-labels")
         rest = unsettled(found, labels, similarity)
-        sizes = rest.groupBy("region").agg(F.count(F.lit(1)).alias("texts"), F.min(F.when(~F.col("linked"), F.col("doc_id"))).alias("next"))
-        rest = written(rest.join(sizes, "region"), "region-rest")
-        small = rest.filter(F.col("texts") <= REGION_TEXTS).select("region", "doc_id", "linked", "label").join(sketches, "doc_id")
+        rest = written(rest.join(rest.groupBy("region").agg(F.count(F.lit(1)).alias("texts")), "region"), "region-rest")
+        small, large = rest.filter(F.col("texts") <= REGION_TEXTS), rest.filter(F.col("texts") > REGION_TEXTS)
+        divided = not large.isEmpty()
+        if divided:
+            cells = written(region_cells(large, docs, shingle_words, similarity), "region-cells")
+            links = links.unionByName(cells.filter("linked").select("pivot", "doc_id"))
+            whole = written(undivided(large, cells), "region-undivided")
+            small = small.unionByName(in_blocks(large.join(whole, "region", "left_semi")).select(*small.columns))
+            found = cells.join(whole, "region", "left_anti").withColumn("region", F.xxhash64("region", "pivot"))
+        small = small.select("region", "doc_id", "linked", "label").join(sketches, "doc_id")
         small = small.groupBy("region").applyInPandas(lambda rows: with_partners(rows, similarity), "region long, doc_id long, linked boolean, label long")
         texts = broadcast_if_small(written(small, "region-small")).join(docs, "doc_id")
         more = texts.groupBy("region").applyInPandas(lambda rows: joined_region(rows, shingle_words, similarity), "pivot long, doc_id long")
         links = written(links.unionByName(more), "region-links")
-        large = rest.filter(F.col("texts") > REGION_TEXTS)
-        if large.isEmpty():
+        if not divided:
             break
-        pairs = large.filter("doc_id != next").select("region", F.col("next").alias("pivot"), "doc_id")
-        measured = written(compared(pairs, docs, sketches, shingle_words, similarity), "region-distances")
-        links = written(links.unionByName(measured.filter("linked").select("pivot", "doc_id")), "region-links")
-        # The new pivot is settled; what is left of the region keeps its distances to the first one.
-        found = written(large.filter("doc_id != next").select("region", F.col("region").alias("pivot"), "doc_id", "distance", "linked"), "region-left")
     labels = labelled(links).select(F.col("doc_id").alias("first_id"), "label")
     return sets.join(labels, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("label", "first_id").alias("component_id"))
 

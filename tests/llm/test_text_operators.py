@@ -150,9 +150,29 @@ def test_similar_texts(spark, monkeypatch, region_texts):
     assert {row["doc_id"]: tuple(row)[1:] for row in found} == jaccard_groups(texts, 4, 85)
 
 
+@pytest.mark.parametrize("cells", [4, 32])
+def test_similar_texts_of_one_template(spark, monkeypatch, cells):
+    """Texts about equally far from each other, of which some have a near copy, and a few tight families."""
+    monkeypatch.setattr(jaccard_join, "REGION_TEXTS", 30)
+    monkeypatch.setattr(jaccard_join, "CELLS", cells)
+    monkeypatch.setattr(jaccard_join, "STREAM_TEXTS", 50)
+    monkeypatch.setattr(jaccard_join, "SORTED_KEYS", 500)
+    draw = random.Random(6)
+    some = lambda count: " ".join("".join(draw.choices("abcdefghij", k=4)) for _ in range(count))
+    template = some(80)
+    texts = [f"{template} {some(20)}" for _ in range(120)]
+    texts += [f"{text} {some(1)}" for text in texts[:60]]
+    for _ in range(3):
+        family = f"{template} {some(40)}"
+        texts += [f"{family} {some(8)}" for _ in range(30)]
+    texts = list(enumerate(draw.sample(texts, len(texts))))
+    found = jaccard_join.linked_texts(documents(spark, texts), 4, 85).collect()
+    assert {row["doc_id"]: tuple(row)[1:] for row in found} == jaccard_groups(texts, 4, 85)
+
+
 def test_texts_of_a_shared_part_are_not_gathered(spark):
     texts = documents(spark, [(number, "a b c d e f g h " * 9 + str(number)) for number in range(20)])
-    regions = jaccard_join.first_regions(texts, 4, 85, 100)
+    regions = jaccard_join.first_regions(texts, 4, 85, 100, 3 * jaccard_join.RANGE_SHINGLES)
     assert "Window" not in regions._jdf.queryExecution().toString()
     assert {tuple(row) for row in regions.collect()} == {(0, number) for number in range(1, 20)}
 
