@@ -37,7 +37,7 @@ CELLS = 32
 #: Texts that are compared with one copy of their pivots.
 STREAM_TEXTS = 1000
 #: Part keys that a task sorts at once, and shingles of the corpus for each range of keys.
-SORTED_KEYS, RANGE_SHINGLES = 1_000_000, 500_000
+SORTED_KEYS, RANGE_SHINGLES = 250_000, 500_000
 #: So many parts (three numbers each) are broadcast to find their texts; more are joined by shuffle.
 PIVOT_ROWS = 1_000_000
 BAND_GROWTH = 1.25
