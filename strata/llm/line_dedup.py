@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from strata.llm.common import broadcast_if_small, written
 from strata.operators.clusters import components
 
-#: Shorter lines have only exact copies: one other character makes them too different for SIMILARITY, or nearly so.
-LEAST_CHARS = 60
+#: Shorter lines count as copies only if they are equal: labels such as "Page 1" and "Page 2" differ on purpose.
+LEAST_CHARS = 20
 SHINGLE_CHARS = 5
 SIMILARITY = 0.8
 #: With 12 bands of 4 values, 99.8 % of the pairs at the least similarity share a bucket.
@@ -29,7 +29,8 @@ BANDS, BAND_VALUES = 12, 4
 MOST_BITS_APART = 26
 #: Lines of a bucket that are paired with as many others under one join key.
 BLOCK_LINES = 1000
-SEEDS = [random.Random(number).getrandbits(63) for number in range(BANDS * BAND_VALUES)]
+#: Signed numbers of 64 bits, so that a seed can also turn the sign, and every hash can be the minimum.
+SEEDS = [random.Random(number).getrandbits(64) - (1 << 63) for number in range(BANDS * BAND_VALUES)]
 WIDTH = 2 * SHINGLE_CHARS
 #: Shingles that are hashed in one row.
 AT_ONCE = 8

@@ -203,6 +203,22 @@ def test_near_copies_of_short_lines(spark):
     assert dropped_lines(spark, lines + copies) == set(range(len(lines), 2 * len(lines)))
 
 
+def test_recall_of_near_copies_of_20_to_200_characters(spark):
+    """Copies at least as similar as asked for, by brute force; unrelated lines all stay."""
+    draw = random.Random(9)
+    shingles = lambda line: {line[at:at + 5] for at in range(len(line) - 4)}
+    lines, copies = [], []
+    while len(lines) < 1000:
+        line = "".join(draw.choices("abcdefghijklmnopqrst", k=draw.randint(20, 200)))
+        copy = line[:-draw.randint(1, max(1, len(line) // 10))] + "#"
+        left, right = shingles(line), shingles(copy)
+        if len(copy) >= 20 and len(left & right) >= 0.8 * len(left | right):
+            lines.append(line)
+            copies.append(copy)
+    dropped = dropped_lines(spark, lines + copies)
+    assert dropped <= set(range(1000, 2000)) and len(dropped) >= 990
+
+
 @pytest.mark.parametrize("block_lines", [line_dedup.BLOCK_LINES, 7])
 def test_near_copies_among_lines_of_one_template(spark, monkeypatch, block_lines):
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
