@@ -43,6 +43,8 @@ PIVOT_ROWS = 1_000_000
 BAND_GROWTH = 1.25
 #: Least and most 64-bit words of a sketch; between them it has two to four cells for each shingle.
 SKETCH_WORDS = (4, 1024)
+SET_FIELDS = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.string(), "sketch": pa.binary()})
+DISTANCE_FIELDS = pa.schema({"region": pa.int64(), "pivot": pa.int64(), "doc_id": pa.int64(), "distance": pa.float64(), "linked": pa.bool_()})
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -139,20 +141,25 @@ def part_keys(found: np.ndarray, bands: list[tuple[int, int, int]], similarity:
     return np.concatenate(keys)
 
 
+def record_batch(rows: list[tuple], fields: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.record_batch([pa.array(column, field.type) for column, field in zip(columns, fields)], schema=fields)
+
+
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, sketch): equal sets have equal keys; an empty set has none."""
 
-    @F.pandas_udf("n_shingles long, set_key string, sketch binary")
-    def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from hashlib import md5
 
         for batch in batches:
-            sets = [shingles(text, size) for text in batch]
-            yield pd.DataFrame({"n_shingles": [len(found) for found in sets],
-                                "set_key": [md5(found.tobytes()).hexdigest() if len(found) else None for found in sets],
-                                "sketch": [sketch(found).tobytes() for found in sets]})
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                found = shingles(text.as_py(), size)
+                rows.append((doc_id, len(found), md5(found.tobytes()).hexdigest() if len(found) else None, sketch(found).tobytes()))
+            yield record_batch(rows, SET_FIELDS)
 
-    return docs.select("doc_id", summary("text").alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", "text").mapInArrow(summary, "doc_id long, n_shingles long, set_key string, sketch binary")
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -245,20 +252,21 @@ def beside_pivots(pairs: DataFrame, contents: DataFrame, load: Callable, judge:
 
     ``judge`` gets what ``load`` makes of the ``content`` of the pivot and of the text. A region's
     texts are dealt into groups of bounded size that each get a copy of the pivot, and a task reads
-    them as a stream.
+    them as a stream, with one content at a time as a Python object.
     """
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot = None
         for batch in batches:
             rows = []
-            for region, pivot_id, doc_id, content in zip(batch["region"], batch["pivot"], batch["doc_id"], batch["content"]):
-                found = load(content)
+            ids = [batch[name].to_pylist() for name in ("region", "pivot", "doc_id")]
+            for region, pivot_id, doc_id, content in zip(*ids, batch["content"]):
+                found = load(content.as_py())
                 if pivot_id == doc_id:
                     pivot = found
                 else:
                     rows.append((region, pivot_id, doc_id, *judge(pivot, found)))
-            yield pd.DataFrame(rows, columns=["region", "pivot", "doc_id", "distance", "linked"])
+            yield record_batch(rows, DISTANCE_FIELDS)
 
     pairs = pairs.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)))
     sizes = pairs.groupBy("region", "pivot").agg(F.greatest(F.lit(1), F.expr(f"count(*) div {STREAM_TEXTS}")).alias("parts"))
@@ -267,7 +275,7 @@ def beside_pivots(pairs: DataFrame, contents: DataFrame, load: Callable, judge:
     rows = broadcast_if_small(written(dealt.unionByName(pivots), "region-texts")).join(contents, "doc_id")
     rows = rows.withColumn("other", F.col("pivot") != F.col("doc_id")).repartition("region", "pivot", "part")
     rows = rows.sortWithinPartitions("region", "pivot", "part", "other").select("region", "pivot", "doc_id", "content")
-    return rows.mapInPandas(measure, "region long, pivot long, doc_id long, distance double, linked boolean")
+    return rows.mapInArrow(measure, "region long, pivot long, doc_id long, distance double, linked boolean")
 
 
 def compared(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, similarity: int) -> DataFrame:
