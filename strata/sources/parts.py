@@ -86,7 +86,8 @@ def compact(spark: SparkSession, root: str, version: str, schema: T.StructType,
         wanted = F.greatest(F.ceil(F.col("bytes") / F.lit(target_bytes)), F.lit(1))
         plan = work_dir(spark, "compaction-plan")
         (sizes.filter(F.col("files") > wanted + 1)
-         .select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], wanted.alias("_files")).write.parquet(plan))
+         .select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], wanted.alias("_files"),
+                 (F.col("bytes") >= storage.MERGED_BYTES).alias("_merged")).write.parquet(plan))
         return spark.read.parquet(plan)
 
     parts = listed_parts(spark, root, partition_cols)
@@ -97,13 +98,13 @@ def compact(spark: SparkSession, root: str, version: str, schema: T.StructType,
     def write(folder: str) -> None:
         current, todo, attempt = parts, plan, 0
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row")
-        while most := todo.agg(F.max("_files")).head()[0]:
+        while not todo.isEmpty():
             batch = f"{version}-{attempt}"
             rows = _all_rows(spark, root, schema).select("*", place)
             live = rows.join(current, _same(current, rows, ["batch", *partition_cols]), "left_semi")
             path = f"{root}/data/batch={batch}"
-            (storage.deal_to_files(live, todo, most, partition_cols).select(*schema.names)
-             .write.mode("overwrite").partitionBy(*partition_cols).parquet(path))
+            for number, some in enumerate(storage.refitted(live, todo, partition_cols)):
+                some.select(*schema.names).write.mode("append" if number else "overwrite").partitionBy(*partition_cols).parquet(path)
             # Only the new batch's folder is listed, not the whole table.
             merged = _measured(storage.read_table(spark, path, schema), partition_cols).select(F.lit(batch).alias("batch"), "*")
             staged = work_dir(spark, "compacted-parts")

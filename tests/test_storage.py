@@ -39,6 +39,27 @@ def test_sized_write_spreads_copies_of_one_row(spark, scratch):
     assert sum(r["country"] == "bb" for r in files) == 1
 
 
+def test_many_files_are_merged_without_a_shuffle(spark, scratch, monkeypatch):
+    # Made-up rows in more files than their partitions need; the values need escaping in a path.
+    rows = [(country, state, n) for country in ("a b", "c/d=%", None) for state in ("x", None) for n in range(40)]
+    df = spark.createDataFrame(rows, "country string, state string, n long").repartition(6)
+    df.write.mode("overwrite").partitionBy("country", "state").parquet(scratch)
+    monkeypatch.setattr(storage, "MERGED_BYTES", 0)
+    monkeypatch.setattr(storage, "MERGED_PARTITIONS", 4)
+    plans, refitted = [], storage.refitted
+
+    def watched(*args):
+        for some in refitted(*args):
+            plans.append(some._jdf.queryExecution().toString())
+            yield some
+
+    monkeypatch.setattr(storage, "refitted", watched)
+    storage.resize_files(spark, scratch, df.schema, ["country", "state"], storage.DEFAULT_TARGET_BYTES)
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    assert [r["files"] for r in storage.partition_file_stats(spark, scratch, df.schema).collect()] == [1] * 6
+    assert sorted(map(str, storage.read_table(spark, scratch, df.schema).select("country", "state", "n").collect())) == sorted(map(str, df.collect()))
+
+
 # Made-up fetch runs and responses for the incremental load cases.
 def _run(i, source, first, last, per_page, hour):
     return (i, source, "http://api.example", first, last, per_page, "sequential", "manual", datetime(2026, 10, 1, hour))
