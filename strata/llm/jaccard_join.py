@@ -38,12 +38,15 @@ CELLS = 32
 STREAM_TEXTS = 1000
 #: Part keys that a task sorts at once, and shingles of the corpus for each range of keys.
 SORTED_KEYS, RANGE_SHINGLES = 250_000, 500_000
+#: Bits of a part's key. Two different parts with one key only cause a comparison more.
+KEY_BITS = 48
 #: So many parts (three numbers each) are broadcast to find their texts; more are joined by shuffle.
 PIVOT_ROWS = 1_000_000
 BAND_GROWTH = 1.25
 #: Least and most 64-bit words of a sketch; between them it has two to four cells for each shingle.
 SKETCH_WORDS = (4, 1024)
 SET_FIELDS = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_key": pa.string(), "sketch": pa.binary()})
+KEY_FIELDS = pa.schema({"range": pa.int64(), "keys": pa.binary(), "firsts": pa.binary(), "more": pa.binary()})
 DISTANCE_FIELDS = pa.schema({"region": pa.int64(), "pivot": pa.int64(), "doc_id": pa.int64(), "distance": pa.float64(), "linked": pa.bool_()})
 
 
@@ -163,42 +166,61 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """64-bit numbers as their first bytes, then their second ones and so on: equal bytes lie together and compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers as their least and what each is above it: the first bytes of all, then the second ones and so on.
 
+    Equal bytes lie together and compress well, so the numbers take little more than their spread needs.
+    """
+    least = values.min(initial=np.iinfo(np.int64).max)
+    return np.concatenate([[least], values - least]).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(row: pa.BinaryScalar) -> np.ndarray:
+    """The numbers that ``packed`` made ``row`` of."""
+    values = np.frombuffer(row.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    return values[1:] + values[0]
 
-def unpacked(rows: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The numbers of all ``rows`` that ``packed`` made."""
-    return np.concatenate([np.frombuffer(row.as_py(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for row in rows])
+
+def steps(keys: np.ndarray) -> np.ndarray:
+    """How far each of the ascending ``keys`` is above the one before; ``np.cumsum`` gives the keys back."""
+    return np.diff(keys, prepend=0)
 
 
 def dealt_keys(keys: np.ndarray, ids: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row for each range of keys: its distinct ``keys``, the least id of each, and the other texts of keys with several."""
+    """One row for each range of keys: its distinct ``keys``, the least id of each, and which of them have ``more`` texts.
+
+    These other texts with their keys are a row of their own, in a negative range that doesn't depend
+    on the keys: however many texts share one part, they are spread over all tasks.
+    """
+    keys = (keys >> np.uint64(64 - KEY_BITS)).view(np.int64)
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     counts = np.diff(np.append(starts, len(keys)))
     first = np.minimum.reduceat(ids, starts)
     more = np.repeat(first, counts) != ids
-    bounds = np.arange(ranges + 1, dtype=np.uint64)
-    place = lambda some: np.searchsorted((some >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), bounds)
     single, other_keys, other_ids = keys[starts], keys[more], ids[more]
-    cuts, other_cuts = place(single), place(other_keys)
-    rows = [(number, packed(single[cuts[number]:cuts[number + 1]]), packed(first[cuts[number]:cuts[number + 1]]),
-             other_keys[other_cuts[number]:other_cuts[number + 1]].view(np.int64), other_ids[other_cuts[number]:other_cuts[number + 1]])
-            for number in np.flatnonzero(np.diff(cuts))]
-    columns = zip(*rows)
-    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-    return pa.record_batch([pa.array(list(column), kind) for column, kind in zip(columns, kinds)],
-                           names=["range", "keys", "firsts", "other_keys", "other_ids"])
+    shared = np.unique(other_keys)
+    bounds = np.arange(ranges + 1)
+    place = lambda some: np.searchsorted((some >> (KEY_BITS - 32)) * ranges >> 32, bounds)
+    cuts, shared_cuts = place(single), place(shared)
+    rows = [(number, packed(steps(single[cuts[number]:cuts[number + 1]])), packed(first[cuts[number]:cuts[number + 1]]),
+             packed(steps(shared[shared_cuts[number]:shared_cuts[number + 1]]))) for number in np.flatnonzero(np.diff(cuts))]
+    if len(other_keys):
+        spread = int(mixed(ids.min(keepdims=True).view(np.uint64))[0] % np.uint64(ranges))
+        rows.append((-1 - spread, packed(steps(other_keys)), packed(other_ids), None))
+    return record_batch(rows, KEY_FIELDS)
 
 
 def range_pivots(rows: pa.Table) -> pa.Table:
     """(key, pivot, doc_id) for the keys of one range: the least id of each key with every other first id.
 
-    A key that has further texts gives one more row, with its pivot as ``doc_id``.
+    A key that has further texts gives one more row, with its pivot as ``doc_id``. Those texts, which
+    have negative ranges, are passed on without a pivot.
     """
-    keys, ids = unpacked(rows["keys"], np.int64), unpacked(rows["firsts"], np.int64)
+    keys = np.concatenate([np.cumsum(unpacked(row)) for row in rows["keys"]])
+    ids = np.concatenate([unpacked(row) for row in rows["firsts"]])
+    if rows["range"][0].as_py() < 0:
+        return pa.table({"key": keys, "pivot": pa.nulls(len(keys), pa.int64()), "doc_id": ids})
     order = np.argsort(keys)
     keys, ids = keys[order], ids[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
@@ -206,7 +228,7 @@ def range_pivots(rows: pa.Table) -> pa.Table:
     pivots = np.repeat(first, np.diff(np.append(starts, len(keys))))
     apart = pivots != ids
     pairs = np.unique(np.stack([pivots[apart], ids[apart]], axis=1), axis=0)
-    others = np.unique(np.concatenate([np.asarray(row.values, np.int64) for row in rows["other_keys"]]))
+    others = np.unique(np.concatenate([np.cumsum(unpacked(row)) for row in rows["more"]]))
     held = first[np.searchsorted(keys[starts], others)]
     return pa.table({"key": np.concatenate([np.zeros(len(pairs), np.int64), others]), "pivot": np.concatenate([pairs[:, 0], held]),
                      "doc_id": np.concatenate([pairs[:, 1], held])})
@@ -236,12 +258,9 @@ def first_regions(docs: DataFrame, size: int, similarity: int, largest: int, tot
         if count:
             yield dealt_keys(np.concatenate(held), np.concatenate(ids), ranges)
 
-    parts = written(docs.select("doc_id", "text").mapInArrow(
-        keys, "range long, keys binary, firsts binary, other_keys array<long>, other_ids array<long>"), "part-keys")
-    found = written(parts.select("range", "keys", "firsts", F.array_distinct("other_keys").alias("other_keys")).groupBy("range").applyInArrow(
-        range_pivots, "key long, pivot long, doc_id long"), "part-pivots")
-    others = parts.select(F.explode(F.arrays_zip("other_keys", "other_ids")).alias("other")).select(
-        F.col("other.other_keys").alias("key"), F.col("other.other_ids").alias("doc_id"))
+    parts = docs.select("doc_id", "text").mapInArrow(keys, "range long, keys binary, firsts binary, more binary")
+    found = written(parts.groupBy("range").applyInArrow(range_pivots, "key long, pivot long, doc_id long"), "part-pivots")
+    others = found.filter("pivot is null").select("key", "doc_id")
     shared = broadcast_if_small(found.filter("pivot = doc_id").select("key", "pivot"), PIVOT_ROWS)
     pairs = found.filter("pivot != doc_id").select("pivot", "doc_id")
     return pairs.unionByName(others.join(shared, "key").filter("pivot != doc_id").select("pivot", "doc_id")).distinct()

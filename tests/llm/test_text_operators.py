@@ -5,6 +5,9 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -256,3 +259,18 @@ def test_every_telling_word_is_kept(spark):
     toxic = [(" ".join(words[(number + step) % 60] for step in range(6)), 1) for number in range(60)]
     training = spark.createDataFrame(toxic + [(f"plain text {number}", 0) for number in range(540)], "text string, label int")
     assert set(words) <= set(toxicity.telling_words(training))
+
+
+def test_part_keys_take_few_bytes():
+    draw = np.random.default_rng(1)
+    keys, ids = draw.integers(0, 1 << 64, 100_000, np.uint64), np.sort(draw.integers(5_000_000, 5_002_000, 100_000))
+    keys[1::10] = keys[0]  # one part that every tenth text shares
+    sent = jaccard_join.dealt_keys(keys, ids, 50)
+    size = sum(len(pa.compress(value.as_py(), "lz4", asbytes=True)) for name in ("keys", "firsts", "more") for value in sent[name] if value.is_valid)
+    assert size < 8 * len(keys)
+    table = pa.Table.from_batches([sent])
+    found = pa.concat_tables([jaccard_join.range_pivots(table.filter(pc.equal(table["range"], number))) for number in pc.unique(table["range"])])
+    rest = found.filter(pc.is_null(found["pivot"]))
+    assert set(rest["doc_id"].to_pylist()) == set(ids[keys == keys[0]].tolist()) - {int(ids[keys == keys[0]].min())}
+    held = found.filter(pc.equal(found["pivot"], found["doc_id"]))
+    assert held.select(["key", "pivot"]).to_pylist() == [{"key": int(keys[0] >> np.uint64(16)), "pivot": int(ids[keys == keys[0]].min())}]
