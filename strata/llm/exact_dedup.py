@@ -15,10 +15,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import ascii_lower, broadcast_if_small, written
+from strata.llm.common import ascii_lower, written
 
 FIRST_DIGIT = 64
 DIGIT_GROWTH = 16
+#: Larger tables of cells are joined by shuffle, as the driver would hold a broadcast one whole.
+BROADCAST_BYTES = 32 << 20
+
+
+def joinable(cells: DataFrame) -> DataFrame:
+    """``cells`` marked for broadcast if they take few bytes, and for a merge join otherwise.
+
+    Digits grow from step to step, so neither the number of cells nor the size of their compressed
+    files tells what a broadcast takes. A cell with very many texts is split by Spark's skew handling.
+    """
+    size = cells.agg(F.sum(F.octet_length("digit") + 64)).head()[0] or 0
+    return F.broadcast(cells) if size <= BROADCAST_BYTES else cells.hint("merge")
 
 
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -44,7 +56,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
         # Numbered on the written table, so that a task which runs again gives the same numbers.
         cells = cells.withColumn("next", F.monotonically_increasing_id())
         ended = F.col("size").isNull() | (F.length("tail") <= width)
-        split = (keyed.join(broadcast_if_small(cells), ["node", "digit"], "left")
+        split = (keyed.join(joinable(cells), ["node", "digit"], "left")
                  .select("doc_id", "carry", F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                          F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
                          F.col("next").alias("node"), ended.alias("ended"),

@@ -261,6 +261,24 @@ def test_every_telling_word_is_kept(spark):
     assert set(words) <= set(toxicity.telling_words(training))
 
 
+def test_few_long_digits_are_not_broadcast(spark):
+    # Made-up cells: 300 rows, but 60 MB of text.
+    numbered = F.concat(F.col("id").cast("string"), F.repeat(F.lit("ab"), 100_000))
+    cells = spark.range(300).select(F.col("id").alias("node"), numbered.alias("digit"), F.lit(1).alias("next"))
+    rows = spark.range(10).select(F.col("id").alias("node"), F.col("id").cast("string").alias("digit"))
+    joined = lambda some: rows.join(exact_dedup.joinable(some), ["node", "digit"], "left")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in joined(cells) and "BroadcastHashJoin" in joined(cells.filter("id < 3"))
+
+
+def test_wide_cells_give_the_same_groups(spark, monkeypatch):
+    # Made-up texts with a long common start, so that several steps are needed.
+    texts = ["x" * 2000 + "a", "X" * 2000 + "A", "x" * 2000 + "b", "x" * 70, "x" * 70, None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = {0: 1, 1: 1, 2: 2, 3: 4, 4: 4, 5: 6, 6: 6}
+    monkeypatch.setattr(exact_dedup, "BROADCAST_BYTES", 0)
+    assert {r["doc_id"]: r["keep_id"] for r in exact_dedup.duplicate_groups(docs).collect()} == expected
+
+
 def test_part_keys_take_few_bytes():
     draw = np.random.default_rng(1)
     keys, ids = draw.integers(0, 1 << 64, 100_000, np.uint64), np.sort(draw.integers(5_000_000, 5_002_000, 100_000))
