@@ -87,7 +87,7 @@ def compact(spark: SparkSession, root: str, version: str, schema: T.StructType,
         plan = work_dir(spark, "compaction-plan")
         (sizes.filter(F.col("files") > wanted + 1)
          .select(*[F.col(c).alias(f"_p_{c}") for c in partition_cols], wanted.alias("_files"),
-                 F.lit(False).alias("_merged")).write.parquet(plan))
+                 storage.dealt_size().alias("_bytes"), F.lit(False).alias("_merged")).write.parquet(plan))
         return spark.read.parquet(plan)
 
     parts = listed_parts(spark, root, partition_cols)

@@ -60,6 +60,44 @@ def test_many_files_are_merged_without_a_shuffle(spark, scratch, monkeypatch):
     assert sorted(map(str, storage.read_table(spark, scratch, df.schema).select("country", "state", "n").collect())) == sorted(map(str, df.collect()))
 
 
+def test_partitions_dealt_through_a_shuffle_get_more_tasks_as_they_grow(spark, scratch, monkeypatch):
+    # Made-up rows: 40 partitions of equal size, each in more files than it needs.
+    df = spark.range(4000).select(F.format_string("place %d", F.col("id") % 40).alias("country"), F.col("id").alias("n")).repartition(6)
+    df.write.mode("overwrite").partitionBy("country").parquet(scratch)
+    monkeypatch.setattr(storage, "DEALT_BYTES", 100)
+    tasks, refitted = [], storage.refitted
+
+    def watched(*args):
+        for some in refitted(*args):
+            tasks.extend(r["count"] for r in some.groupBy(F.spark_partition_id()).count().collect())
+            yield some
+
+    monkeypatch.setattr(storage, "refitted", watched)
+    storage.resize_files(spark, scratch, df.schema, ["country"], storage.DEFAULT_TARGET_BYTES)
+    assert sum(tasks) == 4000 and max(tasks) <= 300
+    assert [r["files"] for r in storage.partition_file_stats(spark, scratch, df.schema, ["country"]).collect()] == [1] * 40
+    assert sorted(storage.read_table(spark, scratch, df.schema).select("country", "n").collect()) == sorted(df.collect())
+
+
+def test_merged_partitions_are_written_by_a_task_each(spark, scratch, monkeypatch):
+    # Made-up rows: few bytes but many rows, so a partition weighs what its rows do.
+    df = spark.range(600).select(F.format_string("place %d", F.col("id") % 6).alias("country"), F.lit(1).alias("n")).repartition(4)
+    df.write.mode("overwrite").partitionBy("country").parquet(scratch)
+    monkeypatch.setattr(storage, "MERGED_BYTES", 100 * storage.LEAST_ROW_BYTES)
+    tasks, refitted = [], storage.refitted
+
+    def watched(*args):
+        for some in refitted(*args):
+            tasks.append(some.select(F.spark_partition_id()).distinct().count())
+            yield some
+
+    monkeypatch.setattr(storage, "refitted", watched)
+    before = spark.conf.get(storage.UNION_SETTING)
+    storage.resize_files(spark, scratch, df.schema, ["country"], storage.DEFAULT_TARGET_BYTES)
+    assert tasks == [6] and spark.conf.get(storage.UNION_SETTING) == before
+    assert [(r["row_count"], r["files"]) for r in storage.partition_file_stats(spark, scratch, df.schema, ["country"]).collect()] == [(100, 1)] * 6
+
+
 # Made-up fetch runs and responses for the incremental load cases.
 def _run(i, source, first, last, per_page, hour):
     return (i, source, "http://api.example", first, last, per_page, "sequential", "manual", datetime(2026, 10, 1, hour))
