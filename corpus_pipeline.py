@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import decontaminate, exact_dedup, jaccard_join, labels, pieces, quality
-from strata.llm.common import broadcast_if_small, written
+from strata.llm.common import broadcast_if_small, small_batches, written
 from strata.llm.queries import piece_model, table
 from strata.session import work_dir
 
@@ -19,6 +19,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    small_batches(spark)
     known = labels.training_labels(table(spark, folder, "labels"), "quality", quality.TRAINING_ROWS)
     scores = quality.score_quality(docs, known)
     return without(docs, scores.filter(F.col("score") < LEAST_QUALITY).select("doc_id"))
@@ -42,6 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents as piece ids, with whether decoding gives the text back."""
+    small_batches(spark)
     model = piece_model(spark)
     coded = docs.select("doc_id", "lang", "source", "text", pieces.round_trip(F.col("text"), model).alias("coded")).select("*", "coded.*")
     same = F.coalesce("text", F.lit("")) == F.col("decoded")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import broadcast_if_small, written
+from strata.llm.common import broadcast_if_small, small_batches, written
 from strata.operators.clusters import components
 
 SHINGLE_WORDS = 5
@@ -428,6 +428,7 @@ def linked_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity
     without words (or null) are linked with nothing. Ids are unique integers; other columns are
     ignored. An empty table gives an empty result.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     sets = written(shingle_sets(docs, shingle_words), "shingle-sets")
     sketches = sets.filter("set_key is not null").select("doc_id", "sketch")

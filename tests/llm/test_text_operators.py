@@ -292,3 +292,17 @@ def test_part_keys_take_few_bytes():
     assert set(rest["doc_id"].to_pylist()) == set(ids[keys == keys[0]].tolist()) - {int(ids[keys == keys[0]].min())}
     held = found.filter(pc.equal(found["pivot"], found["doc_id"]))
     assert held.select(["key", "pivot"]).to_pylist() == [{"key": int(keys[0] >> np.uint64(16)), "pivot": int(ids[keys == keys[0]].min())}]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    from strata.llm import common
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [batch.num_rows]})
+
+    # Made-up texts of 250,000 characters each.
+    docs = spark.range(60, numPartitions=1).select(F.expr("repeat('word ', 50000)").alias("text"))
+    common.small_batches(spark)
+    found = [r["texts"] for r in docs.mapInArrow(sizes, "texts long").collect()]
+    assert sum(found) == 60 and max(found) <= 20
