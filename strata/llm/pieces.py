@@ -7,6 +7,7 @@ until no word has a pair left. Ids and decoded texts equal those of the sentence
 models without normalisation rules.
 """
 
+import codecs
 import re
 import sys
 from collections.abc import Iterator
@@ -20,13 +21,18 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
 #: Distinct words whose ids a task keeps; beyond it the store starts anew.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 250_000
 #: Words in one flat array; so many fit into a core's cache.
 WORDS_AT_ONCE = 10_000
 #: Characters of text that are encoded together.
 BLOCK_CHARS = 1_000_000
 
 
+def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length says."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 class PieceModel:
     """Symbols, merge pairs and piece texts of one model."""
 
@@ -69,16 +75,19 @@ class PieceModel:
         self.texts = [b"" if library.is_control(i) else b" \xe2\x81\x87 " if library.is_unknown(i)
                       else bytes([int(name[3:5], 16)]) if library.is_byte(i) else name.replace(SPACE, " ").encode()
                       for i, name in enumerate(names)]
+        self.text_bytes = np.frombuffer(b"".join(self.texts), np.uint8)
+        self.text_sizes = np.array([len(text) for text in self.texts], np.int64)
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
         self.spaced = [not special[i] and name.startswith(SPACE) for i, name in enumerate(names)]
-        self.controls = {i for i in range(size) if library.is_control(i)}
+        self.control = np.array([library.is_control(i) for i in range(size)])
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left * self.radix + right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.ranks[at], NONE)
 
-    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """The ids of each word; a word starts with its space marks."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as numbers of 32 bits; a word starts with its space marks."""
         text = "".join(words)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.symbol_of[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
@@ -118,25 +127,26 @@ class PieceModel:
             ranks[changed] = NONE
             ranks[inner] = self.pair_ranks(symbols[inner], symbols[inner + 1])
         symbols, word = np.concatenate(done_symbols or [symbols]), np.concatenate(done_words or [word])
-        symbols = symbols[np.argsort(word, kind="stable")]
-        counts = np.bincount(word, minlength=len(words))
-        flat, result, at = symbols.tolist(), [], 0
-        for count, plain in zip(counts.tolist(), self.all_pieces(symbols, counts).tolist()):
-            ids = tuple(flat[at:at + count])
-            at += count
-            result.append(ids if plain else tuple(i for symbol in ids for i in self.spelled(symbol)))
-        return result
-
-    def all_pieces(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """For each word whether all of its symbols are pieces."""
-        odd = np.concatenate([[0], np.cumsum((symbols < 0) | (symbols >= len(self.texts)))])
-        ends = np.cumsum(counts)
-        return odd[ends] == odd[ends - counts]
+        ids, sizes = self.all_ids(symbols[np.argsort(word, kind="stable")])
+        ends = 4 * np.cumsum(np.bincount(np.repeat(np.sort(word), sizes), minlength=len(words)))
+        data = ids.astype(np.int32).tobytes()
+        return [data[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def all_ids(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``symbols``, and how many each has: more than one where bytes spell a character that is no piece."""
+        odd = np.flatnonzero((symbols < 0) | (symbols >= len(self.texts)))
+        chars, which = np.unique(symbols[odd], return_inverse=True)
+        spelled = [self.spelled(symbol) for symbol in chars.tolist()]
+        lengths = np.array([len(ids) for ids in spelled], np.int64)
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[odd] = lengths[which]
+        result = np.repeat(symbols, sizes)
+        result[runs((np.cumsum(sizes) - sizes)[odd], sizes[odd])] = np.array(
+            [i for ids in spelled for i in ids], np.int64)[runs((np.cumsum(lengths) - lengths)[which], sizes[odd])]
+        return result, sizes
 
     def spelled(self, symbol: int) -> list[int]:
-        """The ids of a symbol: itself, or the bytes of a character that is no piece."""
-        if 0 <= symbol < len(self.texts):
-            return [symbol]
+        """The ids of the bytes of a character that is no piece."""
         char = chr(-1 - symbol) if symbol < 0 else next(c for c, i in self.chars.items() if i == symbol)
         return [self.byte_ids[byte] for byte in char.encode()] if self.byte_ids else [self.unknown]
 
@@ -160,26 +170,19 @@ class Encoder:
     """Encodes texts, remembering the ids of the words it has met."""
 
     def __init__(self, model: PieceModel):
-        self.model, self.known = model, {}
+        self.model, self.known, self.end = model, {}, np.int32(model.end).tobytes()
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [split_words(text) for text in texts]
-        new = {word for words in split for word in words if word not in self.known}
+        words = set().union(*split)
+        new = [word for word in words if word not in self.known]
         if len(new) + len(self.known) > KNOWN_WORDS:
-            self.known = {}
-            new = {word for words in split for word in words}
-        new = list(new)
+            # Frequent words are among those that are just needed.
+            self.known = {word: self.known[word] for word in words if word in self.known}
         for start in range(0, len(new), WORDS_AT_ONCE):
-            words = new[start:start + WORDS_AT_ONCE]
-            self.known.update(zip(words, self.model.encode_words([word.replace(" ", SPACE) for word in words])))
-        result = []
-        for words in split:
-            ids = []
-            for found in map(self.known.__getitem__, words):
-                ids += found
-            ids.append(self.model.end)
-            result.append(ids)
-        return result
+            some = new[start:start + WORDS_AT_ONCE]
+            self.known.update(zip(some, self.model.encode_words([word.replace(" ", SPACE) for word in some])))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + self.end, np.int32) for words in split]
 
 
 def blocks(texts: pa.Array) -> Iterator[list[str]]:
@@ -201,8 +204,7 @@ def encode(text: Column, model: bytes) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(piece_model(model))
         for batch in batches:
-            parts = [[np.array(ids, np.int32) for ids in encoder.encode(block)] for block in blocks(batch)]
-            ids = [row for part in parts for row in part]
+            ids = [row for block in blocks(batch) for row in encoder.encode(block)]
             offsets = np.concatenate([[0], np.cumsum([len(row) for row in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(offsets, np.concatenate(ids or [np.zeros(0, np.int32)]))
 
@@ -214,17 +216,17 @@ def decode_error(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�" * (error.end - error.start), error.end
 
 
-def decode_ids(model: PieceModel, ids: list[int]) -> str:
+codecs.register_error("bytewise", decode_error)
+
+
+def decode_ids(model: PieceModel, ids: np.ndarray) -> str:
     """The text of ``ids``: the first space is the one that encoding added.
 
     Control ids are skipped, also between the bytes of one character.
     """
-    import codecs
-
-    codecs.register_error("bytewise", decode_error)
-    text = b"".join(map(model.texts.__getitem__, ids)).decode("utf-8", "bytewise")
-    first = next((i for i in ids if i not in model.controls), None)
-    return text[1:] if first is not None and model.spaced[first] else text
+    ids = ids[~model.control[ids]]
+    text = model.text_bytes[runs(model.text_starts[ids], model.text_sizes[ids])].tobytes().decode("utf-8", "bytewise")
+    return text[1:] if len(ids) and model.spaced[ids[0]] else text
 
 
 def decode(ids: Column, model: bytes) -> Column:
@@ -235,7 +237,7 @@ def decode(ids: Column, model: bytes) -> Column:
         pieces = piece_model(model)
         for batch in batches:
             yield pa.array([None if row is None else decode_ids(pieces, row) for row in
-                            (row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else None for row in batch)], pa.string())
+                            (row.values.to_numpy(zero_copy_only=False) if row.is_valid else None for row in batch)], pa.string())
 
     return text_of(ids)
 
@@ -254,7 +256,7 @@ def round_trip(text: Column, model: bytes) -> Column:
             ids, sizes, decoded = [np.zeros(0, np.int32)], [0], []
             for block in blocks(batch):
                 for row in encoder.encode(block):
-                    ids.append(np.array(row, np.int32))
+                    ids.append(row)
                     sizes.append(len(row))
                     decoded.append(decode_ids(pieces, row))
             lists = pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(ids))

@@ -101,6 +101,21 @@ def test_pieces_equal_the_library(spark):
         "doc_id", "ids", pieces.decode(F.col("ids"), model).alias("text")).collect()}
 
 
+def test_words_that_are_met_again_are_not_encoded_again(monkeypatch):
+    class Model:
+        end, asked = 2, []
+
+        def encode_words(self, words):
+            self.asked += words
+            return [b""] * len(words)
+
+    monkeypatch.setattr(pieces, "KNOWN_WORDS", 3)
+    encoder = pieces.Encoder(Model())
+    for text in ("a b", "a c d", "a e f"):
+        encoder.encode([text])
+    assert sorted(Model.asked) == ["▁a", "▁b", "▁c", "▁d", "▁e", "▁f"]
+
+
 def contaminated_words(text, items):
     words, hit, found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)), set(), set()
     for item, item_text in items:
