@@ -152,7 +152,8 @@ def frequent_phrases(docs: DataFrame, threshold: int, longest: int, text_column:
     folder = work_dir(spark, "phrase-shards")
     text = ascii_lower(F.coalesce(text_column, F.lit("")))
     (docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), text.alias("text"))
-     .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")).write.partitionBy("shard").parquet(folder))
+     .withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
+     .write.option("compression", "zstd").partitionBy("shard").parquet(folder))
     corpus = spark.read.schema("lang string, text string, shard int").parquet(folder)
     key, reached = ["lang", "phrase", "words"], np.full(SLOTS, NOT_YET, np.uint8)
     finished, rest, totals, step, newest = [], None, None, 0, 0

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,29 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, jaccard_join, line_dedup, pieces, quality, sharding, toxicity, url_filter, warc
+from strata.llm import common, decontaminate, exact_dedup, jaccard_join, line_dedup, pieces, quality, sharding, toxicity, url_filter, warc
 from strata.session import work_dir
 
 DOCS = "doc_id long, text string, size string, next string"
 
 
+def shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+    return set(re.findall(r"shuffle_\d+", blocks.mkString(" ")))
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    before, setting = shuffle_files(spark), spark.conf.get(common.CLEANUP_SETTING)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("key")).count()
+    assert common.written(counts, "test-counts").count() == 10
+    # The count above has a shuffle of its own, which may stay.
+    until = time.time() + 10
+    while len(shuffle_files(spark) - before) > 1 and time.time() < until:
+        time.sleep(0.1)
+    assert len(shuffle_files(spark) - before) <= 1
+    assert spark.conf.get(common.CLEANUP_SETTING) == setting
+
+
 def documents(spark, texts):
     """Documents with two extra columns whose names the operators use themselves."""
     return spark.createDataFrame([(number, text, "x", None) for number, text in texts], DOCS)
