@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NONE = np.iinfo(np.int64).max
 #: Distinct words whose ids a task keeps; beyond it the store starts anew.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
 #: Words in one flat array; so many fit into a core's cache.
 WORDS_AT_ONCE = 10_000
 #: Characters of text that are encoded together.
